@@ -9,7 +9,6 @@ filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 _RUNNER = (
     "struct<type:string,name:string,config:struct<cluster:string,subnets:array<string>,"
@@ -66,11 +65,23 @@ SCHEMAS: dict[str, str] = {
     ),
 }
 
-RUN_COLUMNS = [f.name for f in T._parse_datatype_string(SCHEMAS["job_runs"]).fields]
-
-
-def schema_of(name: str) -> T.StructType:
-    return T._parse_datatype_string(SCHEMAS[name])
+RUN_COLUMNS = [
+    "run_id",
+    "last_updated_time",
+    "job_id",
+    "job_type",
+    "trigger_type",
+    "status",
+    "start_time",
+    "end_time",
+    "next_scheduled_run_time",
+    "last_heartbeat_time",
+    "expiry_time",
+    "mark_for_delete",
+    "custom_attributes",
+    "error",
+    "delete_at",
+]
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -81,7 +92,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of the folder, with its declared schema when it has one."""
     reader = spark.read
     if name in SCHEMAS:
-        reader = reader.schema(schema_of(name))
+        reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(data_dir, name))
 
 

@@ -23,8 +23,11 @@ from pyspark.sql import functions as F
 OUT_SCHEMA = "alert_id string, throttle_key string, requested_at timestamp, status string"
 
 
-def _decide(keys: np.ndarray, ts: np.ndarray, ok: np.ndarray, ttl_us: int, carry: dict) -> np.ndarray:
-    """Label one sorted batch; ``carry`` holds (key, last send time) from earlier batches."""
+def _decide(keys: np.ndarray, ts: np.ndarray, ok: np.ndarray, seed: np.ndarray, ttl_us: int, carry: dict) -> np.ndarray:
+    """Label one sorted batch; ``carry`` holds (key, last send time) from earlier batches.
+
+    Seed rows carry a key's last send time from an earlier run and are not labelled.
+    """
     out = np.empty(len(keys), dtype=object)
     cur_key = carry.get("key")
     last = carry.get("last")
@@ -33,7 +36,10 @@ def _decide(keys: np.ndarray, ts: np.ndarray, ok: np.ndarray, ttl_us: int, carry
         if k != cur_key:
             cur_key, last = k, None
         t = ts[i]
-        if last is not None and t < last + ttl_us:
+        if seed[i]:
+            last = t
+            out[i] = None
+        elif last is not None and t < last + ttl_us:
             out[i] = "THROTTLED"
         elif ok[i]:
             out[i] = "SENT"
@@ -51,10 +57,10 @@ def _scan(ttl_us: int, key: str, ts: str, ok: str, alert_id: str):
             if b.empty:
                 continue
             t = b["__us"].to_numpy(dtype="int64")
-            status = _decide(b[key].to_numpy(), t, b[ok].fillna(False).to_numpy(dtype=bool), ttl_us, carry)
-            yield pd.DataFrame(
-                {"alert_id": b[alert_id], "throttle_key": b[key], "requested_at": b[ts], "status": status}
-            )
+            seed = b["__seed"].to_numpy(dtype=bool)
+            status = _decide(b[key].to_numpy(), t, b[ok].fillna(False).to_numpy(dtype=bool), seed, ttl_us, carry)
+            out = pd.DataFrame({"alert_id": b[alert_id], "throttle_key": b[key], "requested_at": b[ts], "status": status})
+            yield out[~seed]
 
     return run
 
@@ -67,8 +73,13 @@ def throttle_alerts(
     ok_col: str = "send_ok",
     alert_id: str = "alert_id",
     enabled: bool = True,
+    last_sent: DataFrame | None = None,
 ) -> DataFrame:
-    """Label each alert SENT, THROTTLED, FAILED, or DISABLED when throttling is off."""
+    """Label each alert SENT, THROTTLED, FAILED, or DISABLED when throttling is off.
+
+    ``last_sent`` (throttle_key, requested_at) optionally gives each key's last
+    send time from alerts decided earlier, all of which precede ``df``'s alerts.
+    """
     base = df.select(F.col(alert_id).alias("alert_id"), F.col(key).alias("throttle_key"), F.col(ts).alias("requested_at"), F.col(ok_col).alias("send_ok"))
     if not enabled:
         return base.select("alert_id", "throttle_key", "requested_at", F.lit("DISABLED").alias("status"))
@@ -76,10 +87,16 @@ def throttle_alerts(
     unkeyed = base.filter(F.col("throttle_key").isNull()).select(
         "alert_id", "throttle_key", "requested_at", attempted.alias("status")
     )
+    keyed = base.filter(F.col("throttle_key").isNotNull()).withColumn("__seed", F.lit(False))
+    if last_sent is not None:
+        seeds = last_sent.select(
+            F.lit(None).cast("string").alias("alert_id"), "throttle_key", "requested_at",
+            F.lit(True).alias("send_ok"), F.lit(True).alias("__seed"),
+        )
+        keyed = keyed.unionByName(seeds)
     keyed = (
-        base.filter(F.col("throttle_key").isNotNull())
-        .repartition("throttle_key")
-        .sortWithinPartitions("throttle_key", "requested_at", "alert_id")
+        keyed.repartition("throttle_key")
+        .sortWithinPartitions("throttle_key", "requested_at", F.col("__seed").desc(), "alert_id")
         .withColumn("__us", F.unix_micros("requested_at"))
     )
     labelled = keyed.mapInPandas(

@@ -1,0 +1,43 @@
+"""The event-driven entry point: resolve run requests as they arrive."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from parityflow.operators.audit import AUDIT_COLUMNS, with_log_date
+from parityflow.operators.requests import audit_rows, resolve_requests
+from parityflow.session import ensure_checkpoint_dir
+from parityflow.streaming.common import idempotent_batch_write, read_landing, run_to_end
+
+RESOLVE_COLUMNS = ["request_id", "run_id", "last_updated_time", "job_id", "job_type", "status", "error"]
+
+
+def start_resolve_stream(spark: SparkSession, landing_dir: str, runs: DataFrame, configs: DataFrame, out_root: str, checkpoint: str, now: str):
+    """Resolve each micro-batch of requests against the run store and configs as they stand.
+
+    Resolved and rejected requests go to separate sinks and every request gets
+    an audit row. Each batch writes under its own batch id, so a replayed batch
+    replaces its own output and a restart resolves no request twice.
+    """
+    ensure_checkpoint_dir(spark)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        r = resolve_requests(batch, runs, configs).checkpoint()
+        idempotent_batch_write(r.filter(F.col("error").isNull()), f"{out_root}/resolved", batch_id)
+        idempotent_batch_write(r.filter(F.col("error").isNotNull()).drop("job_config"), f"{out_root}/rejected", batch_id)
+        idempotent_batch_write(with_log_date(audit_rows(r, now, "GetConfig")).select(*AUDIT_COLUMNS, "log_date"), f"{out_root}/audit", batch_id)
+
+    stream = read_landing(spark, landing_dir, "run_requests")
+    return stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def resolved_so_far(spark: SparkSession, out_root: str) -> DataFrame:
+    ok = spark.read.parquet(f"{out_root}/resolved").select(*RESOLVE_COLUMNS)
+    bad = spark.read.parquet(f"{out_root}/rejected").select(*RESOLVE_COLUMNS)
+    return ok.unionByName(bad)
+
+
+def resolve_requests_stream(spark, landing_dir, runs, configs, out_root, checkpoint, now) -> DataFrame:
+    run_to_end(start_resolve_stream(spark, landing_dir, runs, configs, out_root, checkpoint, now))
+    return resolved_so_far(spark, out_root)

@@ -54,16 +54,19 @@ def hash_compare(
     """One row per key in A or B: keys, ``hash_a``, ``hash_b``, ``status``.
 
     Each side is treated as a set; a key is expected to carry one row per side
-    (check with ``duplicate_keys`` first). The per-side aggregation runs map-side
-    before the shuffle, so repeated rows cost nothing downstream, and with plain
-    key equality the join reuses the aggregation's partitioning.
+    (check with ``duplicate_keys`` first). Only keys and the 32-character hash
+    are shuffled; with plain key equality each side is hash-partitioned on the
+    key once, copies collapse there, and the join reuses that partitioning.
     NULL key parts match each other unless ``null_safe_keys`` is False.
     """
     cols = keys + values
 
     def side(df: DataFrame, name: str) -> DataFrame:
+        # Copies collapse in a hash aggregate inside the key partitioning the join reuses.
         hashed = df.select(*keys, fingerprint(df, cols).alias(name))
-        return hashed.groupBy(*keys).agg(F.max(name).alias(name))
+        if not null_safe_keys:
+            hashed = hashed.repartition(*keys)
+        return hashed.distinct()
 
     j = _key_join(side(a, "hash_a"), side(b, "hash_b"), keys, null_safe_keys)
     status = (
@@ -97,7 +100,10 @@ def column_compare(
 
     def side(df: DataFrame, suffix: str) -> DataFrame:
         cols = [F.col(k) for k in keys] + [F.col(c).alias(f"{c}_{suffix}") for c in values]
-        return df.select(*cols, F.lit(True).alias(f"__in_{suffix}")).dropDuplicates(keys)
+        x = df.select(*cols, F.lit(True).alias(f"__in_{suffix}"))
+        if not null_safe_keys:
+            x = x.repartition(*keys)
+        return x.distinct()
 
     j = _key_join(side(a, "a"), side(b, "b"), keys, null_safe_keys)
     key_status = (

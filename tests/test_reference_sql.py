@@ -49,6 +49,18 @@ JOBS = {
     "audit_stage_latency": requests.audit_stage_latency,
     "audit_run_consistency": requests.audit_run_consistency,
     "parse_logs": logs.parse_logs,
+    "overlapping_runs": runs.overlapping_runs,
+    "next_job_closure": runs.next_job_closure,
+    "instrument_full_migration": migration.instrument_full_migration,
+    "instrument_migration_by_position": migration.instrument_migration_by_position,
+    "instrument_migration_by_name": migration.instrument_migration_by_name,
+    "migrate_and_reconcile": migration.migrate_and_reconcile,
+    "instrument_changed_since_last_run": migration.instrument_changed_since_last_run,
+    "instrument_target_upsert": migration.instrument_target_upsert,
+    "instrument_recon_cross_check": recon.instrument_recon_cross_check,
+    "recon_column_mismatch_counts": recon.recon_column_mismatch_counts,
+    "recon_report": recon.recon_report,
+    "current_alt_ids_recon": recon.current_alt_ids_recon,
     "invocation_summary": logs.invocation_summary,
     "function_duration_stats": logs.function_duration_stats,
     "slow_invocations": logs.slow_invocations,
@@ -78,3 +90,12 @@ def test_job_matches_reference_sql(spark, sf001, name):
     got = rows_of_spark(df)
     want = rows_of_duck(duck(sf001), SQL[name], df.columns)
     assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_job_matches_reference_sql_on_odd_rows(spark, odd, name):
+    """The small copy of the tables with NULLs, repeated rows and repeated keys."""
+    df = JOBS[name](spark, odd)
+    got = rows_of_spark(df)
+    want = rows_of_duck(duck(odd), SQL[name], df.columns)
+    assert got == want, diff(got, want)

@@ -111,3 +111,27 @@ def merge_latest(snapshot: DataFrame, batch: DataFrame) -> DataFrame:
     repeated merge of the same batch changes nothing.
     """
     return latest_state(snapshot.select(*RUN_COLUMNS).unionByName(batch.select(*RUN_COLUMNS)))
+
+
+def attach_config(runs: DataFrame, configs: DataFrame, name: str = "job_config") -> DataFrame:
+    """Keep run fields at the top level and nest the run's whole config row under ``name``.
+
+    A left join on (job_id, job_type); runs without a config get NULL.
+    """
+    keys = ["job_id", "job_type"]
+    cfg = configs.dropDuplicates(keys).select(
+        F.col("job_id").alias("__cj"), F.col("job_type").alias("__ct"), F.struct(*[F.col(c) for c in configs.columns]).alias(name)
+    )
+    j = runs.join(cfg, (F.col("job_id") == F.col("__cj")) & (F.col("job_type") == F.col("__ct")), "left")
+    return j.drop("__cj", "__ct")
+
+
+def changed_since(source: DataFrame, marks: DataFrame, keys: list[str], change_col: str, mark_col: str = "mark") -> DataFrame:
+    """Rows of ``source`` changed at or after their job's mark; all rows of a job whose mark is NULL.
+
+    ``marks`` has one row per key with its high-water mark. For a single mark,
+    filter with a literal instead so the predicate reaches the scan.
+    """
+    m = marks.select(*keys, F.col(mark_col).alias("__mark"))
+    j = source.join(m, keys, "left")
+    return j.filter(F.col("__mark").isNull() | (F.col(change_col) >= F.col("__mark"))).drop("__mark")

@@ -54,3 +54,22 @@ def test_merge_equals_latest_of_all(spark):
     again = V.merge_latest(merged, spark.createDataFrame(rows[2:], RUN_SCHEMA))
     want = V.latest_state(all_runs).collect()
     assert merged.collect() == want and again.collect() == want
+
+
+def test_attach_config_nests_the_whole_row(spark):
+    runs = spark.createDataFrame([run("r1", "v"), run("r2", "v", job_type="none")], RUN_SCHEMA)
+    cfg = spark.createDataFrame([("client", "sourcing", True)], "job_id string, job_type string, enabled boolean")
+    got = {r["run_id"]: r["job_config"] for r in V.attach_config(runs, cfg).collect()}
+    assert got["r1"]["enabled"] is True and got["r2"] is None
+
+
+def test_changed_since_joined_marks(spark):
+    import datetime as dt
+
+    src = spark.createDataFrame(
+        [("a", dt.datetime(2026, 1, 1)), ("a", dt.datetime(2026, 1, 3)), ("b", dt.datetime(2026, 1, 1))],
+        "job string, changed timestamp",
+    )
+    marks = spark.createDataFrame([("a", dt.datetime(2026, 1, 2)), ("b", None)], "job string, mark timestamp")
+    got = sorted((r["job"], r["changed"].day) for r in V.changed_since(src, marks, ["job"], "changed").collect())
+    assert got == [("a", 3), ("b", 1)]

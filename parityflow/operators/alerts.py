@@ -5,10 +5,13 @@ THROTTLED when an earlier alert of the key was SENT at s and it comes before
 s + ttl; otherwise delivery is attempted and the alert is SENT or FAILED by its
 outcome. A failure starts no TTL. Alerts without a key are never throttled.
 
-The decision chain is sequential per key, so rows are hash-partitioned by key,
-sorted within partitions, and scanned once by a vectorised pass that carries
-each key's last send time across Arrow batches; no key's rows are ever
-gathered in memory at once.
+The decision chain is sequential within a key, but it restarts wherever two
+consecutive alerts of a key are at least one TTL apart: no send before the gap
+can throttle anything after it. Those gaps are found with an aggregate per
+(key, TTL-wide time bucket), so a key holding a large share of all alerts is
+split into independent segments without ever sorting the key in one task.
+Segments are hash-partitioned, sorted within partitions and scanned once by a
+vectorised pass that carries the last send time across Arrow batches.
 """
 
 from __future__ import annotations
@@ -17,12 +20,30 @@ from typing import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 OUT_SCHEMA = "alert_id string, throttle_key string, requested_at timestamp, status string"
 
 
+def segments(keyed: DataFrame, ttl_us: int) -> DataFrame:
+    """Add ``__seg``: the TTL bucket where the row's independent segment of its key starts.
+
+    A bucket starts a segment when the key's previous bucket is empty or its
+    last alert is at least one TTL before the bucket's first alert. The bucket
+    table has at most one row per key and TTL of time, so the running maximum
+    over it is cheap even for a key holding a large share of all rows.
+    """
+    x = keyed.withColumn("__b", F.floor(F.col("__us") / F.lit(ttl_us)))
+    stats = x.groupBy("throttle_key", "__b").agg(F.min("__us").alias("__first"), F.max("__us").alias("__last"))
+    prev = stats.select("throttle_key", (F.col("__b") + 1).alias("__b"), F.col("__last").alias("__prev_last"))
+    s = stats.join(prev, ["throttle_key", "__b"], "left")
+    starts = F.col("__prev_last").isNull() | (F.col("__first") - F.col("__prev_last") >= F.lit(ttl_us))
+    w = Window.partitionBy("throttle_key").orderBy("__b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    seg = s.select("throttle_key", "__b", F.max(F.when(starts, F.col("__b"))).over(w).alias("__seg"))
+    return x.join(seg, ["throttle_key", "__b"], "inner").drop("__b")
+
+
 def _decide(keys: np.ndarray, ts: np.ndarray, ok: np.ndarray, seed: np.ndarray, ttl_us: int, carry: dict) -> np.ndarray:
     """Label one sorted batch; ``carry`` holds (key, last send time) from earlier batches.
 
@@ -58,7 +79,8 @@ def _scan(ttl_us: int, key: str, ts: str, ok: str, alert_id: str):
                 continue
             t = b["__us"].to_numpy(dtype="int64")
             seed = b["__seed"].to_numpy(dtype=bool)
-            status = _decide(b[key].to_numpy(), t, b[ok].fillna(False).to_numpy(dtype=bool), seed, ttl_us, carry)
+            seg_keys = (b[key].astype(str) + "\x00" + b["__seg"].astype(str)).to_numpy()
+            status = _decide(seg_keys, t, b[ok].fillna(False).to_numpy(dtype=bool), seed, ttl_us, carry)
             out = pd.DataFrame({"alert_id": b[alert_id], "throttle_key": b[key], "requested_at": b[ts], "status": status})
             yield out[~seed]
 
@@ -94,13 +116,13 @@ def throttle_alerts(
             F.lit(True).alias("send_ok"), F.lit(True).alias("__seed"),
         )
         keyed = keyed.unionByName(seeds)
-    keyed = (
-        keyed.repartition("throttle_key")
-        .sortWithinPartitions("throttle_key", "requested_at", F.col("__seed").desc(), "alert_id")
-        .withColumn("__us", F.unix_micros("requested_at"))
+    ttl_us = ttl_seconds * 1_000_000
+    keyed = segments(keyed.withColumn("__us", F.unix_micros("requested_at")), ttl_us)
+    keyed = keyed.repartition("throttle_key", "__seg").sortWithinPartitions(
+        "throttle_key", "__seg", "__us", F.col("__seed").desc(), "alert_id"
     )
     labelled = keyed.mapInPandas(
-        _scan(ttl_seconds * 1_000_000, "throttle_key", "requested_at", "send_ok", "alert_id"), OUT_SCHEMA
+        _scan(ttl_us, "throttle_key", "requested_at", "send_ok", "alert_id"), OUT_SCHEMA
     )
     return labelled.unionByName(unkeyed)
 

@@ -50,9 +50,12 @@ def hash_compare(
     keys: list[str],
     values: list[str],
     null_safe_keys: bool = True,
+    carry: list[str] | None = None,
 ) -> DataFrame:
     """One row per key in A or B: keys, ``hash_a``, ``hash_b``, ``status``.
 
+    ``carry`` names columns to bring along from each side as ``<c>_a`` / ``<c>_b``.
+
     Each side is treated as a set; a key is expected to carry one row per side
     (check with ``duplicate_keys`` first). Only keys and the 32-character hash
     are shuffled; with plain key equality each side is hash-partitioned on the
@@ -61,9 +64,13 @@ def hash_compare(
     """
     cols = keys + values
 
+    carry = carry or []
+    suffix = {"hash_a": "a", "hash_b": "b"}
+
     def side(df: DataFrame, name: str) -> DataFrame:
         # Copies collapse in a hash aggregate inside the key partitioning the join reuses.
-        hashed = df.select(*keys, fingerprint(df, cols).alias(name))
+        extra = [F.col(c).alias(f"{c}_{suffix[name]}") for c in carry]
+        hashed = df.select(*keys, fingerprint(df, cols).alias(name), *extra)
         if not null_safe_keys:
             hashed = hashed.repartition(*keys)
         return hashed.distinct()
@@ -75,7 +82,8 @@ def hash_compare(
         .when(F.col("hash_a") == F.col("hash_b"), F.lit(MATCH))
         .otherwise(F.lit(MISMATCH))
     )
-    return j.select(*keys, "hash_a", "hash_b", status.alias("status"))
+    extra = [f"{c}_{s}" for c in carry for s in ("a", "b")]
+    return j.select(*keys, "hash_a", "hash_b", status.alias("status"), *extra)
 
 
 def recon_summary(diff: DataFrame, count_name: str = "count") -> DataFrame:

@@ -128,3 +128,25 @@ def current_alt_ids_recon(spark: SparkSession, data_dir: str) -> DataFrame:
         "id_view_flag_b",
         status.alias("status"),
     )
+
+
+def recon_status_by_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys per reconciliation status for each exchange and id kind, to see where a load degrades.
+
+    Exchange and id kind come from the source row, or from the target row for
+    keys the source lacks; NULL exchange is its own group.
+    """
+    a, b = instrument_source(spark, data_dir), instrument_target(spark, data_dir)
+    diff = recon.hash_compare(a, b, INSTRUMENT_KEY, INSTRUMENT_VALUES, null_safe_keys=False, carry=["id_exch", "id_typ_alt_imnt"])
+    exch = F.when(F.col("hash_a").isNotNull(), F.col("id_exch_a")).otherwise(F.col("id_exch_b"))
+    kind = F.when(F.col("hash_a").isNotNull(), F.col("id_typ_alt_imnt_a")).otherwise(F.col("id_typ_alt_imnt_b"))
+    def n(status: str):
+        return F.sum(F.when(F.col("status") == status, 1).otherwise(0)).cast("bigint")
+
+    return diff.groupBy(exch.alias("id_exch"), kind.alias("id_typ_alt_imnt")).agg(
+        F.count(F.lit(1)).alias("keys"),
+        n(recon.MATCH).alias("match"),
+        n(recon.MISMATCH).alias("mismatch"),
+        n(recon.MISSING).alias("missing_in_b"),
+        n(recon.ROGUE).alias("rogue_in_b"),
+    )

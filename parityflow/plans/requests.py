@@ -284,3 +284,15 @@ def failed_run_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(
         "run_id", "job_id", "error_first_line", "first_failed_stage", F.coalesce("error_lines", F.lit(0)).cast("bigint").alias("error_lines")
     )
+
+
+def payload_dangling_by_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per job, running runs and how many of them have no stored payload (launches without parameters)."""
+    runs = table(spark, data_dir, "job_runs")
+    refs = V.latest_state(runs).filter(F.col("status") == "RUNNING").select("run_id", "job_id")
+    resolved = P.resolve_payloads(refs, _items(spark, data_dir)).select("run_id", "dangling")
+    j = refs.join(resolved, "run_id", "inner")
+    return j.groupBy("job_id").agg(
+        F.count(F.lit(1)).alias("running_runs"),
+        F.sum(F.when(F.col("dangling"), 1).otherwise(0)).cast("bigint").alias("dangling"),
+    )

@@ -61,6 +61,7 @@ JOBS = {
     "recon_column_mismatch_counts": recon.recon_column_mismatch_counts,
     "recon_report": recon.recon_report,
     "current_alt_ids_recon": recon.current_alt_ids_recon,
+    "recon_status_by_exchange": recon.recon_status_by_exchange,
     "invocation_summary": logs.invocation_summary,
     "function_duration_stats": logs.function_duration_stats,
     "slow_invocations": logs.slow_invocations,

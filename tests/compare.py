@@ -34,6 +34,16 @@ def norm(v):
     return v
 
 
+def json_norm(v):
+    """JSON text compared as parsed JSON."""
+    import json
+
+    try:
+        return json.dumps(json.loads(v), sort_keys=True)
+    except (TypeError, ValueError):
+        return v
+
+
 def rows_of_spark(df) -> Counter:
     return Counter(tuple(norm(x) for x in r) for r in df.collect())
 

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from parityflow.plans import alerts, logs, migration, oracle, recon, requests, runs
-from tests.compare import diff, rows_of_duck, rows_of_spark
+from tests.compare import diff, json_norm, rows_of_duck, rows_of_spark
 
 JOBS = {
     "row_fingerprint": recon.row_fingerprint,
@@ -62,6 +62,10 @@ JOBS = {
     "recon_report": recon.recon_report,
     "current_alt_ids_recon": recon.current_alt_ids_recon,
     "recon_status_by_exchange": recon.recon_status_by_exchange,
+    "run_state_merge": runs.run_state_merge,
+    "normalize_pre_steps": requests.normalize_pre_steps,
+    "config_validation": requests.config_validation,
+    "pull_side_configs": requests.pull_side_configs,
     "invocation_summary": logs.invocation_summary,
     "function_duration_stats": logs.function_duration_stats,
     "slow_invocations": logs.slow_invocations,
@@ -70,6 +74,17 @@ JOBS = {
 }
 
 SQL = oracle.reference_sql()
+# Columns holding JSON text, compared as parsed JSON.
+JSON_COLUMNS = {"pull_side_configs": "config_row"}
+
+
+def _json_fix(name, columns, rows):
+    if name not in JSON_COLUMNS:
+        return rows
+    i = columns.index(JSON_COLUMNS[name])
+    from collections import Counter
+
+    return Counter({tuple(json_norm(x) if j == i else x for j, x in enumerate(r)): n for r, n in rows.items()})
 
 
 def duck(data_dir: str):
@@ -88,8 +103,8 @@ def test_every_reference_statement_has_a_job():
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_job_matches_reference_sql(spark, sf001, name):
     df = JOBS[name](spark, sf001)
-    got = rows_of_spark(df)
-    want = rows_of_duck(duck(sf001), SQL[name], df.columns)
+    got = _json_fix(name, df.columns, rows_of_spark(df))
+    want = _json_fix(name, df.columns, rows_of_duck(duck(sf001), SQL[name], df.columns))
     assert got == want, diff(got, want)
 
 
@@ -97,6 +112,6 @@ def test_job_matches_reference_sql(spark, sf001, name):
 def test_job_matches_reference_sql_on_odd_rows(spark, odd, name):
     """The small copy of the tables with NULLs, repeated rows and repeated keys."""
     df = JOBS[name](spark, odd)
-    got = rows_of_spark(df)
-    want = rows_of_duck(duck(odd), SQL[name], df.columns)
+    got = _json_fix(name, df.columns, rows_of_spark(df))
+    want = _json_fix(name, df.columns, rows_of_duck(duck(odd), SQL[name], df.columns))
     assert got == want, diff(got, want)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,9 +61,14 @@ def expire_partitions(spark: SparkSession, path: str, now_epoch: int) -> list:
         write_partitions(keep, path)
     survivors = {r["log_date"] for r in keep.select("log_date").distinct().collect()}
     empty = spark.createDataFrame([], keep.drop("log_date").schema)
-    for day in touched:
-        if day not in survivors:
-            empty.write.mode("overwrite").parquet(f"{path}/log_date={day.isoformat()}")
+    emptied = [day for day in touched if day not in survivors]
+
+    def clear(day) -> None:
+        empty.write.mode("overwrite").parquet(f"{path}/log_date={day.isoformat()}")
+
+    # One small job per emptied day; they are independent, so they run concurrently.
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(clear, emptied))
     return touched
 
 

@@ -23,7 +23,6 @@ def tune(spark: SparkSession) -> SparkSession:
     conf.set("spark.sql.adaptive.enabled", "true")
     conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
-    conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     return spark
 
 

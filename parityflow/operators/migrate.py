@@ -50,8 +50,11 @@ def map_by_position(df: DataFrame, schema: T.StructType = INSTRUMENT_TARGET) ->
     return renamed.select([F.col(f"__pos{i}").cast(f.dataType).alias(f.name) for i, f in enumerate(fields)])
 
 
-def map_by_name(df: DataFrame, schema: T.StructType = INSTRUMENT_TARGET) -> DataFrame:
-    """Each target field takes the source column of the same name, case ignored."""
+def map_by_name(df: DataFrame, schema: T.StructType = INSTRUMENT_TARGET, strict: bool = False) -> DataFrame:
+    """Each target field takes the source column of the same name, case ignored.
+
+    With ``strict`` a source column that names no target field is rejected too.
+    """
     by_lower: dict[str, str] = {}
     for c in df.columns:
         if c.lower() in by_lower:
@@ -60,6 +63,11 @@ def map_by_name(df: DataFrame, schema: T.StructType = INSTRUMENT_TARGET) -> Data
     missing = [f.name for f in schema.fields if f.name.lower() not in by_lower]
     if missing:
         raise SchemaMismatch(f"source lacks target fields {missing}")
+    if strict:
+        targets = {f.name.lower() for f in schema.fields}
+        extra = [c for c in df.columns if c.lower() not in targets]
+        if extra:
+            raise SchemaMismatch(f"source columns {extra} match no target field")
     return df.select([F.col(f"`{by_lower[f.name.lower()]}`").cast(f.dataType).alias(f.name) for f in schema.fields])
 
 

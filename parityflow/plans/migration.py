@@ -38,7 +38,7 @@ def instrument_table(spark: SparkSession, path: str | None = None) -> SnapshotTa
 
 def load_by_name(spark: SparkSession, source: DataFrame, target: SnapshotTable) -> dict:
     """Map ``source`` by name, load it as the target's new contents, verify, record stats."""
-    mapped = map_by_name(source, INSTRUMENT_TARGET)
+    mapped = map_by_name(source, INSTRUMENT_TARGET, strict=True)
     return full_refresh(mapped, target, TABLE_NAME, "by_name", verify_against=mapped)
 
 

@@ -48,6 +48,9 @@ def test_rejects(spark):
         map_by_position(src.drop("ID_OWN_GRD"))
     with pytest.raises(SchemaMismatch):
         map_by_name(src.drop("ID_EXCH"))
+    with pytest.raises(SchemaMismatch):
+        map_by_name(src.withColumn("EXTRA", F.lit(1)), strict=True)
+    assert map_by_name(src.withColumn("EXTRA", F.lit(1))).columns == [f.name for f in INSTRUMENT_TARGET.fields]
 
 
 @pytest.mark.parametrize("n,batches", [(0, 0), (1, 1), (5000, 1), (5001, 2)])

@@ -63,6 +63,9 @@ JOBS = {
     "current_alt_ids_recon": recon.current_alt_ids_recon,
     "recon_status_by_exchange": recon.recon_status_by_exchange,
     "run_state_merge": runs.run_state_merge,
+    "payload_size_report": requests.payload_size_report,
+    "resolve_payloads": requests.resolve_payloads,
+    "store_payloads": requests.store_payloads,
     "normalize_pre_steps": requests.normalize_pre_steps,
     "config_validation": requests.config_validation,
     "pull_side_configs": requests.pull_side_configs,
@@ -75,7 +78,7 @@ JOBS = {
 
 SQL = oracle.reference_sql()
 # Columns holding JSON text, compared as parsed JSON.
-JSON_COLUMNS = {"pull_side_configs": "config_row"}
+JSON_COLUMNS = {"pull_side_configs": "config_row", "store_payloads": "payload"}
 
 
 def _json_fix(name, columns, rows):

@@ -44,30 +44,63 @@ def segments(keyed: DataFrame, ttl_us: int) -> DataFrame:
     return x.join(seg, ["throttle_key", "__b"], "inner").drop("__b")
 
 
+def _label_run(ts: np.ndarray, ok: np.ndarray, last, ttl_us: int):
+    """Label one key segment's rows (sorted); ``last`` is the send time carried in, or None.
+
+    The loop runs once per send, never per row: each next send is the first
+    deliverable alert at or after the previous send + ttl, found by binary
+    search; throttling then follows from the last send before each row.
+    """
+    n = len(ts)
+    ok_idx = np.flatnonzero(ok)
+    ok_ts = ts[ok_idx]
+    sent = []
+    pos = 0
+    cur = last
+    while True:
+        lo = np.searchsorted(ok_idx, pos, "left")
+        if cur is not None:
+            lo = max(lo, np.searchsorted(ok_ts, cur + ttl_us, "left"))
+        if lo >= len(ok_idx):
+            break
+        j = int(ok_idx[lo])
+        sent.append(j)
+        cur = int(ts[j])
+        pos = j + 1
+    sent_idx = np.asarray(sent, dtype=np.int64)
+    # Send time in force at each row: the latest send strictly before it, else the carried one.
+    k = np.searchsorted(sent_idx, np.arange(n), "left") - 1
+    prev_sent = ts[sent_idx[np.maximum(k, 0)]] if len(sent_idx) else np.zeros(n, dtype=np.int64)
+    has_prev = (k >= 0) | (last is not None)
+    prev = np.where(k >= 0, prev_sent, last if last is not None else 0)
+    throttled = has_prev & (ts < prev + ttl_us)
+    out = np.where(ok, "SENT", "FAILED").astype(object)
+    out[throttled] = "THROTTLED"
+    out[sent_idx] = "SENT"
+    return out, cur
+
+
 def _decide(keys: np.ndarray, ts: np.ndarray, ok: np.ndarray, seed: np.ndarray, ttl_us: int, carry: dict) -> np.ndarray:
-    """Label one sorted batch; ``carry`` holds (key, last send time) from earlier batches.
+    """Label one sorted batch; ``carry`` holds (segment, last send time) from earlier batches.
 
     Seed rows carry a key's last send time from an earlier run and are not labelled.
     """
     out = np.empty(len(keys), dtype=object)
-    cur_key = carry.get("key")
-    last = carry.get("last")
-    for i in range(len(keys)):
-        k = keys[i]
-        if k != cur_key:
-            cur_key, last = k, None
-        t = ts[i]
-        if seed[i]:
-            last = t
-            out[i] = None
-        elif last is not None and t < last + ttl_us:
-            out[i] = "THROTTLED"
-        elif ok[i]:
-            out[i] = "SENT"
-            last = t
-        else:
-            out[i] = "FAILED"
-    carry["key"], carry["last"] = cur_key, last
+    if len(keys) == 0:
+        return out
+    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    ends = np.r_[starts[1:], len(keys)]
+    for a, b in zip(starts, ends):
+        k = keys[a]
+        last = carry.get("last") if carry.get("key") == k else None
+        first = a
+        while first < b and seed[first]:
+            last = int(ts[first])
+            out[first] = None
+            first += 1
+        if first < b:
+            out[first:b], last = _label_run(ts[first:b], ok[first:b], last, ttl_us)
+        carry["key"], carry["last"] = k, last
     return out
 
 

@@ -58,3 +58,14 @@ def test_seeded_last_send(spark):
     seeds = spark.createDataFrame([("k", T0)], "throttle_key string, requested_at timestamp")
     got = labels(spark, rows, last_sent=seeds)
     assert got == {"x": "THROTTLED", "y": "SENT"}
+
+
+def test_state_carries_across_small_arrow_batches(spark):
+    rnd = random.Random(5)
+    rows = [(f"id{i:05d}", rnd.choice(["hot", "hot", "b"]), T0 + dt.timedelta(seconds=7 * i + rnd.randint(0, 3)), rnd.random() < 0.7) for i in range(1500)]
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+    try:
+        assert labels(spark, rows) == brute(rows)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)

@@ -44,7 +44,7 @@ def segments(keyed: DataFrame, ttl_us: int) -> DataFrame:
     return x.join(seg, ["throttle_key", "__b"], "inner").drop("__b")
 
 
-def _label_run(ts: np.ndarray, ok: np.ndarray, last, ttl_us: int):
+def label_run(ts: np.ndarray, ok: np.ndarray, last, ttl_us: int):
     """Label one key segment's rows (sorted); ``last`` is the send time carried in, or None.
 
     The loop runs once per send, never per row: each next send is the first
@@ -99,7 +99,7 @@ def _decide(keys: np.ndarray, ts: np.ndarray, ok: np.ndarray, seed: np.ndarray,
             out[first] = None
             first += 1
         if first < b:
-            out[first:b], last = _label_run(ts[first:b], ok[first:b], last, ttl_us)
+            out[first:b], last = label_run(ts[first:b], ok[first:b], last, ttl_us)
         carry["key"], carry["last"] = k, last
     return out
 

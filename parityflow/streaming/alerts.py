@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from typing import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from parityflow.operators.alerts import throttle_alerts
+from parityflow.operators.alerts import label_run, throttle_alerts
 from parityflow.sources.tables import SCHEMAS
 from parityflow.streaming.common import LATE_LIMIT, LATE_LIMIT_US, read_landing, run_to_end
 
@@ -49,14 +50,11 @@ def _throttler(ttl_us: int):
         ready = sorted((x for x in pending if x[0] < wm_us), key=lambda x: (x[0], x[1]))
         rest = [x for x in pending if x[0] >= wm_us]
         out = []
-        for t, a, o in ready:
-            if last is not None and t < last + ttl_us:
-                out.append((a, k, t, "THROTTLED"))
-            elif o:
-                out.append((a, k, t, "SENT"))
-                last = t
-            else:
-                out.append((a, k, t, "FAILED"))
+        if ready:
+            ts = np.fromiter((x[0] for x in ready), dtype=np.int64, count=len(ready))
+            ok = np.fromiter((x[2] for x in ready), dtype=bool, count=len(ready))
+            labels, last = label_run(ts, ok, last, ttl_us)
+            out = [(a, k, t, lab) for (t, a, _), lab in zip(ready, labels)]
         if rest:
             state.update((last, [x[0] for x in rest], [x[1] for x in rest], [x[2] for x in rest]))
             state.setTimeoutTimestamp(min(x[0] for x in rest) // 1000)

@@ -66,6 +66,8 @@ JOBS = {
     "payload_size_report": requests.payload_size_report,
     "resolve_payloads": requests.resolve_payloads,
     "store_payloads": requests.store_payloads,
+    "enrich_runs_with_pre_steps": requests.enrich_runs_with_pre_steps,
+    "dispatch_run_requests": requests.dispatch_run_requests,
     "normalize_pre_steps": requests.normalize_pre_steps,
     "config_validation": requests.config_validation,
     "pull_side_configs": requests.pull_side_configs,
@@ -78,7 +80,7 @@ JOBS = {
 
 SQL = oracle.reference_sql()
 # Columns holding JSON text, compared as parsed JSON.
-JSON_COLUMNS = {"pull_side_configs": "config_row", "store_payloads": "payload"}
+JSON_COLUMNS = {"pull_side_configs": "config_row", "store_payloads": "payload", "enrich_runs_with_pre_steps": "pulled_tables", "dispatch_run_requests": "pulled_tables"}
 
 
 def _json_fix(name, columns, rows):
@@ -87,7 +89,12 @@ def _json_fix(name, columns, rows):
     i = columns.index(JSON_COLUMNS[name])
     from collections import Counter
 
-    return Counter({tuple(json_norm(x) if j == i else x for j, x in enumerate(r)): n for r, n in rows.items()})
+    def fix(x):
+        if isinstance(x, tuple):
+            return tuple((k, json_norm(v)) for k, v in x)
+        return json_norm(x)
+
+    return Counter({tuple(fix(x) if j == i else x for j, x in enumerate(r)): n for r, n in rows.items()})
 
 
 def duck(data_dir: str):

@@ -214,13 +214,14 @@ def daily_outcomes(latest: DataFrame) -> DataFrame:
     )
 
 
-def overlapping_runs(latest: DataFrame, configs: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:
+def overlapping_runs(latest: DataFrame, configs: DataFrame, bucket_seconds: int = 3_600) -> DataFrame:
     """Runs of non-concurrent jobs whose [start, end) overlaps another run of the same job.
 
-    A range join: each run is listed in every time bucket its interval touches,
-    runs meet only inside a shared (job, bucket), and a pair is kept in exactly
-    one bucket, the one holding the later of the two starts. Only runs that
-    share a bucket are compared, never all pairs of a job.
+    A band join: in any overlapping pair the later-starting run begins inside
+    the earlier run's interval. So each run is listed in every time bucket its
+    interval covers, each run is also keyed by the bucket of its start alone,
+    and the two meet on (job, bucket). Only runs that start during another run
+    (give or take one bucket) are compared, never all pairs of a job.
     """
     keys = ["job_id", "job_type"]
     jobs = configs.filter(F.col("concurrent_runs_enabled") == F.lit(False)).select(*keys).dropDuplicates()
@@ -228,25 +229,27 @@ def overlapping_runs(latest: DataFrame, configs: DataFrame, bucket_seconds: int
     start = iso_instant("start_time")
     end = F.when(F.col("end_time") == "", start + F.expr("INTERVAL 24 HOURS")).otherwise(iso_instant("end_time"))
     r = r.select("run_id", *keys, start.alias("s"), end.alias("e")).filter(F.col("s").isNotNull() & F.col("e").isNotNull())
-    b0 = F.floor(F.unix_seconds("s") / bucket_seconds)
-    b1 = F.floor((F.unix_micros("e") - 1) / (bucket_seconds * 1_000_000))
-    spread = r.withColumn("bucket", F.explode(F.sequence(b0.cast("bigint"), F.greatest(b0, b1).cast("bigint"))))
-    a = spread.alias("a")
-    b = spread.alias("b")
+    width_us = bucket_seconds * 1_000_000
+    first = F.floor(F.unix_micros("s") / width_us).cast("bigint")
+    last = F.floor((F.unix_micros("e") - 1) / width_us).cast("bigint")
+    covering = r.filter(F.col("e") > F.col("s")).withColumn("bucket", F.explode(F.sequence(first, last)))
+    starting = r.withColumn("bucket", first)
+    a, b = covering.alias("a"), starting.alias("b")
     cond = (
         (F.col("a.job_id") == F.col("b.job_id"))
         & (F.col("a.job_type") == F.col("b.job_type"))
         & (F.col("a.bucket") == F.col("b.bucket"))
         & (F.col("a.run_id") != F.col("b.run_id"))
+        & (F.col("a.s") <= F.col("b.s"))
         & (F.col("a.s") < F.col("b.e"))
         & (F.col("b.s") < F.col("a.e"))
-        & (F.floor(F.unix_seconds(F.greatest("a.s", "b.s")) / bucket_seconds) == F.col("a.bucket"))
     )
     pairs = a.join(b, cond, "inner").select(
-        F.col("a.run_id").alias("run_id"), "a.job_id", "a.job_type", F.col("b.run_id").alias("other")
+        F.col("a.run_id").alias("x"), F.col("b.run_id").alias("y"), "a.job_id", "a.job_type"
     )
-    return pairs.groupBy("run_id", "job_id", "job_type").agg(
-        F.count_distinct("other").alias("overlaps"), F.min("other").alias("first_overlap_run_id")
+    both = pairs.unionByName(pairs.select(F.col("y").alias("x"), F.col("x").alias("y"), "job_id", "job_type")).distinct()
+    return both.groupBy(F.col("x").alias("run_id"), "job_id", "job_type").agg(
+        F.count(F.lit(1)).alias("overlaps"), F.min("y").alias("first_overlap_run_id")
     )
 
 

@@ -135,3 +135,14 @@ def changed_since(source: DataFrame, marks: DataFrame, keys: list[str], change_c
     m = marks.select(*keys, F.col(mark_col).alias("__mark"))
     j = source.join(m, keys, "left")
     return j.filter(F.col("__mark").isNull() | (F.col(change_col) >= F.col("__mark"))).drop("__mark")
+
+
+def append_state(changes: DataFrame, now_text: str, version: str = "last_updated_time") -> DataFrame:
+    """New version rows for status changes or heartbeats.
+
+    A NULL or empty version becomes ``now``, written to the second as
+    'YYYY-MM-DDTHH:MM:SSZ'; given versions are kept as they are.
+    """
+    stamp = iso_seconds_z(F.to_timestamp(F.lit(now_text)))
+    v = F.col(version)
+    return changes.withColumn(version, F.when(v.isNull() | (v == ""), stamp).otherwise(v))

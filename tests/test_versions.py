@@ -73,3 +73,9 @@ def test_changed_since_joined_marks(spark):
     marks = spark.createDataFrame([("a", dt.datetime(2026, 1, 2)), ("b", None)], "job string, mark timestamp")
     got = sorted((r["job"], r["changed"].day) for r in V.changed_since(src, marks, ["job"], "changed").collect())
     assert got == [("a", 3), ("b", 1)]
+
+
+def test_append_state_stamps_missing_versions(spark):
+    rows = [run("a", ""), run("b", None), run("c", "2026-01-01T00:00:00.5Z")]
+    got = {r["run_id"]: r["last_updated_time"] for r in V.append_state(spark.createDataFrame(rows, RUN_SCHEMA), "2026-03-30T12:34:56.789Z").collect()}
+    assert got == {"a": "2026-03-30T12:34:56Z", "b": "2026-03-30T12:34:56Z", "c": "2026-01-01T00:00:00.5Z"}

@@ -6,10 +6,11 @@ launches, waits for or retries anything.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parityflow.functions.time import iso_instant, seconds_between, whole_seconds_between
+from parityflow.operators.sequence import consecutive_pairs, rank_within
 from parityflow.session import ensure_checkpoint_dir
 
 # Poll cap of the status loop (120 polls, one a minute).
@@ -253,25 +254,29 @@ def overlapping_runs(latest: DataFrame, configs: DataFrame, bucket_seconds: int
     )
 
 
+def _version_order() -> list:
+    return [iso_instant("last_updated_time").asc_nulls_first(), F.col("last_updated_time").asc()]
+
+
 def heartbeat_gaps(runs: DataFrame) -> DataFrame:
     """Per run with two or more RUNNING versions: their count and the longest gap between them."""
     r = runs.filter(F.col("status") == "RUNNING").dropDuplicates(["run_id", "last_updated_time"])
     r = r.select("run_id", "last_updated_time", iso_instant("last_updated_time").alias("t"))
-    w = Window.partitionBy("run_id").orderBy(F.col("t").asc_nulls_first(), F.col("last_updated_time"))
-    r = r.withColumn("gap", seconds_between(F.lag("t").over(w), F.col("t")))
-    g = r.groupBy("run_id").agg(F.count(F.lit(1)).alias("running_versions"), F.max("gap").alias("max_gap_seconds"))
-    return g.filter(F.col("running_versions") >= 2)
+    ranked = rank_within(runs.sparkSession, r, "run_id", _version_order())
+    gaps = consecutive_pairs(ranked, "run_id", ["t"]).select("run_id", seconds_between("prev_t", "t").alias("gap"))
+    counts = ranked.groupBy("run_id").agg(F.count(F.lit(1)).alias("running_versions"))
+    g = counts.filter(F.col("running_versions") >= 2).join(gaps.groupBy("run_id").agg(F.max("gap").alias("max_gap_seconds")), "run_id", "left")
+    return g.select("run_id", "running_versions", "max_gap_seconds")
 
 
 def status_transitions(runs: DataFrame) -> DataFrame:
     """Counts of each consecutive (from_status, to_status) pair over every run's versions."""
-    r = runs.dropDuplicates(["run_id", "last_updated_time"]).select(
-        "run_id", "last_updated_time", "status", iso_instant("last_updated_time").alias("t")
+    r = runs.dropDuplicates(["run_id", "last_updated_time"]).select("run_id", "last_updated_time", "status")
+    ranked = rank_within(runs.sparkSession, r, "run_id", _version_order())
+    pairs = consecutive_pairs(ranked, "run_id", ["status"])
+    return pairs.groupBy(F.col("prev_status").alias("from_status"), F.col("status").alias("to_status")).agg(
+        F.count(F.lit(1)).alias("transitions")
     )
-    w = Window.partitionBy("run_id").orderBy(F.col("t").asc_nulls_first(), F.col("last_updated_time"))
-    r = r.withColumn("from_status", F.lag("status").over(w)).withColumn("__n", F.row_number().over(w))
-    r = r.filter(F.col("__n") > 1)
-    return r.groupBy("from_status", F.col("status").alias("to_status")).agg(F.count(F.lit(1)).alias("transitions"))
 
 
 def attribute_profile(latest: DataFrame) -> DataFrame:

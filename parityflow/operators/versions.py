@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parityflow.functions.time import iso_instant, iso_seconds_z
+from parityflow.operators.sequence import rank_within
 from parityflow.sources.tables import RUN_COLUMNS
 
 
@@ -35,11 +36,14 @@ def distinct_versions(df: DataFrame, keys: list[str] | None = None, version: str
     return df.dropDuplicates((keys or ["run_id"]) + [version])
 
 
-def number_versions(df: DataFrame, keys: list[str] | None = None, version: str = "last_updated_time") -> DataFrame:
-    """Add ``version_number``: 1 for the oldest version of a key, rising in time order."""
-    keys = keys or ["run_id"]
-    w = Window.partitionBy(*keys).orderBy(iso_instant(version).asc_nulls_first(), F.col(version).asc())
-    return df.withColumn("version_number", F.row_number().over(w))
+def number_versions(df: DataFrame, key: str = "run_id", version: str = "last_updated_time") -> DataFrame:
+    """Add ``version_number``: 1 for the oldest version of a key, rising in time order.
+
+    Positions come from a range-partitioned rank, so a run with a very long
+    history is not sorted in one task.
+    """
+    order = [iso_instant(version).asc_nulls_first(), F.col(version).asc()]
+    return rank_within(df.sparkSession, df, key, order, "version_number")
 
 
 def runs_named_in(runs: DataFrame, requests: DataFrame, col: str = "run_id") -> DataFrame:

@@ -164,6 +164,11 @@ def dispatch_run_requests(spark: SparkSession, data_dir: str, out_root: str | No
     A.append_audit(audit_rows(out.withColumn("error", F.lit(None).cast("string")), RUN_NOW, "PreStepsProcessor"), root + "/audit")
     store = _store(spark, data_dir, out)
     store.write.mode("overwrite").parquet(root + "/payload_store")
+    # Launch records follow the payload store, so every recorded launch finds its payload.
+    launches = out.filter(F.col("route") != "UNKNOWN_RUNNER").select(
+        "request_id", "run_id", "route", F.to_timestamp(F.lit(RUN_NOW)).alias("launched_at")
+    )
+    launches.write.mode("overwrite").parquet(root + "/launches")
     out.select(*DISPATCH_COLUMNS).write.mode("overwrite").parquet(root + "/dispatched")
     return spark.read.parquet(root + "/dispatched")
 

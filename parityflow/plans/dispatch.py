@@ -20,7 +20,7 @@ from parityflow.operators import payloads as P
 from parityflow.operators import presteps as S
 from parityflow.operators import versions as V
 from parityflow.operators.migrate import decode_typed_items as decode_items
-from parityflow.operators.requests import audit_rows, resolve_requests
+from parityflow.operators.resolve import audit_rows, resolve_requests
 from parityflow.plans.common import table
 from parityflow.session import ensure_checkpoint_dir, work_path
 from parityflow.sources.tables import read_table, table_exists

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parityflow.operators.audit import AUDIT_COLUMNS, with_log_date
-from parityflow.operators.requests import audit_rows, resolve_requests
+from parityflow.operators.resolve import audit_rows, resolve_requests
 from parityflow.session import ensure_checkpoint_dir
 from parityflow.streaming.common import idempotent_batch_write, read_landing, run_to_end
 

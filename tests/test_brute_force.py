@@ -7,7 +7,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from parityflow.plans import alerts, logs, requests
+from parityflow.plans import alerts, dispatch, logs
 from tests.compare import norm
 
 LOG_RE = re.compile(r"\[([^\]\t]+)\]\t(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d+)?(?:Z|[+-]\d{2}:\d{2}))\t(\S+)\t(.*)", re.S | re.A)
@@ -60,7 +60,7 @@ def test_error_rate_by_component(spark, sf001, lines):
 def test_failed_run_diagnostics_error_lines(spark, sf001, lines):
     unique = {(r["log_group"], r["log_stream"], r["ingest_time"], r["line"]): r for r in lines}.values()
     counts = Counter(f["run_id"] for _, lv, _, _, f in step_rows(unique) if lv == "ERROR" and "run_id" in f)
-    for r in requests.failed_run_diagnostics(spark, sf001).collect():
+    for r in dispatch.failed_run_diagnostics(spark, sf001).collect():
         assert r["error_lines"] == counts.get(r["run_id"], 0)
 
 

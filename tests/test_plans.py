@@ -2,7 +2,7 @@
 
 import pytest
 
-from parityflow.plans import logs, migration, recon, requests, runs
+from parityflow.plans import dispatch, logs, migration, recon, runs
 
 
 def plan_of(df) -> str:
@@ -19,7 +19,7 @@ NO_PYTHON = [
     runs.overlapping_runs,
     logs.invocation_summary,
     logs.parse_step_logs,
-    requests.enrich_runs_with_pre_steps,
+    dispatch.enrich_runs_with_pre_steps,
 ]
 
 

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from parityflow.plans import alerts, logs, migration, oracle, recon, requests, runs
+from parityflow.plans import alerts, dispatch, logs, migration, oracle, recon, runs
 from tests.compare import diff, json_norm, rows_of_duck, rows_of_spark
 
 JOBS = {
@@ -38,16 +38,16 @@ JOBS = {
     "classify_observations": runs.classify_observations,
     "run_outcome_counts": runs.run_outcome_counts,
     "expire_run_versions": runs.expire_run_versions,
-    "resolve_run_requests": requests.resolve_run_requests,
-    "audit_resolve_outcomes": requests.audit_resolve_outcomes,
-    "request_outcome_daily": requests.request_outcome_daily,
+    "resolve_run_requests": dispatch.resolve_run_requests,
+    "audit_resolve_outcomes": dispatch.audit_resolve_outcomes,
+    "request_outcome_daily": dispatch.request_outcome_daily,
     "decode_typed_items": migration.decode_typed_items,
-    "orphan_payload_items": requests.orphan_payload_items,
-    "expire_payload_items": requests.expire_payload_items,
-    "expire_audit_log": requests.expire_audit_log,
-    "compact_audit_log": requests.compact_audit_log,
-    "audit_stage_latency": requests.audit_stage_latency,
-    "audit_run_consistency": requests.audit_run_consistency,
+    "orphan_payload_items": dispatch.orphan_payload_items,
+    "expire_payload_items": dispatch.expire_payload_items,
+    "expire_audit_log": dispatch.expire_audit_log,
+    "compact_audit_log": dispatch.compact_audit_log,
+    "audit_stage_latency": dispatch.audit_stage_latency,
+    "audit_run_consistency": dispatch.audit_run_consistency,
     "parse_logs": logs.parse_logs,
     "overlapping_runs": runs.overlapping_runs,
     "next_job_closure": runs.next_job_closure,
@@ -63,15 +63,15 @@ JOBS = {
     "current_alt_ids_recon": recon.current_alt_ids_recon,
     "recon_status_by_exchange": recon.recon_status_by_exchange,
     "run_state_merge": runs.run_state_merge,
-    "payload_size_report": requests.payload_size_report,
-    "resolve_payloads": requests.resolve_payloads,
-    "store_payloads": requests.store_payloads,
-    "enrich_runs_with_pre_steps": requests.enrich_runs_with_pre_steps,
-    "dispatch_run_requests": requests.dispatch_run_requests,
+    "payload_size_report": dispatch.payload_size_report,
+    "resolve_payloads": dispatch.resolve_payloads,
+    "store_payloads": dispatch.store_payloads,
+    "enrich_runs_with_pre_steps": dispatch.enrich_runs_with_pre_steps,
+    "dispatch_run_requests": dispatch.dispatch_run_requests,
     "append_heartbeats": runs.append_heartbeats,
-    "normalize_pre_steps": requests.normalize_pre_steps,
-    "config_validation": requests.config_validation,
-    "pull_side_configs": requests.pull_side_configs,
+    "normalize_pre_steps": dispatch.normalize_pre_steps,
+    "config_validation": dispatch.config_validation,
+    "pull_side_configs": dispatch.pull_side_configs,
     "invocation_summary": logs.invocation_summary,
     "function_duration_stats": logs.function_duration_stats,
     "slow_invocations": logs.slow_invocations,

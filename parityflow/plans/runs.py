@@ -72,7 +72,6 @@ def run_state_merge(spark: SparkSession, data_dir: str, state_path: str | None =
     snapshot.write.mode("overwrite").partitionBy("job_type").parquet(path)
     batch = runs.filter(~F.coalesce(before, F.lit(False)))
     merge_into_state(spark, batch, path)
-    merge_into_state(spark, batch, path)
     return spark.read.parquet(path).select(*RUN_COLUMNS)
 
 

@@ -79,3 +79,18 @@ def test_append_state_stamps_missing_versions(spark):
     rows = [run("a", ""), run("b", None), run("c", "2026-01-01T00:00:00.5Z")]
     got = {r["run_id"]: r["last_updated_time"] for r in V.append_state(spark.createDataFrame(rows, RUN_SCHEMA), "2026-03-30T12:34:56.789Z").collect()}
     assert got == {"a": "2026-03-30T12:34:56Z", "b": "2026-03-30T12:34:56Z", "c": "2026-01-01T00:00:00.5Z"}
+
+
+def test_state_table_merge_is_idempotent(spark):
+    from parityflow.plans.runs import merge_into_state
+    from parityflow.session import work_path
+
+    rows = [run("a", "2026-01-01T00:00:00Z", "WAITING"), run("b", "2026-01-01T00:00:00Z", "RUNNING", job_type="other")]
+    path = work_path(spark, "test_state_merge")
+    V.latest_state(spark.createDataFrame(rows, RUN_SCHEMA)).write.partitionBy("job_type").parquet(path)
+    batch = spark.createDataFrame([run("a", "2026-01-02T00:00:00Z", "COMPLETED"), run("c", "2026-01-02T00:00:00Z")], RUN_SCHEMA)
+    merge_into_state(spark, batch, path)
+    once = sorted(map(tuple, spark.read.parquet(path).select("run_id", "status", "job_type").collect()))
+    merge_into_state(spark, batch, path)
+    twice = sorted(map(tuple, spark.read.parquet(path).select("run_id", "status", "job_type").collect()))
+    assert once == twice == [("a", "COMPLETED", "sourcing"), ("b", "RUNNING", "other"), ("c", "RUNNING", "sourcing")]

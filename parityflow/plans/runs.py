@@ -46,12 +46,16 @@ HEARTBEAT_NOW = "2026-03-30T00:00:00Z"
 
 
 def append_heartbeats(spark: SparkSession, data_dir: str, store_path: str | None = None, now: str = HEARTBEAT_NOW) -> DataFrame:
-    """Append a heartbeat version for every live run to the run store; returns the new rows."""
-    rows = V.heartbeat_rows(_latest(spark, data_dir), now)
-    path = store_path or work_path(spark, "job_runs_heartbeats")
-    batch = f"{path}/batch={now.replace(':', '')}"
-    rows.write.mode("overwrite").parquet(batch)
-    return spark.read.parquet(batch).select(*RUN_COLUMNS)
+    """Append a heartbeat version for every live run to the run store; returns the new rows.
+
+    ``store_path`` is the run store's folder; new files are added beside the
+    existing ones, which are never rewritten. Without it, the rows go to a
+    fresh folder under the shared work root.
+    """
+    ensure_checkpoint_dir(spark)
+    rows = V.heartbeat_rows(_latest(spark, data_dir), now).checkpoint()
+    rows.write.mode("append").parquet(store_path or work_path(spark, "job_runs_heartbeats"))
+    return rows
 
 
 # Versions before this instant form the snapshot; the rest is the merged batch.

@@ -94,3 +94,17 @@ def test_state_table_merge_is_idempotent(spark):
     merge_into_state(spark, batch, path)
     twice = sorted(map(tuple, spark.read.parquet(path).select("run_id", "status", "job_type").collect()))
     assert once == twice == [("a", "COMPLETED", "sourcing"), ("b", "RUNNING", "other"), ("c", "RUNNING", "sourcing")]
+
+
+def test_heartbeats_append_beside_existing_rows(spark, sf0001):
+    from parityflow.plans.runs import append_heartbeats
+    from parityflow.session import work_path
+
+    store = work_path(spark, "test_store")
+    existing = spark.read.parquet(f"{sf0001}/job_runs.parquet")
+    existing.write.parquet(store)
+    before = set(spark.read.parquet(store).inputFiles())
+    new = append_heartbeats(spark, sf0001, store_path=store)
+    after = spark.read.parquet(store)
+    assert before <= set(after.inputFiles())
+    assert after.count() == existing.count() + new.count()

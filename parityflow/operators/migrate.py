@@ -71,10 +71,16 @@ def map_by_name(df: DataFrame, schema: T.StructType = INSTRUMENT_TARGET, strict:
     return df.select([F.col(f"`{by_lower[f.name.lower()]}`").cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def _row_hash(columns: list[str]) -> F.Column:
+    return F.xxhash64(*[F.col(c) for c in columns]).cast(T.DecimalType(38, 0))
+
+
 def multiset_checksum(df: DataFrame) -> DataFrame:
     """Row count and an order-free sum of row hashes: equal multisets give equal results."""
-    h = F.xxhash64(*[F.col(c) for c in df.columns]).cast(T.DecimalType(38, 0))
-    return df.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(h), F.lit(0)).cast("string").alias("hash_sum"))
+    return df.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum(_row_hash(df.columns)), F.lit(0)).cast("string").alias("hash_sum"),
+    )
 
 
 def full_refresh(
@@ -83,13 +89,15 @@ def full_refresh(
     table_name: str,
     variant: str,
     batch_rows: int = 5000,
-    verify_against: DataFrame | None = None,
+    verify: bool = True,
 ) -> dict:
     """Replace the target's contents with ``mapped`` and record the load.
 
-    The new snapshot becomes current only after it is complete and, when
-    ``verify_against`` is given, equal to it as a multiset. Attempts that an
-    earlier run left open are closed as FAILED. Returns the statistics row.
+    The write observes the row count and the order-free hash sum of the rows
+    flowing into it, so the source is scanned once. With ``verify`` the written
+    snapshot is read back and must give the same count and sum before it
+    becomes current. Attempts that an earlier run left open are closed as
+    FAILED. Returns the statistics row.
     """
     for row in target.open_attempts().select("load_id", "variant").collect():
         target.record(row["load_id"], table_name, row["variant"], "FAILED", detail="stopped before commit")
@@ -97,15 +105,20 @@ def full_refresh(
     target.record(load_id, table_name, variant, "STARTED")
     started = time.monotonic()
     obs = Observation(f"load_{load_id.replace('-', '_')}")
+    columns = target.schema.fieldNames()
+    typed = mapped.select([F.col(f.name).cast(f.dataType) for f in target.schema.fields])
+    observed = typed.observe(
+        obs, F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(_row_hash(columns)), F.lit(0)).cast("string").alias("hash_sum")
+    )
     try:
-        target.write_snapshot(mapped.observe(obs, F.count(F.lit(1)).alias("rows")), load_id, batch_rows)
-        rows = int(obs.get["rows"])
-        if verify_against is not None:
+        target.write_snapshot(observed, load_id, batch_rows)
+        metrics = obs.get
+        rows = int(metrics["rows"])
+        if verify:
             loaded = target.spark.read.schema(target.schema).parquet(target.snapshot_path(load_id))
-            want = multiset_checksum(verify_against.select(*target.schema.fieldNames())).collect()[0]
             got = multiset_checksum(loaded).collect()[0]
-            if (want["rows"], want["hash_sum"]) != (got["rows"], got["hash_sum"]):
-                raise RuntimeError(f"loaded rows differ from the source: {got} != {want}")
+            if (rows, metrics["hash_sum"]) != (got["rows"], got["hash_sum"]):
+                raise RuntimeError(f"loaded rows differ from the source: {got} != {metrics}")
         batches = target.snapshot_files(load_id, rows)
     except Exception as exc:
         target.record(load_id, table_name, variant, "FAILED", detail=str(exc)[:2000])

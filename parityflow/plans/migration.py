@@ -39,7 +39,7 @@ def instrument_table(spark: SparkSession, path: str | None = None) -> SnapshotTa
 def load_by_name(spark: SparkSession, source: DataFrame, target: SnapshotTable) -> dict:
     """Map ``source`` by name, load it as the target's new contents, verify, record stats."""
     mapped = map_by_name(source, INSTRUMENT_TARGET, strict=True)
-    return full_refresh(mapped, target, TABLE_NAME, "by_name", verify_against=mapped)
+    return full_refresh(mapped, target, TABLE_NAME, "by_name")
 
 
 def instrument_full_migration(spark: SparkSession, data_dir: str, target_path: str | None = None) -> DataFrame:
@@ -53,7 +53,7 @@ def instrument_migration_by_position(spark: SparkSession, data_dir: str, target_
     """Load variant binding source column i to target field i."""
     target = instrument_table(spark, target_path)
     mapped = map_by_position(table(spark, data_dir, "instrument_alt_ids_src"), INSTRUMENT_TARGET)
-    full_refresh(mapped, target, TABLE_NAME, "by_position", verify_against=mapped)
+    full_refresh(mapped, target, TABLE_NAME, "by_position")
     return target.read()
 
 
@@ -125,7 +125,7 @@ def instrument_target_upsert(spark: SparkSession, data_dir: str, target_path: st
         )
         .collect()[0]
     )
-    stats = full_refresh(merged, target, TABLE_NAME, "upsert", verify_against=merged)
+    stats = full_refresh(merged, target, TABLE_NAME, "upsert")
     detail = json.dumps({"inserted": counts["changed"] - counts["replaced"], "replaced": counts["replaced"]})
     target.record(stats["load_id"], TABLE_NAME, "upsert", "MERGED", detail=detail, rows=stats["rows"])
     return target.read().select(

@@ -57,9 +57,9 @@ def test_rejects(spark):
 def test_load_batches_and_rerun(spark, n, batches):
     target = SnapshotTable(spark, work_path(spark, "test_load"), INSTRUMENT_TARGET)
     mapped = map_by_name(source(spark, n).coalesce(1))
-    stats = full_refresh(mapped, target, "t", "by_name", verify_against=mapped)
+    stats = full_refresh(mapped, target, "t", "by_name")
     assert stats["rows"] == n and stats["batches"] == batches
-    full_refresh(mapped, target, "t", "by_name", verify_against=mapped)
+    full_refresh(mapped, target, "t", "by_name")
     assert sorted(target.read().collect()) == sorted(mapped.collect())
 
 
@@ -71,7 +71,7 @@ def test_stopped_attempt_is_never_visible(spark):
     target.record(stopped, "t", "by_name", "STARTED")
     target.write_snapshot(mapped.limit(5), stopped)
     assert target.read().count() == 30
-    full_refresh(mapped, target, "t", "by_name", verify_against=mapped)
+    full_refresh(mapped, target, "t", "by_name")
     assert sorted(target.read().collect()) == sorted(mapped.collect())
     states = {(r["load_id"], r["state"]) for r in target.history().collect()}
     assert (stopped, "FAILED") in states
@@ -88,3 +88,23 @@ def test_decode_typed_items(spark):
     ]
     got = {r["run_id"]: (r["payload"], r["ttl"]) for r in decode_typed_items(spark.createDataFrame(items, "item string")).collect()}
     assert got == {"r1": ('{"a": 1}', 900), "r2": ('{"cut', None)}
+
+
+class LeakyTable(SnapshotTable):
+    """A target whose snapshot gains a stray copy of some rows, as a zombie task might leave."""
+
+    def write_snapshot(self, df, load_id, batch_rows=5000):
+        path = super().write_snapshot(df, load_id, batch_rows)
+        self.spark.read.parquet(path).limit(3).write.mode("append").parquet(path)
+        return path
+
+
+def test_verification_refuses_a_bad_snapshot(spark):
+    path = work_path(spark, "test_leaky")
+    good = SnapshotTable(spark, path, INSTRUMENT_TARGET)
+    mapped = map_by_name(source(spark, 40))
+    full_refresh(mapped, good, "t", "by_name")
+    with pytest.raises(RuntimeError):
+        full_refresh(map_by_name(source(spark, 50)), LeakyTable(spark, path, INSTRUMENT_TARGET), "t", "by_name")
+    assert good.read().count() == 40
+    assert "FAILED" in {r["state"] for r in good.history().collect()}

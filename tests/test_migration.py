@@ -108,3 +108,12 @@ def test_verification_refuses_a_bad_snapshot(spark):
         full_refresh(map_by_name(source(spark, 50)), LeakyTable(spark, path, INSTRUMENT_TARGET), "t", "by_name")
     assert good.read().count() == 40
     assert "FAILED" in {r["state"] for r in good.history().collect()}
+
+
+def test_item_without_payload_is_not_dangling(spark):
+    from parityflow.operators.payloads import resolve_payloads
+
+    refs = spark.createDataFrame([("r1",), ("r2",), ("r3",)], "run_id string")
+    items = spark.createDataFrame([("r1", '{"batch_size": 500}'), ("r2", None)], "run_id string, payload string")
+    got = {r["run_id"]: (r["batch_size"], r["dangling"]) for r in resolve_payloads(refs, items).collect()}
+    assert got == {"r1": (500, False), "r2": (None, False), "r3": (None, True)}

@@ -23,7 +23,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from parityflow.operators.throttle_chain import label_segments
+
 OUT_SCHEMA = "alert_id string, throttle_key string, requested_at timestamp, status string"
+# Segments larger than this many alerts are decided in parallel rather than by one ordered pass.
+HOT_SEGMENT_ROWS = 2_000_000
 
 
 def segments(keyed: DataFrame, ttl_us: int) -> DataFrame:
@@ -129,11 +133,14 @@ def throttle_alerts(
     alert_id: str = "alert_id",
     enabled: bool = True,
     last_sent: DataFrame | None = None,
+    hot_segment_rows: int | None = HOT_SEGMENT_ROWS,
 ) -> DataFrame:
     """Label each alert SENT, THROTTLED, FAILED, or DISABLED when throttling is off.
 
     ``last_sent`` (throttle_key, requested_at) optionally gives each key's last
     send time from alerts decided earlier, all of which precede ``df``'s alerts.
+    Segments with more than ``hot_segment_rows`` alerts are decided by the
+    parallel chain in ``throttle_chain`` instead of one ordered pass.
     """
     base = df.select(F.col(alert_id).alias("alert_id"), F.col(key).alias("throttle_key"), F.col(ts).alias("requested_at"), F.col(ok_col).alias("send_ok"))
     if not enabled:
@@ -151,12 +158,24 @@ def throttle_alerts(
         keyed = keyed.unionByName(seeds)
     ttl_us = ttl_seconds * 1_000_000
     keyed = segments(keyed.withColumn("__us", F.unix_micros("requested_at")), ttl_us)
-    keyed = keyed.repartition("throttle_key", "__seg").sortWithinPartitions(
+    large = None
+    if hot_segment_rows is not None:
+        sizes = keyed.groupBy("throttle_key", "__seg").agg(F.count(F.lit(1)).alias("__n"))
+        large = sizes.filter(F.col("__n") > hot_segment_rows).select("throttle_key", "__seg")
+        if large.isEmpty():
+            large = None
+    small = keyed if large is None else keyed.join(large, ["throttle_key", "__seg"], "left_anti")
+    small = small.repartition("throttle_key", "__seg").sortWithinPartitions(
         "throttle_key", "__seg", "__us", F.col("__seed").desc(), "alert_id"
     )
-    labelled = keyed.mapInPandas(
+    labelled = small.mapInPandas(
         _scan(ttl_us, "throttle_key", "requested_at", "send_ok", "alert_id"), OUT_SCHEMA
     )
+    if large is not None:
+        rows = keyed.join(large, ["throttle_key", "__seg"], "left_semi").withColumn(
+            "__segkey", F.concat(F.col("__seg").cast("string"), F.lit(":"), F.col("throttle_key"))
+        )
+        labelled = labelled.unionByName(label_segments(df.sparkSession, rows, ttl_us))
     return labelled.unionByName(unkeyed)
 
 

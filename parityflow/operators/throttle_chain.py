@@ -1,0 +1,106 @@
+"""The alert throttle for very large key segments, without a sequential pass.
+
+Two facts make the decision chain parallel. Sends are at least one TTL apart,
+so a TTL-wide time bucket holds at most one send. The send after a send at t is
+the first deliverable alert at or after t + ttl, which lies in the next bucket
+or a later one. So:
+
+1. each deliverable alert's successor is found per (segment, bucket) with a
+   binary search over the next bucket's deliverable alerts, or else taken from
+   the first deliverable alert of a later bucket;
+2. the sends are the successor chain from the segment's first deliverable
+   alert, found by pointer doubling: log2(chain length) rounds of joins;
+3. an alert is throttled exactly when the send in its own bucket precedes it,
+   or the send in the previous bucket is less than one TTL before it.
+
+All steps are joins and aggregations keyed by (segment, position) or
+(segment, bucket), so a segment holding a large share of all alerts is spread
+over many tasks.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from parityflow.operators.sequence import rank_within
+from parityflow.session import ensure_checkpoint_dir
+
+SEG = "__segkey"
+
+
+def _successors(queries: pd.DataFrame, targets: pd.DataFrame) -> pd.DataFrame:
+    """Per query time, the position of the first target at or after it (NULL when none)."""
+    targets = targets.sort_values("rank")
+    t_us = targets["us"].to_numpy(dtype=np.int64)
+    t_rank = targets["rank"].to_numpy(dtype=np.int64)
+    idx = np.searchsorted(t_us, queries["q"].to_numpy(dtype=np.int64), "left")
+    found = idx < len(t_us)
+    nrank = pd.array(np.zeros(len(idx), dtype=np.int64), dtype="Int64")
+    if found.any():
+        nrank[found] = t_rank[idx[found]]
+    nrank[~found] = pd.NA
+    return pd.DataFrame({SEG: queries[SEG].to_numpy(), "rank": queries["rank"].to_numpy(dtype=np.int64), "nrank": nrank})
+
+
+def label_segments(spark: SparkSession, rows: DataFrame, ttl_us: int) -> DataFrame:
+    """Label the alerts of large segments.
+
+    ``rows`` has __segkey, alert_id, throttle_key, requested_at, send_ok, __seed
+    and __us (event time in microseconds). Seed rows stand for an earlier send.
+    Returns alert_id, throttle_key, requested_at, status for non-seed rows.
+    """
+    ensure_checkpoint_dir(spark)
+    order = [F.col("__us"), F.col("__seed").desc(), F.col("alert_id")]
+    ranked = rank_within(spark, rows, SEG, order).withColumn("bucket", F.floor(F.col("__us") / F.lit(ttl_us)).cast("bigint"))
+    ranked = ranked.checkpoint()
+    nodes = ranked.filter(F.col("__seed") | F.coalesce(F.col("send_ok"), F.lit(False))).select(SEG, "rank", "bucket", F.col("__us").alias("us"))
+
+    # 1. Successor of each deliverable alert: inside the next bucket by binary search ...
+    queries = nodes.select(SEG, "rank", (F.col("bucket") + 1).alias("bucket"), (F.col("us") + F.lit(ttl_us)).alias("q"))
+    targets = nodes.select(SEG, "rank", "bucket", "us")
+    near = queries.groupBy(SEG, "bucket").cogroup(targets.groupBy(SEG, "bucket")).applyInPandas(
+        _successors, f"{SEG} string, rank long, nrank long"
+    )
+    # ... or the first deliverable alert of a later bucket.
+    # Consecutive alerts of a segment are less than one TTL apart, so its buckets form an
+    # unbroken range; buckets holding only undeliverable alerts still appear here.
+    firsts = ranked.groupBy(SEG, "bucket").agg(
+        F.min(F.when(F.col("__seed") | F.coalesce(F.col("send_ok"), F.lit(False)), F.col("rank"))).alias("first_rank")
+    )
+    later = Window.partitionBy(SEG).orderBy("bucket").rowsBetween(1, Window.unboundedFollowing)
+    after = firsts.select(SEG, "bucket", F.first("first_rank", ignorenulls=True).over(later).alias("after_rank"))
+    nxt = (
+        near.join(queries.select(SEG, "rank", "bucket"), [SEG, "rank"])
+        .join(after, [SEG, "bucket"], "left")
+        .select(SEG, "rank", F.coalesce("nrank", "after_rank").alias("nrank"))
+        .filter(F.col("nrank").isNotNull())
+        .checkpoint()
+    )
+
+    # 2. Sends: the successor chain from each segment's first deliverable alert, by pointer doubling.
+    sent = nodes.groupBy(SEG).agg(F.min("rank").alias("rank")).checkpoint()
+    jump = nxt
+    while not jump.isEmpty():
+        hop = sent.join(jump, [SEG, "rank"]).select(SEG, F.col("nrank").alias("rank"))
+        sent = sent.unionByName(hop).distinct().checkpoint()
+        j2 = jump.alias("a").join(jump.alias("b"), (F.col(f"a.{SEG}") == F.col(f"b.{SEG}")) & (F.col("a.nrank") == F.col("b.rank")))
+        jump = j2.select(F.col(f"a.{SEG}").alias(SEG), F.col("a.rank").alias("rank"), F.col("b.nrank").alias("nrank")).checkpoint()
+
+    # 3. Throttling from the send in the row's own bucket (if earlier) or the previous bucket.
+    sends = ranked.join(sent, [SEG, "rank"]).select(SEG, "bucket", F.col("rank").alias("s_rank"), F.col("__us").alias("s_us"))
+    same = sends.select(SEG, "bucket", F.col("s_rank").alias("same_rank"), F.col("s_us").alias("same_us"))
+    prev = sends.select(SEG, (F.col("bucket") + 1).alias("bucket"), F.col("s_us").alias("prev_us"))
+    x = ranked.join(same, [SEG, "bucket"], "left").join(prev, [SEG, "bucket"], "left")
+    is_sent = F.col("same_rank") == F.col("rank")
+    last = F.when(F.col("same_rank") < F.col("rank"), F.col("same_us")).otherwise(F.col("prev_us"))
+    throttled = last.isNotNull() & (F.col("__us") < last + F.lit(ttl_us))
+    status = (
+        F.when(F.coalesce(is_sent, F.lit(False)), F.lit("SENT"))
+        .when(throttled, F.lit("THROTTLED"))
+        .when(F.coalesce(F.col("send_ok"), F.lit(False)), F.lit("SENT"))
+        .otherwise(F.lit("FAILED"))
+    )
+    return x.filter(~F.col("__seed")).select("alert_id", "throttle_key", "requested_at", status.alias("status"))

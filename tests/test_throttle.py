@@ -69,3 +69,24 @@ def test_state_carries_across_small_arrow_batches(spark):
         assert labels(spark, rows) == brute(rows)
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+
+
+def test_parallel_chain_for_large_segments(spark):
+    rnd = random.Random(21)
+    rows = []
+    for i in range(1200):
+        # A dense key with no ten-minute gap forms one long segment; made-up rows.
+        rows.append((f"d{i:05d}", "dense", T0 + dt.timedelta(seconds=20 * i + rnd.randint(0, 19)), rnd.random() < 0.6))
+    for i in range(300):
+        rows.append((f"s{i:05d}", rnd.choice(["a", "b", None]), T0 + dt.timedelta(minutes=rnd.randint(0, 3000)), rnd.random() < 0.8))
+    rows.append(("tie1", "dense", T0 + dt.timedelta(seconds=600), True))
+    rows.append(("tie2", "dense", T0 + dt.timedelta(seconds=600), False))
+    assert labels(spark, rows, hot_segment_rows=100) == brute(rows)
+
+
+def test_parallel_chain_with_seeds(spark):
+    rows = [(f"x{i:03d}", "k", T0 + dt.timedelta(seconds=45 * i), i % 3 != 0) for i in range(200)]
+    seeds = spark.createDataFrame([("k", T0 - dt.timedelta(minutes=5))], "throttle_key string, requested_at timestamp")
+    serial = labels(spark, rows, last_sent=seeds, hot_segment_rows=None)
+    parallel = labels(spark, rows, last_sent=seeds, hot_segment_rows=10)
+    assert parallel == serial

@@ -11,7 +11,9 @@ can throttle anything after it. Those gaps are found with an aggregate per
 (key, TTL-wide time bucket), so a key holding a large share of all alerts is
 split into independent segments without ever sorting the key in one task.
 Segments are hash-partitioned, sorted within partitions and scanned once by a
-vectorised pass that carries the last send time across Arrow batches.
+vectorised pass that carries the last send time across Arrow batches. A segment
+too large for one task (a key alerting continuously) is decided in parallel by
+``throttle_chain``.
 """
 
 from __future__ import annotations

@@ -14,6 +14,13 @@ from parityflow.operators.versions import latest_state
 log = logging.getLogger(__name__)
 
 AUDIT_COLUMNS = ["run_id", "time", "job_id", "stage", "status", "delete_at"]
+# The date-partitioned audit table, partition column included.
+AUDIT_TABLE_SCHEMA = "run_id string, time string, job_id string, stage string, status string, delete_at bigint, log_date date"
+
+
+def read_audit_table(spark: SparkSession, path: str) -> DataFrame:
+    """The date-partitioned audit table; an empty table reads as no rows."""
+    return spark.read.schema(AUDIT_TABLE_SCHEMA).parquet(path)
 
 
 def with_log_date(df: DataFrame) -> DataFrame:
@@ -51,7 +58,7 @@ def expire_partitions(spark: SparkSession, path: str, now_epoch: int) -> list:
     Partitions that keep some rows are replaced with their remaining rows;
     partitions left with no rows are overwritten empty. Returns the dates touched.
     """
-    table = spark.read.parquet(path)
+    table = read_audit_table(spark, path)
     expired = (F.col("delete_at") != 0) & (F.col("delete_at") <= F.lit(now_epoch))
     touched = [r["log_date"] for r in table.filter(expired).select("log_date").distinct().collect()]
     if not touched:

@@ -64,7 +64,7 @@ def audit_resolve_outcomes(spark: SparkSession, data_dir: str, audit_path: str |
     rows = audit_rows(_resolved(spark, data_dir), RUN_NOW, "GetConfig")
     if not A.append_audit(rows, path):
         return rows
-    return spark.read.parquet(path).select(*A.AUDIT_COLUMNS)
+    return A.read_audit_table(spark, path).select(*A.AUDIT_COLUMNS)
 
 
 def request_outcome_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,14 +246,14 @@ def expire_audit_log(spark: SparkSession, data_dir: str, audit_path: str | None
     path = audit_path or work_path(spark, "audit_log")
     A.with_log_date(table(spark, data_dir, "job_audit_log")).write.mode("overwrite").partitionBy("log_date").parquet(path)
     A.expire_partitions(spark, path, now)
-    return spark.read.parquet(path).select(*A.AUDIT_COLUMNS)
+    return A.read_audit_table(spark, path).select(*A.AUDIT_COLUMNS)
 
 
 def compact_audit_log(spark: SparkSession, data_dir: str, audit_path: str | None = None) -> DataFrame:
     """Write the audit log as a date-partitioned table with repeated writes removed."""
     path = audit_path or work_path(spark, "audit_compact")
     A.write_partitions(A.compact(table(spark, data_dir, "job_audit_log")), path)
-    return spark.read.parquet(path).select(*A.AUDIT_COLUMNS, "log_date")
+    return A.read_audit_table(spark, path).select(*A.AUDIT_COLUMNS, "log_date")
 
 
 def audit_stage_latency(spark: SparkSession, data_dir: str) -> DataFrame:

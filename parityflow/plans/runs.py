@@ -10,7 +10,7 @@ from parityflow.operators import runs as R
 from parityflow.operators import versions as V
 from parityflow.plans.common import table
 from parityflow.session import ensure_checkpoint_dir, work_path
-from parityflow.sources.tables import RUN_COLUMNS
+from parityflow.sources.tables import RUN_COLUMNS, SCHEMAS
 
 
 def _runs(spark, data_dir) -> DataFrame:
@@ -76,7 +76,7 @@ def run_state_merge(spark: SparkSession, data_dir: str, state_path: str | None =
     snapshot.write.mode("overwrite").partitionBy("job_type").parquet(path)
     batch = runs.filter(~F.coalesce(before, F.lit(False)))
     merge_into_state(spark, batch, path)
-    return spark.read.parquet(path).select(*RUN_COLUMNS)
+    return spark.read.schema(SCHEMAS["job_runs"]).parquet(path).select(*RUN_COLUMNS)
 
 
 def merge_into_state(spark: SparkSession, batch: DataFrame, path: str) -> None:
@@ -86,7 +86,7 @@ def merge_into_state(spark: SparkSession, batch: DataFrame, path: str) -> None:
     rewritten; the new rows are checkpointed first so the table can be read and
     overwritten by the same job.
     """
-    current = spark.read.parquet(path).select(*RUN_COLUMNS)
+    current = spark.read.schema(SCHEMAS["job_runs"]).parquet(path).select(*RUN_COLUMNS)
     ids = batch.select("run_id").distinct()
     held = current.join(ids, "run_id", "left_semi")
     merged = V.merge_latest(held, batch)

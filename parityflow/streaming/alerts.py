@@ -24,6 +24,7 @@ from parityflow.streaming.common import LATE_LIMIT, LATE_LIMIT_US, read_landing,
 OUT = "alert_id string, throttle_key string, requested_us long, status string"
 STATE = "last_sent_us long, p_us array<long>, p_id array<string>, p_ok array<boolean>"
 COLS = ["alert_id", "throttle_key", "requested_us", "status"]
+LABELLED_SCHEMA = "alert_id string, throttle_key string, requested_at timestamp, status string"
 
 
 def kept_alerts(alerts: DataFrame) -> DataFrame:
@@ -93,7 +94,7 @@ def drain_throttle(spark: SparkSession, landing_dir: str, sink_path: str, ttl_se
     Waiting alerts all follow the decided ones of their key in event-time order,
     so the batch throttle seeded with each key's last send decides them exactly.
     """
-    done = spark.read.parquet(sink_path)
+    done = spark.read.schema(LABELLED_SCHEMA).parquet(sink_path)
     alerts = kept_alerts(spark.read.schema(SCHEMAS["alert_requests"]).parquet(landing_dir))
     waiting = alerts.join(done.select("alert_id"), "alert_id", "left_anti")
     seeds = done.filter((F.col("status") == "SENT") & F.col("throttle_key").isNotNull()).groupBy("throttle_key").agg(

@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from parityflow.operators.logs import RAW_COLUMNS, parse_logs
 from parityflow.streaming.common import read_landing, run_to_end
 
+INGEST_SCHEMA = (
+    "log_group string, log_stream string, ingest_time timestamp, type string, level string, "
+    "timestamp timestamp, request_id string, message string, duration_ms double, log_date date"
+)
+TAIL_SCHEMA = "ingest_time timestamp, log_group string, line string, type string, level string"
 INGEST_COLUMNS = [
     "log_group", "log_stream", "ingest_time", "type", "level", "timestamp",
     "request_id", "message", "duration_ms", "log_date",
@@ -38,7 +43,7 @@ def start_log_ingest(spark: SparkSession, landing_dir: str, table_path: str, che
 
 def log_ingest_stream(spark: SparkSession, landing_dir: str, table_path: str, checkpoint: str) -> DataFrame:
     run_to_end(start_log_ingest(spark, landing_dir, table_path, checkpoint))
-    return spark.read.parquet(table_path).select(*INGEST_COLUMNS)
+    return spark.read.schema(INGEST_SCHEMA).parquet(table_path).select(*INGEST_COLUMNS)
 
 
 def start_tail_logs(spark: SparkSession, landing_dir: str, sink_path: str, checkpoint: str, since: str, pattern: str):
@@ -58,4 +63,4 @@ def start_tail_logs(spark: SparkSession, landing_dir: str, sink_path: str, check
 
 def tail_logs_stream(spark: SparkSession, landing_dir: str, sink_path: str, checkpoint: str, since: str, pattern: str) -> DataFrame:
     run_to_end(start_tail_logs(spark, landing_dir, sink_path, checkpoint, since, pattern))
-    return spark.read.parquet(sink_path)
+    return spark.read.schema(TAIL_SCHEMA).parquet(sink_path)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parityflow.operators.versions import latest_state
-from parityflow.sources.tables import RUN_COLUMNS
+from parityflow.sources.tables import RUN_COLUMNS, SCHEMAS
 from parityflow.streaming.common import idempotent_batch_write, read_landing, run_to_end
 
 
@@ -33,7 +33,7 @@ def start_run_state_stream(spark: SparkSession, landing_dir: str, state_path: st
 
 def current_run_state(spark: SparkSession, state_path: str) -> DataFrame:
     """One row per run: the newest version held anywhere in the state table."""
-    return latest_state(spark.read.parquet(f"{state_path}/log").select(*RUN_COLUMNS))
+    return latest_state(spark.read.schema(SCHEMAS["job_runs"]).parquet(f"{state_path}/log").select(*RUN_COLUMNS))
 
 
 def compact_run_state(spark: SparkSession, state_path: str, snapshot_path: str) -> DataFrame:

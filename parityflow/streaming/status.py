@@ -14,6 +14,7 @@ from parityflow.sources.tables import SCHEMAS
 from parityflow.streaming.common import LATE_LIMIT, LATE_LIMIT_US, idempotent_batch_write, read_landing, run_to_end
 
 FINALS = ("COMPLETED", "FAILED")
+WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, status string, events bigint"
 
 
 def kept_events(events: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def start_status_windows(spark: SparkSession, landing_dir: str, sink_path: str,
 
 def drain_status_windows(spark: SparkSession, landing_dir: str, sink_path: str) -> DataFrame:
     """Emitted windows plus, once the input is complete, the windows still open."""
-    emitted = spark.read.parquet(sink_path)
+    emitted = spark.read.schema(WINDOW_SCHEMA).parquet(sink_path)
     events = kept_events(spark.read.schema(SCHEMAS["status_events"]).parquet(landing_dir))
     open_windows = hourly_counts(events).join(emitted.select("window_start", "status"), ["window_start", "status"], "left_anti")
     return emitted.unionByName(open_windows)
@@ -130,14 +131,14 @@ def start_track_status(spark: SparkSession, landing_dir: str, changes_path: str,
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        idempotent_batch_write(batch.withColumn("batch_id_", F.lit(batch_id)), changes_path, batch_id)
+        idempotent_batch_write(batch.withColumn("batch_id_", F.lit(batch_id).cast("bigint")), changes_path, batch_id)
 
     return tracked.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint).outputMode("update").trigger(availableNow=True).start()
 
 
 def current_status(spark: SparkSession, changes_path: str) -> DataFrame:
     """The status table: each correlation's row from its newest batch."""
-    ch = spark.read.parquet(changes_path)
+    ch = spark.read.schema(TRACK_OUT + ", batch_id_ bigint").parquet(changes_path)
     w = Window.partitionBy("correlation_id").orderBy(F.col("batch_id_").desc())
     return ch.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
 

@@ -30,10 +30,25 @@ def render_text(c: Column, dtype: T.DataType) -> Column:
     return c.cast("string")
 
 
-def fingerprint(df: DataFrame, columns: list[str]) -> Column:
-    """MD5 hex of the columns rendered as text, joined by '|', NULL as '__NULL__'."""
+def fingerprint(df: DataFrame, columns: list[str], length_prefixed: bool = False, empty_as_null: bool = False) -> Column:
+    """MD5 hex of the columns rendered as text, joined by '|', NULL as '__NULL__'.
+
+    The plain form cannot tell a value holding '|' or equal to '__NULL__' from
+    the separator or a NULL. ``length_prefixed`` writes each value as
+    '<characters>:<text>' (NULL as '-1:'), which is unambiguous but gives other
+    hashes. ``empty_as_null`` treats '' like NULL, for stores that keep no
+    empty strings.
+    """
     types = {f.name: f.dataType for f in df.schema.fields}
-    parts = [F.coalesce(render_text(F.col(c), types[c]), F.lit(NULL_MARKER)) for c in columns]
+    parts = []
+    for c in columns:
+        text = render_text(F.col(c), types[c])
+        if empty_as_null:
+            text = blank_to_null(text)
+        if length_prefixed:
+            parts.append(F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("-1:")))
+        else:
+            parts.append(F.coalesce(text, F.lit(NULL_MARKER)))
     return F.md5(F.concat_ws(FIELD_SEPARATOR, *parts))
 
 

@@ -25,9 +25,12 @@ ROGUE = "ROGUE IN B"
 STATUSES = [MATCH, MISMATCH, MISSING, ROGUE]
 
 
-def row_fingerprint(df: DataFrame, columns: list[str], out: str = "row_hash") -> DataFrame:
-    """Add ``out``: MD5 hex of the columns rendered as text, joined by '|', NULL as '__NULL__'."""
-    return df.withColumn(out, fingerprint(df, columns))
+def row_fingerprint(df: DataFrame, columns: list[str], out: str = "row_hash", **options) -> DataFrame:
+    """Add ``out``: MD5 hex of the columns rendered as text, joined by '|', NULL as '__NULL__'.
+
+    ``options`` are those of ``functions.text.fingerprint``.
+    """
+    return df.withColumn(out, fingerprint(df, columns, **options))
 
 
 def _key_join(a: DataFrame, b: DataFrame, keys: list[str], null_safe_keys: bool) -> DataFrame:
@@ -51,10 +54,13 @@ def hash_compare(
     values: list[str],
     null_safe_keys: bool = True,
     carry: list[str] | None = None,
+    length_prefixed: bool = False,
+    empty_as_null: bool = False,
 ) -> DataFrame:
     """One row per key in A or B: keys, ``hash_a``, ``hash_b``, ``status``.
 
     ``carry`` names columns to bring along from each side as ``<c>_a`` / ``<c>_b``.
+    ``length_prefixed`` and ``empty_as_null`` choose the fingerprint form.
 
     Each side is treated as a set; a key is expected to carry one row per side
     (check with ``duplicate_keys`` first). Only keys and the 32-character hash
@@ -70,7 +76,8 @@ def hash_compare(
     def side(df: DataFrame, name: str) -> DataFrame:
         # Copies collapse in a hash aggregate inside the key partitioning the join reuses.
         extra = [F.col(c).alias(f"{c}_{suffix[name]}") for c in carry]
-        hashed = df.select(*keys, fingerprint(df, cols).alias(name), *extra)
+        h = fingerprint(df, cols, length_prefixed=length_prefixed, empty_as_null=empty_as_null)
+        hashed = df.select(*keys, h.alias(name), *extra)
         if not null_safe_keys:
             hashed = hashed.repartition(*keys)
         return hashed.distinct()

@@ -98,3 +98,20 @@ def test_mismatch_counts_cover_every_column(pair):
     a, b = pair
     m = {r["column_name"]: r["mismatches"] for r in recon.column_mismatch_counts(recon.column_compare(a, b, KEYS, VALUES), VALUES).collect()}
     assert m == {"salary": 1, "location": 1}
+
+
+def test_length_prefixed_fingerprint_separates_ambiguous_rows(spark):
+    # Two rows that join to the same plain text: "a|b" + "c" and "a" + "b|c".
+    a = spark.createDataFrame([("k", "a|b", "c")], "k string, x string, y string")
+    b = spark.createDataFrame([("k", "a", "b|c")], "k string, x string, y string")
+    assert counts(recon.hash_compare(a, b, ["k"], ["x", "y"])) == {"MATCH": 1}
+    assert counts(recon.hash_compare(a, b, ["k"], ["x", "y"], length_prefixed=True)) == {"MISMATCH": 1}
+    n1 = spark.createDataFrame([("k", None)], "k string, x string")
+    n2 = spark.createDataFrame([("k", "__NULL__")], "k string, x string")
+    assert counts(recon.hash_compare(n1, n2, ["k"], ["x"], length_prefixed=True)) == {"MISMATCH": 1}
+
+
+def test_empty_as_null(spark):
+    a = spark.createDataFrame([("k", "")], "k string, v string")
+    b = spark.createDataFrame([("k", None)], "k string, v string")
+    assert counts(recon.hash_compare(a, b, ["k"], ["v"], empty_as_null=True)) == {"MATCH": 1}

@@ -3,8 +3,10 @@
 Alerts arrive in any order within the late-data limit; those later than that
 are dropped. Each key's alerts wait in state until the watermark passes them
 and are then decided in event-time order, so the labels equal the batch
-throttle's. State holds the key's last send time and the alerts still waiting,
-and is removed once the TTL of the last send has passed with nothing pending.
+throttle's. Alerts that fall within the TTL of a send already decided are
+throttled at once, since nothing arriving later can change that. State holds
+the key's last send time and the alerts still waiting, and is removed once the
+TTL of the last send has passed with nothing pending.
 """
 
 from __future__ import annotations
@@ -56,6 +58,10 @@ def _throttler(ttl_us: int):
             ok = np.fromiter((x[2] for x in ready), dtype=bool, count=len(ready))
             labels, last = label_run(ts, ok, last, ttl_us)
             out = [(a, k, t, lab) for (t, a, _), lab in zip(ready, labels)]
+        if last is not None:
+            # Everything before last + ttl is throttled whatever else arrives, so it need not wait.
+            out += [(a, k, t, "THROTTLED") for t, a, _ in rest if t < last + ttl_us]
+            rest = [x for x in rest if x[0] >= last + ttl_us]
         if rest:
             state.update((last, [x[0] for x in rest], [x[1] for x in rest], [x[2] for x in rest]))
             state.setTimeoutTimestamp(min(x[0] for x in rest) // 1000)

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from parityflow.operators.alerts import throttle_alerts
@@ -30,7 +31,8 @@ def at(minutes, seconds=0):
     return T0 + dt.timedelta(minutes=minutes, seconds=seconds)
 
 
-def test_throttle_stream_restart_equals_batch(spark):
+@pytest.mark.parametrize("ttl", [600, 86_400])
+def test_throttle_stream_restart_equals_batch(spark, ttl):
     landing, out, ckpt = folders()
     rows = []
     for i in range(240):
@@ -41,12 +43,12 @@ def test_throttle_stream_restart_equals_batch(spark):
     rows.sort(key=lambda r: r[5])
     for part in (rows[:80], rows[80:160]):
         land(spark, part, ALERTS, landing)
-        run_to_end(SA.start_throttle_stream(spark, landing, out, ckpt))
+        run_to_end(SA.start_throttle_stream(spark, landing, out, ckpt, ttl))
     land(spark, rows[160:], ALERTS, landing)
-    run_to_end(SA.start_throttle_stream(spark, landing, out, ckpt))
-    got = {r["alert_id"]: r["status"] for r in SA.drain_throttle(spark, landing, out).collect()}
+    run_to_end(SA.start_throttle_stream(spark, landing, out, ckpt, ttl))
+    got = {r["alert_id"]: r["status"] for r in SA.drain_throttle(spark, landing, out, ttl).collect()}
     kept = SA.kept_alerts(spark.createDataFrame(rows, ALERTS))
-    want = {r["alert_id"]: r["status"] for r in throttle_alerts(kept).collect()}
+    want = {r["alert_id"]: r["status"] for r in throttle_alerts(kept, ttl_seconds=ttl).collect()}
     assert got == want
     assert not any(r[0] in got for r in rows if (r[5] - r[2]).total_seconds() > 3600)
 

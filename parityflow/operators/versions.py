@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from parityflow.functions.time import iso_instant, iso_seconds_z
 from parityflow.operators.sequence import rank_within
+from parityflow.session import ensure_checkpoint_dir
 from parityflow.sources.tables import RUN_COLUMNS
 
 
@@ -58,7 +59,9 @@ def state_at(requests: DataFrame, runs: DataFrame) -> DataFrame:
     An exact version is matched text for text; this is not an as-of lookup.
     Requests that find no row are absent. Output: request_id plus the run row.
     """
-    runs_r = runs_named_in(runs, requests)
+    # The requested runs' versions are read once and feed both lookups.
+    ensure_checkpoint_dir(requests.sparkSession)
+    runs_r = runs_named_in(runs, requests).checkpoint()
     req = requests.select("request_id", F.col("run_id").alias("__rid"), F.col("last_updated_time").alias("__v"))
     given = F.col("__v").isNotNull() & (F.col("__v") != "")
     latest = latest_state(runs_r)

@@ -32,22 +32,26 @@ OUT_SCHEMA = "alert_id string, throttle_key string, requested_at timestamp, stat
 HOT_SEGMENT_ROWS = 2_000_000
 
 
-def segments(keyed: DataFrame, ttl_us: int) -> DataFrame:
+def segments(keyed: DataFrame, ttl_us: int) -> tuple[DataFrame, DataFrame]:
     """Add ``__seg``: the TTL bucket where the row's independent segment of its key starts.
 
     A bucket starts a segment when the key's previous bucket is empty or its
     last alert is at least one TTL before the bucket's first alert. The bucket
     table has at most one row per key and TTL of time, so the running maximum
-    over it is cheap even for a key holding a large share of all rows.
+    over it is cheap even for a key holding a large share of all rows. Also
+    returns the number of alerts per segment, summed from the bucket table.
     """
     x = keyed.withColumn("__b", F.floor(F.col("__us") / F.lit(ttl_us)))
-    stats = x.groupBy("throttle_key", "__b").agg(F.min("__us").alias("__first"), F.max("__us").alias("__last"))
+    stats = x.groupBy("throttle_key", "__b").agg(
+        F.min("__us").alias("__first"), F.max("__us").alias("__last"), F.count(F.lit(1)).alias("__n")
+    )
     prev = stats.select("throttle_key", (F.col("__b") + 1).alias("__b"), F.col("__last").alias("__prev_last"))
     s = stats.join(prev, ["throttle_key", "__b"], "left")
     starts = F.col("__prev_last").isNull() | (F.col("__first") - F.col("__prev_last") >= F.lit(ttl_us))
     w = Window.partitionBy("throttle_key").orderBy("__b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    seg = s.select("throttle_key", "__b", F.max(F.when(starts, F.col("__b"))).over(w).alias("__seg"))
-    return x.join(seg, ["throttle_key", "__b"], "inner").drop("__b")
+    seg = s.select("throttle_key", "__b", "__n", F.max(F.when(starts, F.col("__b"))).over(w).alias("__seg"))
+    sizes = seg.groupBy("throttle_key", "__seg").agg(F.sum("__n").alias("__n"))
+    return x.join(seg.drop("__n"), ["throttle_key", "__b"], "inner").drop("__b"), sizes
 
 
 def label_run(ts: np.ndarray, ok: np.ndarray, last, ttl_us: int):
@@ -159,10 +163,9 @@ def throttle_alerts(
         )
         keyed = keyed.unionByName(seeds)
     ttl_us = ttl_seconds * 1_000_000
-    keyed = segments(keyed.withColumn("__us", F.unix_micros("requested_at")), ttl_us)
+    keyed, sizes = segments(keyed.withColumn("__us", F.unix_micros("requested_at")), ttl_us)
     large = None
     if hot_segment_rows is not None:
-        sizes = keyed.groupBy("throttle_key", "__seg").agg(F.count(F.lit(1)).alias("__n"))
         large = sizes.filter(F.col("__n") > hot_segment_rows).select("throttle_key", "__seg")
         if large.isEmpty():
             large = None

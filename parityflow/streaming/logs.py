@@ -23,13 +23,18 @@ def start_log_ingest(spark: SparkSession, landing_dir: str, table_path: str, che
     """Parse landing log lines into a date-partitioned table, dropping redelivered lines.
 
     A redelivered line equals the original in all four columns, ingest time
-    included, so the de-duplication state is keyed on the full row and evicted
-    once the ingest-time watermark passes it. The file sink commits each batch
+    included, so the de-duplication state is keyed on the group, stream, ingest
+    time and a digest of the line, and evicted once the ingest-time watermark
+    passes it. The file sink commits each batch
     exactly once through the checkpoint.
     """
     lines = read_landing(spark, landing_dir, "app_log_lines")
-    unique = lines.withWatermark("ingest_time", dedupe_window).dropDuplicates(RAW_COLUMNS)
-    parsed = parse_logs(unique).withColumn("log_date", F.to_date("ingest_time")).select(*INGEST_COLUMNS)
+    # State holds a 96-bit digest of each line rather than its text, which can run to kilobytes.
+    keyed = lines.withColumn("__h1", F.xxhash64("line")).withColumn("__h2", F.hash("line"))
+    unique = keyed.withWatermark("ingest_time", dedupe_window).dropDuplicates(
+        ["log_group", "log_stream", "ingest_time", "__h1", "__h2"]
+    )
+    parsed = parse_logs(unique.select(*RAW_COLUMNS)).withColumn("log_date", F.to_date("ingest_time")).select(*INGEST_COLUMNS)
     return (
         parsed.writeStream.format("parquet")
         .option("path", table_path)

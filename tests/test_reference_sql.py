@@ -71,6 +71,7 @@ JOBS = {
     "append_heartbeats": runs.append_heartbeats,
     "throttle_alerts": alerts.throttle_alerts,
     "alert_outcome_counts": alerts.alert_outcome_counts,
+    "alert_daily_outcomes": alerts.alert_daily_outcomes,
     "normalize_pre_steps": dispatch.normalize_pre_steps,
     "config_validation": dispatch.config_validation,
     "pull_side_configs": dispatch.pull_side_configs,

@@ -150,3 +150,24 @@ def migrate_and_reconcile(spark: SparkSession, data_dir: str, target_path: str |
 def decode_typed_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exported typed-attribute payload items as typed rows."""
     return decode_items(table(spark, data_dir, "param_items"))
+
+
+def history_report(target: SnapshotTable) -> DataFrame:
+    """Per table, variant and final state of each load: loads, rows, batches and best throughput."""
+    h = target.history()
+    final = h.filter(F.col("state").isin("COMMITTED", "FAILED"))
+    return final.groupBy("table_name", "variant", "state").agg(
+        F.count(F.lit(1)).alias("loads"),
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce(F.sum("batches"), F.lit(0)).cast("bigint").alias("batches"),
+        F.max("rows_per_sec").alias("max_rows_per_sec"),
+    )
+
+
+def load_history_report(spark: SparkSession, data_dir: str, target_path: str | None = None) -> DataFrame:
+    """Load the source by position and by name into one target, then report its load history."""
+    target = instrument_table(spark, target_path)
+    mapped = map_by_position(table(spark, data_dir, "instrument_alt_ids_src"), INSTRUMENT_TARGET)
+    full_refresh(mapped, target, TABLE_NAME, "by_position")
+    load_by_name(spark, table(spark, data_dir, "instrument_alt_ids_src"), target)
+    return history_report(target)

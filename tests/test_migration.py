@@ -117,3 +117,18 @@ def test_item_without_payload_is_not_dangling(spark):
     items = spark.createDataFrame([("r1", '{"batch_size": 500}'), ("r2", None)], "run_id string, payload string")
     got = {r["run_id"]: (r["batch_size"], r["dangling"]) for r in resolve_payloads(refs, items).collect()}
     assert got == {"r1": (500, False), "r2": (None, False), "r3": (None, True)}
+
+
+def test_history_report_counts_loads(spark):
+    from parityflow.plans.migration import history_report
+
+    path = work_path(spark, "test_history")
+    target = SnapshotTable(spark, path, INSTRUMENT_TARGET)
+    mapped = map_by_name(source(spark, 30))
+    full_refresh(mapped, target, "t", "by_name")
+    full_refresh(mapped, target, "t", "by_name")
+    stopped = target.new_load_id()
+    target.record(stopped, "t", "by_name", "STARTED")
+    full_refresh(mapped, target, "t", "by_position")
+    got = {(r["variant"], r["state"]): (r["loads"], r["rows"]) for r in history_report(target).collect()}
+    assert got == {("by_name", "COMMITTED"): (2, 60), ("by_name", "FAILED"): (1, 0), ("by_position", "COMMITTED"): (1, 30)}

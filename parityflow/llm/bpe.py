@@ -13,8 +13,8 @@ from parityflow.llm.batches import per_text
 
 #: How the vocabularies split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Encoded pieces that a task keeps; the memory for them stays under about 100 MB.
-CACHED_PIECES = 400_000
+#: Encoded pieces that a task keeps; the memory for them stays under about 50 MB.
+CACHED_PIECES = 250_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

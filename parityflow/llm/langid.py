@@ -6,7 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parityflow.llm.batches import per_text
@@ -107,25 +107,20 @@ def train(windows: np.ndarray, labels: list[str], epochs: int = 6, batch: int =
 
 
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = 1200) -> ByteNet:
-    """Train on one window from each of at most ``per_language`` texts of every language.
+    """Train on one window from each of about ``per_language`` texts of every language.
 
-    The texts are those with the smallest hashes, and the window starts at a place that the
-    hash gives, so the sample is the same on every run and at most about
-    300 kB for each language. Rows without a language or without text are left out.
+    The texts are a random sample with a fixed seed, and the window starts at a place that
+    the text's hash gives, so what comes to the driver is about 300 kB for each language,
+    whatever the size of the table. Rows without a language or without text are left out.
     """
-    chosen = F.xxhash64(F.col(text_col))
-    start = F.pmod(chosen, F.greatest(F.length(text_col) - WINDOW + 1, F.lit(1))).cast("int") + 1
-    order = Window.partitionBy("lang").orderBy("chosen", "part")
-    sample = (
-        labelled.where(F.col(lang_col).isNotNull() & (F.length(F.trim(text_col)) > 0))
-        .select(F.col(lang_col).alias("lang"), chosen.alias("chosen"), F.substring(F.col(text_col), start, F.lit(WINDOW)).alias("part"))
-        .withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= per_language)
-        .orderBy("lang", "place")
-        .toPandas()
-    )
-    if sample.empty:
+    text, lang = F.col(text_col), F.col(lang_col)
+    rows = labelled.where(lang.isNotNull() & (F.trim(text) != "")).select(lang.alias("lang"), text.alias("text"))
+    shares = {r.lang: min(1.0, per_language / r["count"]) for r in rows.groupBy("lang").count().collect()}
+    if not shares:
         raise ValueError("no labelled text to learn languages from")
+    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - WINDOW + 1, F.lit(1))).cast("int") + 1
+    part = F.substring(F.col("text"), start, F.lit(WINDOW)).alias("part")
+    sample = rows.sampleBy("lang", shares, seed=7).select("lang", part).toPandas().sort_values(["lang", "part"])
     return train(np.stack([cut(t)[0] for t in sample.part]), sample.lang.tolist())
 
 

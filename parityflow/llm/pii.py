@@ -193,15 +193,15 @@ def train(texts: list[str], steps: int = 300, rate: float = 0.5) -> Crf:
     return crf
 
 
-def fit(df: DataFrame, text_col: str = "text", texts: int = 2000, longest: int = 20_000) -> Crf:
-    """Train on at most ``texts`` texts of up to ``longest`` characters that hold digits or at signs.
+def fit(df: DataFrame, text_col: str = "text", texts: int = 8000, longest: int = 20_000) -> Crf:
+    """Train on a random sample of about ``texts`` rows, with a fixed seed.
 
-    The sample has the smallest text hashes, so it is the same on every run. Without any
-    such text the model finds nothing beside the patterns.
+    Of these, only texts of up to ``longest`` characters that hold digits or at signs come to
+    the driver. Without any such text the model finds nothing beside the patterns.
     """
     text = F.col(text_col)
-    sample = df.where(text.rlike("[0-9@]") & (F.length(text) <= longest)).select(text.alias("text"))
-    rows = sample.orderBy(F.xxhash64("text")).limit(texts).collect()
+    sample = df.select(text.alias("text")).sample(min(1.0, texts / max(1, df.count())), seed=7)
+    rows = sample.where(F.col("text").rlike("[0-9@]") & (F.length("text") <= longest)).collect()
     return train([r.text for r in rows])
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parityflow.llm import bpe, langid, pii, simhash, tiling
+from parityflow.llm import bpe, html, langid, pii, quality, simhash, tiling
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -69,3 +69,17 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *counts, F.sha2(joined_spans("base"), 256).alias("base_sha256"), joined_spans("spans").alias("spans")
     )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of each document, learnt from labels on three quarters of them."""
+    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    machine = quality.fit(docs, labels.where(remainder(4) != 2))
+    scored = docs.select("doc_id", (remainder(4) == 2).alias("held_out"), quality.score(machine)("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = table(spark, data_dir, "pages").select("page_id", "url", html.extract()("html").alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parityflow.llm import bpe, html, langid, pii, quality, simhash, tiling
+from parityflow.llm import bpe, html, langid, neighbours, pii, quality, simhash, suffix_tree, tiling
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -83,3 +83,19 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     pages = table(spark, data_dir, "pages").select("page_id", "url", html.extract()("html").alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 nearest neighbours of every fiftieth embedding among all others."""
+    vectors = table(spark, data_dir, "embeddings")
+    found = neighbours.nearest(vectors, F.col("vec_id") % 50 == 0, k=5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log probability of each document, learnt from six sevenths of them."""
+    scored = suffix_tree.score_texts(table(spark, data_dir, "documents"), remainder(7) != 2)
+    return scored.select(
+        F.col("id").alias("doc_id"), (~F.col("learns")).alias("held_out"),
+        "n_tokens", "n_known", "train_tokens", "base_score", "score",
+    )

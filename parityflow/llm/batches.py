@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -13,21 +14,25 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 Columns = list[list]
 
 
-def map_rows(df: DataFrame, schema: str, start: Callable[[], Callable[..., Iterator[tuple]]]) -> DataFrame:
+def map_rows(
+    df: DataFrame, schema: str, start: Callable[[], Callable[..., Iterator[tuple]]], last: bool = False
+) -> DataFrame:
     """Turn each batch of ``df`` into rows of ``schema``.
 
     ``start`` runs once in each task and returns a function that takes the batch's
     columns as lists and yields result rows. Rows go out in small batches, so a task
-    holds a bounded number of results whatever the size of its partition.
+    holds a bounded number of results whatever the size of its partition. With ``last``, the
+    function is called once more with empty columns when the partition ends.
     """
-    result = T._parse_datatype_string(schema)
+    result, width = T._parse_datatype_string(schema), len(df.columns)
 
     def run(batches):
         rows_of = start()
         arrow = to_arrow_schema(result)
-        for batch in batches:
+        columns = ([c.to_pylist() for c in batch.columns] for batch in batches)
+        for lists in itertools.chain(columns, [[[]] * width] if last else []):
             out: list[tuple] = []
-            for row in rows_of(*(c.to_pylist() for c in batch.columns)):
+            for row in rows_of(*lists):
                 out.append(row)
                 if len(out) == 2000:
                     yield _batch(out, arrow)

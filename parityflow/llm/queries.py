@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parityflow.llm import bpe, html, langid, neighbours, pii, quality, simhash, suffix_tree, tiling
+from parityflow.llm import bpe, html, langid, neighbours, pii, quality, repeats, simhash, suffix_tree, tiling
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -99,3 +99,16 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("id").alias("doc_id"), (~F.col("learns")).alias("held_out"),
         "n_tokens", "n_known", "train_tokens", "base_score", "score",
     )
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of each document without the passages of 200 bytes that stand elsewhere too."""
+    found = repeats.without_repeats(table(spark, data_dir, "documents"), length=200)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, r: total + r.end - r.start)
+    return found.select(
+        F.col("id").alias("doc_id"),
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

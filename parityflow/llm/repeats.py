@@ -62,21 +62,54 @@ def common_length(a: bytes, b: bytes) -> int:
 
 
 def branches(texts: list[bytes]) -> list[int]:
+    """For each text, the length of the longest beginning that another one shares."""
+    order = sorted(range(len(texts)), key=texts.__getitem__)
+    agree = [common_length(texts[a], texts[b]) for a, b in zip(order, order[1:])]
+    out = [0] * len(texts)
+    for i, before, after in zip(order, [0, *agree], [*agree, 0]):
+        out[i] = max(before, after)
+    return out
+
+
+def shared_parts(texts: list[bytes], anchors: list[int], length: int) -> list[list[tuple[int, int]]]:
+    """For each of several texts, the ranges under strings of ``length`` bytes that another one has too.
+
+    All such strings cover the texts' anchors. So each text is first cut to what it shares with any
+    other one on either side of its anchor, and what is left shorter than a string has
+    none. Cuts that are equal are shared as a whole; suffix arrays compare the others.
+    """
+    left = branches([t[:a][::-1] for t, a in zip(texts, anchors)])
+    right = branches([t[a:] for t, a in zip(texts, anchors)])
+    cuts: dict[tuple[bytes, int], list[int]] = {}
+    for i, (text, anchor) in enumerate(zip(texts, anchors)):
+        if left[i] + right[i] >= length:
+            cuts.setdefault((text[anchor - left[i] : anchor + right[i]], left[i]), []).append(i)
+    found: list[list[tuple[int, int]]] = [[] for _ in texts]
+    if not cuts:
+        return found
+    ranges = shared_ranges([t for t, _ in cuts], [a for _, a in cuts], length) if len(cuts) > 1 else [[]]
+    for ((part, inner), owners), own in zip(cuts.items(), ranges):
+        for i in owners:
+            start = anchors[i] - inner
+            found[i] = [(start + a, start + b) for a, b in ([(0, len(part))] if len(owners) > 1 else own)]
+    return found
+
+
+def partings(texts: list[bytes]) -> set[int]:
     """All lengths at which any two of the texts part."""
     ordered = sorted(texts)
-    return sorted({common_length(a, b) for a, b in zip(ordered, ordered[1:])})
+    return {common_length(a, b) for a, b in zip(ordered, ordered[1:])}
 
 
 def shared_ranges(texts: list[bytes], anchors: list[int], length: int) -> list[list[tuple[int, int]]]:
-    """For each of several texts, the ranges under strings of ``length`` bytes that another one has too.
+    """The same for texts that differ, by a suffix array.
 
-    All such strings cover the texts' anchors. Going outward from there, texts part only at
-    certain distances; between two of these, they agree on all bytes or differ in the
+    Going outward from the anchors, texts part only at certain distances; between two of these, they agree on all bytes or differ in the
     first. So each stretch between them becomes one symbol, and the suffix array of the
     symbols tells how far the texts agree from each stretch on.
     """
-    left = branches([t[:a][::-1] for t, a in zip(texts, anchors)])
-    right = branches([t[a:] for t, a in zip(texts, anchors)])
+    left = sorted(partings([t[:a][::-1] for t, a in zip(texts, anchors)]))
+    right = sorted(partings([t[a:] for t, a in zip(texts, anchors)]))
     marks = [-d for d in reversed(left)] + [d for d in right if d or 0 not in left]
     names: dict[tuple[int, bytes], str] = {}
     symbols, bounds, first = [], [], []
@@ -191,7 +224,7 @@ def without_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
         held: list[tuple] = []
 
         def shared_in(group):
-            found = shared_ranges([r[5] for r in group], [r[3] for r in group], length)
+            found = shared_parts([r[5] for r in group], [r[3] for r in group], length)
             for (_, doc, start, _, n, _), ranges in zip(group, found):
                 if n == 1:
                     yield from ((doc, start + a, start + b) for a, b in ranges)
@@ -219,7 +252,7 @@ def without_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
         return rows
 
-    shared = map_rows(docs.select("text"), "key long", hashes).groupBy("key").count().where("count > 1")
+    shared = map_rows(docs.select("text"), "key long", hashes).groupBy("key").count().where("count > 1").select("key")
     folder = work_path(df.sparkSession, "repeats")
     map_rows(
         docs.select("doc", "text"), "doc long, start int, end int, anchor int, key long, print long", stretches

@@ -72,7 +72,8 @@ def map_by_name(df: DataFrame, schema: T.StructType = INSTRUMENT_TARGET, strict:
 
 
 def _row_hash(columns: list[str]) -> F.Column:
-    return F.xxhash64(*[F.col(c) for c in columns]).cast(T.DecimalType(38, 0))
+    # The hash skips NULLs, so their places are hashed too: (NULL, 1) must differ from (1, NULL).
+    return F.xxhash64(*columns, *[F.col(c).isNull() for c in columns]).cast(T.DecimalType(38, 0))
 
 
 def multiset_checksum(df: DataFrame) -> DataFrame:
@@ -119,9 +120,9 @@ def full_refresh(
             got = multiset_checksum(loaded).collect()[0]
             if (rows, metrics["hash_sum"]) != (got["rows"], got["hash_sum"]):
                 raise RuntimeError(f"loaded rows differ from the source: {got} != {metrics}")
-        batches = target.snapshot_files(load_id, rows)
+        batches = target.snapshot_batches(load_id, batch_rows)
     except Exception as exc:
-        target.record(load_id, table_name, variant, "FAILED", detail=str(exc)[:2000])
+        target.record(load_id, table_name, variant, "FAILED", detail=str(exc))
         raise
     elapsed_ms = int((time.monotonic() - started) * 1000)
     stats = dict(

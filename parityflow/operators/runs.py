@@ -6,6 +6,8 @@ launches, waits for or retries anything.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -123,20 +125,20 @@ def config_edges(configs: DataFrame) -> DataFrame:
     return e.join(nodes, ["dst_id", "dst_type"], "inner").distinct()
 
 
-def reachability(spark: SparkSession, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def reachability(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """All (source, reached) pairs with the fewest hops, by breadth-first rounds of joins.
 
     Each round joins the newest frontier with the edge list and keeps only pairs
-    not reached before, so it ends when a round adds nothing. Lineage is cut
-    every round with a reliable checkpoint.
+    not reached before, so it ends when a round adds nothing. Each round's pairs are
+    checkpointed once and never written again.
     """
     ensure_checkpoint_dir(spark)
     src = ["job_id", "job_type"]
     reached = edges.select(*src, F.col("dst_id").alias("reach_job_id"), F.col("dst_type").alias("reach_job_type"), F.lit(1).alias("depth")).checkpoint()
-    frontier = reached
+    frontier, rounds = reached, [reached]
     step = edges.select(F.col("job_id").alias("reach_job_id"), F.col("job_type").alias("reach_job_type"), "dst_id", "dst_type")
     depth = 1
-    while depth < max_rounds:
+    while True:
         depth += 1
         nxt = (
             frontier.join(step, ["reach_job_id", "reach_job_type"], "inner")
@@ -148,7 +150,8 @@ def reachability(spark: SparkSession, edges: DataFrame, max_rounds: int = 10_000
         )
         if nxt.isEmpty():
             break
-        reached = reached.unionByName(nxt).checkpoint()
+        rounds.append(nxt)
+        reached = reduce(DataFrame.unionByName, rounds)
         frontier = nxt
     return reached.select(*src, "reach_job_id", "reach_job_type", F.col("depth").cast("int"))
 

@@ -57,12 +57,13 @@ def state_at(requests: DataFrame, runs: DataFrame) -> DataFrame:
     """Per request, the exact version asked for, or the latest when none is given.
 
     An exact version is matched text for text; this is not an as-of lookup.
-    Requests that find no row are absent. Output: request_id plus the run row.
+    Requests that find no row, or name no run, are absent. Output: request_id plus the run row.
     """
     # The requested runs' versions are read once and feed both lookups.
     ensure_checkpoint_dir(requests.sparkSession)
     runs_r = runs_named_in(runs, requests).checkpoint()
-    req = requests.select("request_id", F.col("run_id").alias("__rid"), F.col("last_updated_time").alias("__v"))
+    named = requests.filter(F.col("run_id") != "")
+    req = named.select("request_id", F.col("run_id").alias("__rid"), F.col("last_updated_time").alias("__v"))
     given = F.col("__v").isNotNull() & (F.col("__v") != "")
     latest = latest_state(runs_r)
     exact = distinct_versions(runs_r)

@@ -39,32 +39,32 @@ def _resolved(spark, data_dir) -> DataFrame:
     )
 
 
-def write_resolution(resolved: DataFrame, root: str, now: str = RUN_NOW) -> None:
-    """Write rejects with their reason, resolved runs with their config nested, and audit rows."""
+def write_resolution(resolved: DataFrame, root: str, now: str = RUN_NOW) -> DataFrame:
+    """Append rejects with their reason, resolved runs with their config nested, and audit rows.
+
+    Returns the rows of this run, whatever earlier runs left in the same folder.
+    """
     resolved = resolved.checkpoint()
     resolved.filter(F.col("error").isNotNull()).select(*RESOLVE_COLUMNS, "requested_at").write.mode("append").parquet(root + "/rejected")
     resolved.filter(F.col("error").isNull()).write.mode("append").parquet(root + "/resolved")
     A.append_audit(audit_rows(resolved, now, "GetConfig"), root + "/audit")
+    return resolved
 
 
 def resolve_run_requests(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Validate every run request; one row per request with its error code or NULL."""
     ensure_checkpoint_dir(spark)
     root = out_root or work_path(spark, "resolve_run_requests")
-    resolved = _resolved(spark, data_dir)
-    write_resolution(resolved, root)
-    rejected = spark.read.parquet(root + "/rejected").select(*RESOLVE_COLUMNS)
-    ok = spark.read.parquet(root + "/resolved").select(*RESOLVE_COLUMNS)
-    return ok.unionByName(rejected)
+    return write_resolution(_resolved(spark, data_dir), root).select(*RESOLVE_COLUMNS)
 
 
 def audit_resolve_outcomes(spark: SparkSession, data_dir: str, audit_path: str | None = None) -> DataFrame:
-    """The GetConfig audit rows of a resolve run, appended to a date-partitioned audit log."""
+    """The GetConfig audit rows of this resolve run, appended to a date-partitioned audit log."""
+    ensure_checkpoint_dir(spark)
     path = audit_path or work_path(spark, "audit_log")
-    rows = audit_rows(_resolved(spark, data_dir), RUN_NOW, "GetConfig")
-    if not A.append_audit(rows, path):
-        return rows
-    return A.read_audit_table(spark, path).select(*A.AUDIT_COLUMNS)
+    rows = audit_rows(_resolved(spark, data_dir), RUN_NOW, "GetConfig").checkpoint()
+    A.append_audit(rows, path)
+    return rows.select(*A.AUDIT_COLUMNS)
 
 
 def request_outcome_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,11 +89,16 @@ def normalize_pre_steps(spark: SparkSession, data_dir: str, report_path: str | N
     return S.normalize_pre_steps(configs).drop("step")
 
 
+#: Tables that a config may pull rows from. Any other name in a config, also one of an existing
+#: table of the platform or a path pattern, counts as not found.
+SIDE_TABLES = ("service_config",)
+
+
 def side_tables(spark: SparkSession, data_dir: str, names: list[str]) -> dict[str, DataFrame]:
     """The named side tables that exist; a missing one is warned about and skipped."""
     found = {}
     for name in names:
-        if table_exists(spark, data_dir, name):
+        if name in SIDE_TABLES and table_exists(spark, data_dir, name):
             found[name] = read_table(spark, data_dir, name)
         else:
             log.warning("side config table %s does not exist; its rows count as not found", name)

@@ -10,6 +10,7 @@ table's load history.
 from __future__ import annotations
 
 import json
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,22 +85,27 @@ def resume_migration(spark: SparkSession, source: DataFrame, target: SnapshotTab
 
 
 def last_successful_start_mark(runs: DataFrame, job_id: str, job_type: str) -> DataFrame:
-    """One-row frame with the greatest start instant of the job's COMPLETED versions."""
+    """One-row frame with the greatest start instant of the job's COMPLETED versions.
+
+    The instant is in microseconds since 1970 in UTC, so that fetching it doesn't depend on the
+    time zone of the machine that runs the driver.
+    """
     c = runs.filter(
         (F.col("job_id") == job_id) & (F.col("job_type") == job_type) & (F.col("status") == "COMPLETED")
     )
-    return c.agg(F.max(iso_instant("start_time")).alias("mark"))
+    return c.agg(F.unix_micros(F.max(iso_instant("start_time"))).alias("mark"))
 
 
-def changed_since(source: DataFrame, mark_value, change_col: str = "dt_chg_grd") -> DataFrame:
-    """Rows changed at or after the mark (a UTC instant); all rows when the mark is None.
+def changed_since(source: DataFrame, mark_value: int | None, change_col: str = "dt_chg_grd") -> DataFrame:
+    """Rows changed at or after the mark (microseconds since 1970); all rows when the mark is None.
 
     The mark is a single value, so it is inlined as a literal and pushed into the
     scan; the change column holds UTC wall time without zone.
     """
     if mark_value is None:
         return source
-    lit = F.lit(mark_value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+    wall = datetime(1970, 1, 1) + timedelta(microseconds=mark_value)
+    lit = F.lit(wall.isoformat(sep=" ")).cast("timestamp_ntz")
     return source.filter(F.col(change_col) >= lit)
 
 

@@ -20,7 +20,7 @@ from parityflow.plans.common import (
     instrument_target,
     table,
 )
-from parityflow.session import work_path
+from parityflow.session import ensure_checkpoint_dir, work_path
 
 
 def row_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def recon_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recon_report(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
-    """One summary row per table pair, written to a report table."""
+    """One summary row per table pair, appended to a report table that keeps earlier reports."""
     configs = table(spark, data_dir, "job_configs").select("job_id", "job_type")
     side = table(spark, data_dir, "service_config").select("job_id", "job_type")
     pairs = {
@@ -85,10 +85,11 @@ def recon_report(spark: SparkSession, data_dir: str, report_path: str | None = N
         ),
         "job_side_config": (configs, side, ["job_id", "job_type"], []),
     }
-    report = recon.recon_report(pairs)
+    ensure_checkpoint_dir(spark)
+    report = recon.recon_report(pairs).checkpoint()
     path = report_path or work_path(spark, "recon_report")
     report.withColumn("reported_at", F.current_timestamp()).write.mode("append").parquet(path)
-    return spark.read.parquet(path).drop("reported_at")
+    return report
 
 
 def current_alt_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,7 +65,7 @@ MERGE_CUTOFF = "2026-03-01T00:00:00Z"
 def run_state_merge(spark: SparkSession, data_dir: str, state_path: str | None = None, cutoff: str = MERGE_CUTOFF) -> DataFrame:
     """Keep a current-state table up to date by merging a batch of new versions into it.
 
-    The table is partitioned by job_type; each merge rewrites only the
+    The table is partitioned by a folder-safe form of job_type; each merge rewrites only the
     partitions the batch touches, so a repeated merge is a no-op.
     """
     runs = _runs(spark, data_dir)
@@ -73,18 +73,24 @@ def run_state_merge(spark: SparkSession, data_dir: str, state_path: str | None =
     ensure_checkpoint_dir(spark)
     path = state_path or work_path(spark, "run_state")
     snapshot = V.latest_state(runs.filter(before))
-    snapshot.write.mode("overwrite").partitionBy("job_type").parquet(path)
+    with_part(snapshot).write.mode("overwrite").partitionBy("part").parquet(path)
     batch = runs.filter(~F.coalesce(before, F.lit(False)))
     merge_into_state(spark, batch, path)
     return spark.read.schema(SCHEMAS["job_runs"]).parquet(path).select(*RUN_COLUMNS)
 
 
+def with_part(rows: DataFrame) -> DataFrame:
+    """Add the partition of each row's job_type, as hex so that blank and NULL types stay apart."""
+    return rows.withColumn("part", F.concat(F.lit("t"), F.coalesce(F.hex(F.encode("job_type", "UTF-8")), F.lit("-null"))))
+
+
 def merge_into_state(spark: SparkSession, batch: DataFrame, path: str) -> None:
-    """Merge ``batch`` into the current-state table at ``path`` (partitioned by job_type).
+    """Merge ``batch`` into the current-state table at ``path`` (partitioned by ``part``).
 
     Only the partitions holding an affected run, before or after the merge, are
     rewritten; the new rows are checkpointed first so the table can be read and
-    overwritten by the same job.
+    overwritten by the same job. A partition whose runs all moved to other job types
+    is overwritten empty.
     """
     current = spark.read.schema(SCHEMAS["job_runs"]).parquet(path).select(*RUN_COLUMNS)
     ids = batch.select("run_id").distinct()
@@ -92,8 +98,12 @@ def merge_into_state(spark: SparkSession, batch: DataFrame, path: str) -> None:
     merged = V.merge_latest(held, batch)
     parts = merged.select("job_type").unionByName(held.select("job_type")).distinct()
     rest = current.join(parts, current["job_type"].eqNullSafe(parts["job_type"]), "left_semi").join(ids, "run_id", "left_anti")
-    result = merged.unionByName(rest).checkpoint()
-    result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("job_type").parquet(path)
+    result = with_part(merged.unionByName(rest)).checkpoint()
+    touched = with_part(held).select("part").distinct()
+    emptied = [r.part for r in touched.join(result, "part", "left_anti").collect()]
+    result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(path)
+    for part in emptied:
+        spark.createDataFrame([], current.schema).write.mode("overwrite").parquet(f"{path}/part={part}")
 
 
 # Retention cut-off for run versions, in epoch seconds.

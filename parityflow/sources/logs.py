@@ -17,7 +17,7 @@ def _columns(df: DataFrame, root: str) -> DataFrame:
     root = root.rstrip("/")
     # The path below the root, e.g. '/fn/prod/check-status/2026-02-01-a'.
     path = F.regexp_replace(F.col("_metadata.file_path"), r"^file:(//)?", "")
-    rel = F.substring(path, len(root) + 1, 1 << 30)
+    rel = F.substr(path, F.lit(len(root) + 1))
     return df.select(
         F.regexp_replace(rel, r"/[^/]*$", "").alias("log_group"),
         F.regexp_extract(rel, r"([^/]*)$", 1).alias("log_stream"),

@@ -98,24 +98,24 @@ class SnapshotTable:
         return self.spark.read.schema(self.schema).parquet(self.snapshot_path(load_id))
 
     def write_snapshot(self, df: DataFrame, load_id: str, batch_rows: int = 5000) -> str:
-        """Write a complete snapshot (not yet visible) with at most batch_rows rows per file."""
+        """Write a complete snapshot (not yet visible) in row groups of at most batch_rows rows.
+
+        A row group is the insert batch; the number of files follows the data's size, not its rows.
+        """
         path = self.snapshot_path(load_id)
         (
             df.select([F.col(f.name).cast(f.dataType) for f in self.schema.fields])
             .write.mode("errorifexists")
-            .option("maxRecordsPerFile", batch_rows)
+            .option("parquet.block.row.count.limit", batch_rows)
             .parquet(path)
         )
         return path
 
-    def snapshot_files(self, load_id: str, rows: int) -> int:
-        """Number of data files in a snapshot holding ``rows`` rows, i.e. its insert batches.
-
-        Only the file listing is read; an empty snapshot counts as zero batches.
-        """
-        if rows == 0:
-            return 0
-        return len(self.spark.read.schema(self.schema).parquet(self.snapshot_path(load_id)).inputFiles())
+    def snapshot_batches(self, load_id: str, batch_rows: int = 5000) -> int:
+        """Number of insert batches in a snapshot: each file's rows in groups of ``batch_rows``."""
+        rows = self.spark.read.schema(self.schema).parquet(self.snapshot_path(load_id))
+        files = rows.groupBy(F.col("_metadata.file_path")).agg(F.ceil(F.count(F.lit(1)) / batch_rows).alias("batches"))
+        return int(files.agg(F.coalesce(F.sum("batches"), F.lit(0))).first()[0])
 
     def open_attempts(self) -> DataFrame:
         """Loads that started and neither committed nor failed: stopped attempts."""

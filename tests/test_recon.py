@@ -1,28 +1,26 @@
-"""Reconciliation on a small employee table pair, with the design's worked example."""
+"""Reconciliation on a small pair of harbour registers."""
 
 import pytest
 
 from parityflow.operators import recon
 
-SCHEMA = "emp_id string, dept string, salary bigint, location string"
-A = [
-    ("E001", "HR", 50000, "LONDON"),
-    ("E002", "IT", 60000, "PARIS"),
-    ("E003", "IT", 55000, None),
-    ("E004", "HR", 52000, "BERLIN"),
-    ("E005", None, 48000, "ROME"),
-    ("E006", "FIN", 70000, "MADRID"),
+SCHEMA = "port string, berth string, tonnage bigint, flag string"
+SAME = [("Oslo", "N1", 120, "red"), ("Oslo", "N2", 80, None), ("Bergen", None, 45, "blue")]
+A = SAME + [
+    ("Turku", "S4", 300, "red"),
+    ("Turku", "S5", 10, "blue"),
+    ("Riga", "W1", 77, "red"),
+    ("Gdynia", "E2", 5, None),
+    ("Gdynia", "E3", 6, "red"),
 ]
-B = [
-    ("E001", "HR", 50000, "LONDON"),
-    ("E002", "IT", 65000, "PARIS"),
-    ("E003", "IT", 55000, None),
-    ("E004", "HR", 52000, "AMSTERDAM"),
-    ("E005", None, 48000, "ROME"),
-    ("E007", "OPS", 45000, "OSLO"),
-    ("E001", "HR", 50000, "LONDON"),  # an exact copy counts once
+B = SAME + [
+    ("Turku", "S4", 310, "red"),
+    ("Turku", "S5", 10, None),
+    ("Riga", "W1", 78, "blue"),
+    ("Kiel", "K1", 9, "blue"),
+    SAME[1],  # an exact copy counts once
 ]
-KEYS, VALUES = ["emp_id", "dept"], ["salary", "location"]
+KEYS, VALUES = ["port", "berth"], ["tonnage", "flag"]
 
 
 @pytest.fixture(scope="module")
@@ -34,29 +32,30 @@ def counts(df):
     return {r["status"]: r["count"] for r in recon.recon_summary(df).collect()}
 
 
-def test_hash_compare_matches_worked_example(pair):
+def test_hash_compare_counts_each_status(pair):
     a, b = pair
     assert counts(recon.hash_compare(a, b, KEYS, VALUES)) == {
-        "MATCH": 3, "MISMATCH": 2, "MISSING IN B": 1, "ROGUE IN B": 1,
+        "MATCH": 3, "MISMATCH": 3, "MISSING IN B": 2, "ROGUE IN B": 1,
     }
 
 
 def test_plain_key_equality_splits_null_keys(pair):
     a, b = pair
     assert counts(recon.hash_compare(a, b, KEYS, VALUES, null_safe_keys=False)) == {
-        "MATCH": 2, "MISMATCH": 2, "MISSING IN B": 2, "ROGUE IN B": 2,
+        "MATCH": 2, "MISMATCH": 3, "MISSING IN B": 3, "ROGUE IN B": 2,
     }
 
 
 def test_column_compare_names_the_differing_column(pair):
     a, b = pair
-    rows = {r["emp_id"]: r for r in recon.column_compare(a, b, KEYS, VALUES).collect()}
-    assert rows["E002"]["salary_status"] == "MISMATCH" and rows["E002"]["location_status"] == "MATCH"
-    assert rows["E004"]["location_status"] == "MISMATCH" and rows["E004"]["salary_status"] == "MATCH"
-    assert rows["E003"]["location_status"] == "MATCH"  # NULL equals NULL
-    assert rows["E005"]["emp_id_status"] == "MATCH"
-    assert rows["E006"]["salary_status"] == "MISSING IN B" and rows["E006"]["salary_b"] is None
-    assert rows["E007"]["location_status"] == "ROGUE IN B"
+    rows = {r["berth"]: r for r in recon.column_compare(a, b, KEYS, VALUES).collect()}
+    of = lambda berth: (rows[berth]["tonnage_status"], rows[berth]["flag_status"])
+    assert of("S4") == ("MISMATCH", "MATCH") and of("S5") == ("MATCH", "MISMATCH")
+    assert of("W1") == ("MISMATCH", "MISMATCH")
+    assert of("N2")[1] == "MATCH"  # NULL equals NULL
+    assert rows[None]["port_status"] == "MATCH"
+    assert of("E2")[0] == "MISSING IN B" and rows["E2"]["tonnage_b"] is None
+    assert of("K1")[1] == "ROGUE IN B"
 
 
 def test_both_methods_agree(pair):
@@ -67,9 +66,9 @@ def test_both_methods_agree(pair):
 
 def test_laws_self_and_swap(pair):
     a, b = pair
-    assert counts(recon.hash_compare(a, a, KEYS, VALUES)) == {"MATCH": 6}
+    assert counts(recon.hash_compare(a, a, KEYS, VALUES)) == {"MATCH": 8}
     swapped = counts(recon.hash_compare(b, a, KEYS, VALUES))
-    assert swapped["MISSING IN B"] == 1 and swapped["ROGUE IN B"] == 1
+    assert swapped["MISSING IN B"] == 1 and swapped["ROGUE IN B"] == 2
 
 
 def test_empty_string_differs_from_null(spark):
@@ -89,15 +88,15 @@ def test_fingerprint_text(spark):
 def test_duplicate_keys_and_report(spark, pair):
     a, b = pair
     dup = recon.duplicate_keys({"A": a, "B": b}, KEYS).collect()
-    assert [(r["side"], r["emp_id"], r["row_count"], r["distinct_rows"]) for r in dup] == [("B", "E001", 2, 1)]
-    report = recon.recon_report({"emp": (a, b, KEYS, VALUES)}).collect()[0]
-    assert (report["match"], report["mismatch"], report["missing_in_b"], report["rogue_in_b"]) == (3, 2, 1, 1)
+    assert [(r["side"], r["port"], r["row_count"], r["distinct_rows"]) for r in dup] == [("B", "Oslo", 2, 1)]
+    report = recon.recon_report({"berths": (a, b, KEYS, VALUES)}).collect()[0]
+    assert (report["match"], report["mismatch"], report["missing_in_b"], report["rogue_in_b"]) == (3, 3, 2, 1)
 
 
 def test_mismatch_counts_cover_every_column(pair):
     a, b = pair
     m = {r["column_name"]: r["mismatches"] for r in recon.column_mismatch_counts(recon.column_compare(a, b, KEYS, VALUES), VALUES).collect()}
-    assert m == {"salary": 1, "location": 1}
+    assert m == {"tonnage": 2, "flag": 2}
 
 
 def test_length_prefixed_fingerprint_separates_ambiguous_rows(spark):

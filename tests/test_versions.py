@@ -22,24 +22,24 @@ def test_latest_uses_instants_not_text(spark):
     assert latest == {"r1": "COMPLETED", "r2": "WAITING"}
 
 
-def test_high_water_mark_example(spark):
+def test_high_water_mark_takes_the_last_completed_start(spark):
     rows = [
-        run("run-001", "v1", "COMPLETED", start="2024-01-15T08:00:00Z"),
-        run("run-002", "v1", "FAILED", start="2024-03-01T09:00:00Z"),
-        run("run-003", "v1", "COMPLETED", start="2024-05-15T08:30:00Z"),
-        run("run-004", "v1", "RUNNING", start="2024-06-01T10:00:00Z"),
-        run("run-005", "v1", "COMPLETED", job_type="other_type", start="2024-06-10T12:00:00Z"),
+        run("x1", "v1", "COMPLETED", start="2026-02-01T06:00:00+02:00"),  # 04:00 UTC
+        run("x2", "v1", "COMPLETED", start="2026-02-01T05:00:00Z"),
+        run("x2", "v2", "FAILED", start="2026-02-03T05:00:00Z"),
+        run("x3", "v1", "COMPLETED", job_type="audit", start=""),
     ]
-    runs = spark.createDataFrame(rows, RUN_SCHEMA)
-    jobs = spark.createDataFrame([("client", "sourcing"), ("client", "nothing")], "job_id string, job_type string")
-    got = {(r["job_type"]): r["last_successful_start_time"] for r in V.last_successful_start(jobs, runs).collect()}
-    assert got == {"sourcing": "2024-05-15T08:30:00Z", "nothing": None}
+    jobs = spark.createDataFrame([("client", "sourcing"), ("client", "audit"), ("client", "idle")], "job_id string, job_type string")
+    marks = V.last_successful_start(jobs, spark.createDataFrame(rows, RUN_SCHEMA)).collect()
+    assert {r["job_type"]: r["last_successful_start_time"] or None for r in marks} == {
+        "sourcing": "2026-02-01T05:00:00Z", "audit": None, "idle": None,
+    }
 
 
 def test_state_at_is_exact_not_as_of(spark):
-    runs = spark.createDataFrame([run("r", "2026-01-05T10:00:00Z", "WAITING"), run("r", "2026-01-05T11:00:00Z", "RUNNING")], RUN_SCHEMA)
+    runs = spark.createDataFrame([run("", "2026-01-05T10:00:00Z"), run("r", "2026-01-05T10:00:00Z", "WAITING"), run("r", "2026-01-05T11:00:00Z", "RUNNING")], RUN_SCHEMA)
     req = spark.createDataFrame(
-        [("q1", "r", "2026-01-05T10:00:00Z"), ("q2", "r", ""), ("q3", "r", "2026-01-05T10:30:00Z"), ("q4", None, None)],
+        [("q1", "r", "2026-01-05T10:00:00Z"), ("q2", "r", ""), ("q3", "r", "2026-01-05T10:30:00Z"), ("q4", None, None), ("q5", "", "")],
         "request_id string, run_id string, last_updated_time string",
     )
     got = {r["request_id"]: r["status"] for r in V.state_at(req, runs).collect()}
@@ -81,19 +81,19 @@ def test_append_state_stamps_missing_versions(spark):
     assert got == {"a": "2026-03-30T12:34:56Z", "b": "2026-03-30T12:34:56Z", "c": "2026-01-01T00:00:00.5Z"}
 
 
-def test_state_table_merge_is_idempotent(spark):
-    from parityflow.plans.runs import merge_into_state
+def test_state_table_follows_runs_that_change_their_job_type(spark):
+    from parityflow.plans.runs import merge_into_state, with_part
     from parityflow.session import work_path
 
-    rows = [run("a", "2026-01-01T00:00:00Z", "WAITING"), run("b", "2026-01-01T00:00:00Z", "RUNNING", job_type="other")]
+    rows = [run("a", "2026-01-01T00:00:00Z"), run("b", "2026-01-01T00:00:00Z", job_type="other"), run("d", "2026-01-01T00:00:00Z", job_type="")]
+    later = [run("a", "2026-01-02T00:00:00Z", "COMPLETED"), run("b", "2026-01-02T00:00:00Z", job_type="moved"), run("c", "2026-01-02T00:00:00Z")]
     path = work_path(spark, "test_state_merge")
-    V.latest_state(spark.createDataFrame(rows, RUN_SCHEMA)).write.partitionBy("job_type").parquet(path)
-    batch = spark.createDataFrame([run("a", "2026-01-02T00:00:00Z", "COMPLETED"), run("c", "2026-01-02T00:00:00Z")], RUN_SCHEMA)
-    merge_into_state(spark, batch, path)
-    once = sorted(map(tuple, spark.read.parquet(path).select("run_id", "status", "job_type").collect()))
-    merge_into_state(spark, batch, path)
-    twice = sorted(map(tuple, spark.read.parquet(path).select("run_id", "status", "job_type").collect()))
-    assert once == twice == [("a", "COMPLETED", "sourcing"), ("b", "RUNNING", "other"), ("c", "RUNNING", "sourcing")]
+    with_part(V.latest_state(spark.createDataFrame(rows, RUN_SCHEMA))).write.partitionBy("part").parquet(path)
+    want = V.latest_state(spark.createDataFrame(rows + later, RUN_SCHEMA)).select("run_id", "status", "job_type").collect()
+    for _ in range(2):
+        merge_into_state(spark, spark.createDataFrame(later, RUN_SCHEMA), path)
+        got = spark.read.parquet(path).select("run_id", "status", "job_type").collect()
+        assert sorted(map(tuple, got)) == sorted(map(tuple, want))
 
 
 def test_heartbeats_append_beside_existing_rows(spark, sf0001):

@@ -66,8 +66,12 @@ def cut(text: str) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(padded, WINDOW)[::step]
 
 
-def train(windows: np.ndarray, labels: list[str], epochs: int = 6, batch: int = 64, seed: int = 7) -> ByteNet:
-    """Fit the network with Adam; gradients flow through the position that won each pooling."""
+def train(windows: np.ndarray, labels: list[str], steps: int = 450, batch: int = 64, seed: int = 7) -> ByteNet:
+    """Fit the network with Adam; gradients flow through the position that won each pooling.
+
+    The number of steps is the same for few windows and for many, so a small sample doesn't leave
+    the network unsure.
+    """
     languages = sorted(set(labels))
     target = np.searchsorted(languages, labels)
     rng = np.random.default_rng(seed)
@@ -77,32 +81,29 @@ def train(windows: np.ndarray, labels: list[str], epochs: int = 6, batch: int =
     weights += [np.zeros(total, np.float32), rng.normal(0, 0.1, (total, len(languages))).astype(np.float32)]
     weights += [np.zeros(len(languages), np.float32)]
     first, second = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
-    step = 0
-    for _ in range(epochs):
-        order = rng.permutation(len(windows))
-        for at in range(0, len(order), batch):
-            rows = order[at : at + batch]
-            x, y = windows[rows], target[rows]
-            net = ByteNet(languages, weights[:-3], *weights[-3:])
-            response = net.responses(x)
-            place = response.argmax(1)
-            pooled = np.maximum(np.take_along_axis(response, place[:, None], 1)[:, 0] + net.bias, 0)
-            slope = softmax(pooled @ net.dense + net.offset)
-            slope[np.arange(len(y)), y] -= 1
-            slope /= len(y)
-            back = (slope @ net.dense.T) * (pooled > 0)
-            gradients = []
-            for shift, n in enumerate(reach):
-                table = np.zeros((256, n), np.float32)
-                seen = np.take_along_axis(x, place[:, :n] + shift, 1)
-                np.add.at(table, (seen, np.arange(n)[None]), back[:, :n])
-                gradients.append(table)
-            gradients += [back.sum(0), pooled.T @ slope, slope.sum(0)]
-            step += 1
-            for w, g, m, v in zip(weights, gradients, first, second):
-                m += 0.1 * (g - m)
-                v += 0.01 * (g * g - v)
-                w -= 0.01 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-6)
+    order = np.concatenate([rng.permutation(len(windows)) for _ in range(1 + steps * batch // len(windows))])
+    for step in range(1, steps + 1):
+        rows = order[(step - 1) * batch : step * batch]
+        x, y = windows[rows], target[rows]
+        net = ByteNet(languages, weights[:-3], *weights[-3:])
+        response = net.responses(x)
+        place = response.argmax(1)
+        pooled = np.maximum(np.take_along_axis(response, place[:, None], 1)[:, 0] + net.bias, 0)
+        slope = softmax(pooled @ net.dense + net.offset)
+        slope[np.arange(len(y)), y] -= 1
+        slope /= len(y)
+        back = (slope @ net.dense.T) * (pooled > 0)
+        gradients = []
+        for shift, n in enumerate(reach):
+            table = np.zeros((256, n), np.float32)
+            seen = np.take_along_axis(x, place[:, :n] + shift, 1)
+            np.add.at(table, (seen, np.arange(n)[None]), back[:, :n])
+            gradients.append(table)
+        gradients += [back.sum(0), pooled.T @ slope, slope.sum(0)]
+        for w, g, m, v in zip(weights, gradients, first, second):
+            m += 0.1 * (g - m)
+            v += 0.01 * (g * g - v)
+            w -= 0.01 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-6)
     return ByteNet(languages, weights[:-3], *weights[-3:])
 
 

@@ -256,7 +256,7 @@ def without_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     folder = work_path(df.sparkSession, "repeats")
     map_rows(
         docs.select("doc", "text"), "doc long, start int, end int, anchor int, key long, print long", stretches
-    ).join(shared, "key", "left_semi").write.parquet(folder)
+    ).join(shared, "key", "left_semi").write.option("compression", "zstd").parquet(folder)
     found = df.sparkSession.read.parquet(folder)
 
     prints = found.groupBy("key", "print").agg(
@@ -267,7 +267,7 @@ def without_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     wanted = prints.join(mixed, "key").select("place.*", "key", "n")
     lists = wanted.groupBy("doc").agg(F.collect_list(F.struct("start", "end", "anchor", "key", "n")).alias("parts"))
     strings = map_rows(
-        docs.select("doc", "text").join(lists, "doc"),
+        docs.where(F.octet_length("text") >= length).select("doc", "text").join(lists, "doc"),
         "key long, doc long, start int, anchor int, n long, part binary",
         cut,
     )

@@ -99,10 +99,10 @@ def merge_into_state(spark: SparkSession, batch: DataFrame, path: str) -> None:
     parts = merged.select("job_type").unionByName(held.select("job_type")).distinct()
     rest = current.join(parts, current["job_type"].eqNullSafe(parts["job_type"]), "left_semi").join(ids, "run_id", "left_anti")
     result = with_part(merged.unionByName(rest)).checkpoint()
-    touched = with_part(held).select("part").distinct()
-    emptied = [r.part for r in touched.join(result, "part", "left_anti").collect()]
+    # Job types are configuration: a few values.
+    before, after = ({r.part for r in rows.select("part").distinct().collect()} for rows in (with_part(held), result))
     result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(path)
-    for part in emptied:
+    for part in before - after:
         spark.createDataFrame([], current.schema).write.mode("overwrite").parquet(f"{path}/part={part}")
 
 

@@ -262,7 +262,9 @@ def without_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     prints = found.groupBy("key", "print").agg(
         F.count("*").alias("n"), F.min(F.struct("doc", "start", "end", "anchor")).alias("place")
     )
-    mixed = prints.groupBy("key").count().where("count > 1").select("key")
+    # Where every stretch has an equal one, all is known already.
+    kinds = prints.groupBy("key").agg(F.count("*").alias("kinds"), F.min("n").alias("least"))
+    mixed = kinds.where("kinds > 1 and least = 1").select("key")
     copied = found.join(prints.where("n > 1").select("key", "print"), ["key", "print"]).select("doc", "start", "end")
     wanted = prints.join(mixed, "key").select("place.*", "key", "n")
     lists = wanted.groupBy("doc").agg(F.collect_list(F.struct("start", "end", "anchor", "key", "n")).alias("parts"))

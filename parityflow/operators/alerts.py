@@ -5,15 +5,13 @@ THROTTLED when an earlier alert of the key was SENT at s and it comes before
 s + ttl; otherwise delivery is attempted and the alert is SENT or FAILED by its
 outcome. A failure starts no TTL. Alerts without a key are never throttled.
 
-The decision chain is sequential within a key, but it restarts wherever two
-consecutive alerts of a key are at least one TTL apart: no send before the gap
-can throttle anything after it. Those gaps are found with an aggregate per
-(key, TTL-wide time bucket), so a key holding a large share of all alerts is
-split into independent segments without ever sorting the key in one task.
-Segments are hash-partitioned, sorted within partitions and scanned once by a
-vectorised pass that carries the last send time across Arrow batches. A segment
-too large for one task (a key alerting continuously) is decided in parallel by
-``throttle_chain``.
+The decisions form a chain within a key, yet no task holds a whole key. Alerts
+are range-partitioned by key and time, so a busy key spreads over many
+partitions. A send carried into a partition only matters to its first key, and
+only by which of that key's alerts is the first to be sent again. So each
+partition first tells, for every alert that may be that first one, which send
+is the last to follow. Chaining these answers over a key's partitions gives the
+send carried into each of them, and then all partitions are labelled at once.
 """
 
 from __future__ import annotations
@@ -22,36 +20,33 @@ from typing import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parityflow.operators.throttle_chain import label_segments
+from parityflow.session import ensure_checkpoint_dir
 
 OUT_SCHEMA = "alert_id string, throttle_key string, requested_at timestamp, status string"
-# Segments larger than this many alerts are decided in parallel rather than by one ordered pass.
-HOT_SEGMENT_ROWS = 2_000_000
 
 
-def segments(keyed: DataFrame, ttl_us: int) -> tuple[DataFrame, DataFrame]:
-    """Add ``__seg``: the TTL bucket where the row's independent segment of its key starts.
+def last_sends(times: np.ndarray, ttl_us: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which send is a key's last, depending on which one is its first.
 
-    A bucket starts a segment when the key's previous bucket is empty or its
-    last alert is at least one TTL before the bucket's first alert. The bucket
-    table has at most one row per key and TTL of time, so the running maximum
-    over it is cheap even for a key holding a large share of all rows. Also
-    returns the number of alerts per segment, summed from the bucket table.
+    ``times`` are the sorted times of the alerts that can be delivered. Returns times
+    ``upto`` and ``last``: if nothing may be sent before t, the last send is the one that stands
+    beside the first ``upto`` at or after t. Sends before the first alert block it for one TTL at most,
+    so later choices are left out.
     """
-    x = keyed.withColumn("__b", F.floor(F.col("__us") / F.lit(ttl_us)))
-    stats = x.groupBy("throttle_key", "__b").agg(
-        F.min("__us").alias("__first"), F.max("__us").alias("__last"), F.count(F.lit(1)).alias("__n")
-    )
-    prev = stats.select("throttle_key", (F.col("__b") + 1).alias("__b"), F.col("__last").alias("__prev_last"))
-    s = stats.join(prev, ["throttle_key", "__b"], "left")
-    starts = F.col("__prev_last").isNull() | (F.col("__first") - F.col("__prev_last") >= F.lit(ttl_us))
-    w = Window.partitionBy("throttle_key").orderBy("__b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    seg = s.select("throttle_key", "__b", "__n", F.max(F.when(starts, F.col("__b"))).over(w).alias("__seg"))
-    sizes = seg.groupBy("throttle_key", "__seg").agg(F.sum("__n").alias("__n"))
-    return x.join(seg.drop("__n"), ["throttle_key", "__b"], "inner").drop("__b"), sizes
+    n = len(times)
+    if n == 0:
+        return times, times
+    own = np.arange(n)
+    after = np.maximum(np.searchsorted(times, times + ttl_us), own + 1)
+    end = np.where(after < n, after, own)
+    while (end[end] != end).any():
+        end = end[end]
+    end = end[: np.searchsorted(times, times[0] + ttl_us) + 1]
+    differs = np.r_[end[1:] != end[:-1], True]
+    return times[: len(end)][differs], times[end[differs]]
 
 
 def label_run(ts: np.ndarray, ok: np.ndarray, last, ttl_us: int):
@@ -90,42 +85,60 @@ def label_run(ts: np.ndarray, ok: np.ndarray, last, ttl_us: int):
     return out, cur
 
 
-def _decide(keys: np.ndarray, ts: np.ndarray, ok: np.ndarray, seed: np.ndarray, ttl_us: int, carry: dict) -> np.ndarray:
-    """Label one sorted batch; ``carry`` holds (segment, last send time) from earlier batches.
+def _edges(ttl_us: int):
+    """For the first and the last key of each partition, what ``last_sends`` tells of its alerts there."""
 
-    Seed rows carry a key's last send time from an earlier run and are not labelled.
-    """
-    out = np.empty(len(keys), dtype=object)
-    if len(keys) == 0:
-        return out
-    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-    ends = np.r_[starts[1:], len(keys)]
-    for a, b in zip(starts, ends):
-        k = keys[a]
-        last = carry.get("last") if carry.get("key") == k else None
-        first = a
-        while first < b and seed[first]:
-            last = int(ts[first])
-            out[first] = None
-            first += 1
-        if first < b:
-            out[first:b], last = label_run(ts[first:b], ok[first:b], last, ttl_us)
-        carry["key"], carry["last"] = k, last
-    return out
-
-
-def _scan(ttl_us: int, key: str, ts: str, ok: str, alert_id: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry: dict = {}
+        first = part = None
+        held: dict[str, list[np.ndarray]] = {}
         for b in batches:
             if b.empty:
                 continue
-            t = b["__us"].to_numpy(dtype="int64")
-            seed = b["__seed"].to_numpy(dtype=bool)
-            seg_keys = (b[key].astype(str) + "\x00" + b["__seg"].astype(str)).to_numpy()
-            status = _decide(seg_keys, t, b[ok].fillna(False).to_numpy(dtype=bool), seed, ttl_us, carry)
-            out = pd.DataFrame({"alert_id": b[alert_id], "throttle_key": b[key], "requested_at": b[ts], "status": status})
-            yield out[~seed]
+            if first is None:
+                first, part = b["throttle_key"].iat[0], b["part"].iat[0]
+            held = {k: held.get(k, []) for k in (first, b["throttle_key"].iat[-1])}
+            for k, times in held.items():
+                times.append(b["us"].to_numpy()[(b["throttle_key"] == k) & b["send_ok"]])
+        rows = [(k, part, k == first, *last_sends(np.concatenate(times), ttl_us)) for k, times in held.items()]
+        yield pd.DataFrame(rows, columns=["throttle_key", "part", "is_first", "upto", "last"])
+
+    return run
+
+
+def _carried(ttl_us: int):
+    """The last send before each partition of one key."""
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("part")
+        sent, before = None, []
+        for upto, last in zip(rows["upto"], rows["last"]):
+            before.append(sent)
+            i = 0 if sent is None else int(np.searchsorted(upto, sent + ttl_us))
+            if i < len(last):
+                sent = int(last[i])
+        out = pd.DataFrame({"part": rows["part"].to_numpy(), "sent": pd.array(before, dtype="Int64")})
+        return out[rows["is_first"].to_numpy() & out["sent"].notna().to_numpy()]
+
+    return run
+
+
+def _label(ttl_us: int, carried: dict[int, int]):
+    """Label sorted partitions, each from the send carried into it; earlier sends given as rows are left out."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current = sent = None
+        for b in batches:
+            if b.empty:
+                continue
+            keys, us, ok = b["throttle_key"].to_numpy(), b["us"].to_numpy(), b["send_ok"].to_numpy(dtype=bool)
+            if current is None:
+                current, sent = keys[0], carried.get(int(b["part"].iat[0]))
+            starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+            status = np.empty(len(b), dtype=object)
+            for i, j in zip(starts, np.r_[starts[1:], len(b)]):
+                status[i:j], sent = label_run(us[i:j], ok[i:j], sent if keys[i] == current else None, ttl_us)
+                current = keys[i]
+            yield b.assign(status=status)[~b["earlier"]][["alert_id", "throttle_key", "requested_at", "status"]]
 
     return run
 
@@ -139,49 +152,45 @@ def throttle_alerts(
     alert_id: str = "alert_id",
     enabled: bool = True,
     last_sent: DataFrame | None = None,
-    hot_segment_rows: int | None = HOT_SEGMENT_ROWS,
 ) -> DataFrame:
     """Label each alert SENT, THROTTLED, FAILED, or DISABLED when throttling is off.
 
     ``last_sent`` (throttle_key, requested_at) optionally gives each key's last
     send time from alerts decided earlier, all of which precede ``df``'s alerts.
-    Segments with more than ``hot_segment_rows`` alerts are decided by the
-    parallel chain in ``throttle_chain`` instead of one ordered pass.
+    The driver receives at most one send time for each partition.
     """
-    base = df.select(F.col(alert_id).alias("alert_id"), F.col(key).alias("throttle_key"), F.col(ts).alias("requested_at"), F.col(ok_col).alias("send_ok"))
+    base = df.select(
+        F.col(alert_id).alias("alert_id"), F.col(key).alias("throttle_key"), F.col(ts).alias("requested_at"),
+        F.coalesce(F.col(ok_col), F.lit(False)).alias("send_ok"),
+    )
     if not enabled:
         return base.select("alert_id", "throttle_key", "requested_at", F.lit("DISABLED").alias("status"))
     attempted = F.when(F.col("send_ok"), F.lit("SENT")).otherwise(F.lit("FAILED"))
-    unkeyed = base.filter(F.col("throttle_key").isNull()).select(
-        "alert_id", "throttle_key", "requested_at", attempted.alias("status")
-    )
-    keyed = base.filter(F.col("throttle_key").isNotNull()).withColumn("__seed", F.lit(False))
+    untimed = F.col("throttle_key").isNull() | F.col("requested_at").isNull()
+    free = base.filter(untimed).select("alert_id", "throttle_key", "requested_at", attempted.alias("status"))
+    keyed = base.filter(~untimed).withColumn("earlier", F.lit(False))
     if last_sent is not None:
-        seeds = last_sent.select(
-            F.lit(None).cast("string").alias("alert_id"), "throttle_key", "requested_at",
-            F.lit(True).alias("send_ok"), F.lit(True).alias("__seed"),
+        keyed = keyed.unionByName(
+            last_sent.select(
+                F.lit(None).cast("string").alias("alert_id"), "throttle_key", "requested_at",
+                F.lit(True).alias("send_ok"), F.lit(True).alias("earlier"),
+            )
         )
-        keyed = keyed.unionByName(seeds)
-    ttl_us = ttl_seconds * 1_000_000
-    keyed, sizes = segments(keyed.withColumn("__us", F.unix_micros("requested_at")), ttl_us)
-    large = None
-    if hot_segment_rows is not None:
-        large = sizes.filter(F.col("__n") > hot_segment_rows).select("throttle_key", "__seg")
-        if large.isEmpty():
-            large = None
-    small = keyed if large is None else keyed.join(large, ["throttle_key", "__seg"], "left_anti")
-    small = small.repartition("throttle_key", "__seg").sortWithinPartitions(
-        "throttle_key", "__seg", "__us", F.col("__seed").desc(), "alert_id"
+    spark, ttl_us = df.sparkSession, ttl_seconds * 1_000_000
+    ensure_checkpoint_dir(spark)
+    order = ["throttle_key", "us", F.col("earlier").desc(), "alert_id"]
+    ordered = (
+        keyed.withColumn("us", F.unix_micros("requested_at"))
+        .repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *order)
+        .sortWithinPartitions(*order)
+        .withColumn("part", F.spark_partition_id())
+        .checkpoint()
     )
-    labelled = small.mapInPandas(
-        _scan(ttl_us, "throttle_key", "requested_at", "send_ok", "alert_id"), OUT_SCHEMA
+    edges = ordered.select("throttle_key", "us", "send_ok", "part").mapInPandas(
+        _edges(ttl_us), "throttle_key string, part int, is_first boolean, upto array<long>, last array<long>"
     )
-    if large is not None:
-        rows = keyed.join(large, ["throttle_key", "__seg"], "left_semi").withColumn(
-            "__segkey", F.concat(F.col("__seg").cast("string"), F.lit(":"), F.col("throttle_key"))
-        )
-        labelled = labelled.unionByName(label_segments(df.sparkSession, rows, ttl_us))
-    return labelled.unionByName(unkeyed)
+    carried = edges.groupBy("throttle_key").applyInPandas(_carried(ttl_us), "part int, sent long").collect()
+    return ordered.mapInPandas(_label(ttl_us, {r["part"]: r["sent"] for r in carried}), OUT_SCHEMA).unionByName(free)
 
 
 def outcome_counts(labelled: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 import datetime as dt
 import random
 
+import pytest
+
 from parityflow.operators.alerts import throttle_alerts
 
 SCHEMA = "alert_id string, throttle_key string, requested_at timestamp, send_ok boolean"
@@ -71,22 +73,43 @@ def test_state_carries_across_small_arrow_batches(spark):
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
 
 
-def test_parallel_chain_for_large_segments(spark):
-    rnd = random.Random(21)
-    rows = []
-    for i in range(1200):
-        # A dense key with no ten-minute gap forms one long segment; made-up rows.
-        rows.append((f"d{i:05d}", "dense", T0 + dt.timedelta(seconds=20 * i + rnd.randint(0, 19)), rnd.random() < 0.6))
-    for i in range(300):
-        rows.append((f"s{i:05d}", rnd.choice(["a", "b", None]), T0 + dt.timedelta(minutes=rnd.randint(0, 3000)), rnd.random() < 0.8))
+def dense_rows(seed):
+    """Made-up alerts: one key that never pauses for a TTL, and a few quiet ones."""
+    rnd = random.Random(seed)
+    rows = [
+        (f"d{i:05d}", "dense", T0 + dt.timedelta(seconds=20 * i + rnd.randint(0, 19)), rnd.random() < 0.6)
+        for i in range(1200)
+    ]
+    rows += [
+        (f"s{i:05d}", rnd.choice(["a", "b", "z", None]), T0 + dt.timedelta(minutes=rnd.randint(0, 3000)), rnd.random() < 0.8)
+        for i in range(300)
+    ]
     rows.append(("tie1", "dense", T0 + dt.timedelta(seconds=600), True))
     rows.append(("tie2", "dense", T0 + dt.timedelta(seconds=600), False))
-    assert labels(spark, rows, hot_segment_rows=100) == brute(rows)
+    return rows
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 40, 200])
+@pytest.mark.parametrize("ttl", [1, 600, 7200])
+def test_key_that_spans_many_partitions(spark, partitions, ttl):
+    rows = dense_rows(partitions + ttl)
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        assert labels(spark, rows, ttl_seconds=ttl) == brute(rows, ttl)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def test_partitions_where_nothing_can_be_delivered(spark):
+    rows = [(f"x{i:03d}", "k", T0 + dt.timedelta(seconds=5 * i), i in (0, 190)) for i in range(200)]
+    assert labels(spark, rows) == brute(rows)
 
 
-def test_parallel_chain_with_seeds(spark):
+def test_many_alerts_after_an_earlier_send(spark):
     rows = [(f"x{i:03d}", "k", T0 + dt.timedelta(seconds=45 * i), i % 3 != 0) for i in range(200)]
-    seeds = spark.createDataFrame([("k", T0 - dt.timedelta(minutes=5))], "throttle_key string, requested_at timestamp")
-    serial = labels(spark, rows, last_sent=seeds, hot_segment_rows=None)
-    parallel = labels(spark, rows, last_sent=seeds, hot_segment_rows=10)
-    assert parallel == serial
+    sent = T0 - dt.timedelta(minutes=5)
+    want = brute([("earlier", "k", sent, True), *rows])
+    want.pop("earlier")
+    seeds = spark.createDataFrame([("k", sent)], "throttle_key string, requested_at timestamp")
+    assert labels(spark, rows, last_sent=seeds) == want

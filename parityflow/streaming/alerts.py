@@ -1,12 +1,13 @@
 """The alert throttle on the alert stream, with keyed state per throttle key.
 
 Alerts arrive in any order within the late-data limit; those later than that
-are dropped. Each key's alerts wait in state until the watermark passes them
-and are then decided in event-time order, so the labels equal the batch
+are dropped. Each key's alerts wait in state until no earlier one can still
+arrive and are then decided in event-time order, so the labels equal the batch
 throttle's. Alerts that fall within the TTL of a send already decided are
 throttled at once, since nothing arriving later can change that. State holds
 the key's last send time and the alerts still waiting, and is removed once the
-TTL of the last send has passed with nothing pending.
+TTL of the last send has passed with nothing pending. Alerts without a key are
+never throttled and need no state.
 """
 
 from __future__ import annotations
@@ -19,73 +20,67 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from parityflow.operators.alerts import label_run, throttle_alerts
-from parityflow.sources.tables import SCHEMAS
-from parityflow.streaming.common import LATE_LIMIT, LATE_LIMIT_US, read_landing, run_to_end
+from parityflow.operators.alerts import label_run
+from parityflow.streaming.common import ARRIVAL_SLACK, LATE_LIMIT_US, on_time, read_landing, run_to_end
 
 OUT = "alert_id string, throttle_key string, requested_us long, status string"
-STATE = "last_sent_us long, p_us array<long>, p_id array<string>, p_ok array<boolean>"
-COLS = ["alert_id", "throttle_key", "requested_us", "status"]
+STATE = "last_sent_us long, us array<long>, alert_id array<string>, send_ok array<boolean>"
 LABELLED_SCHEMA = "alert_id string, throttle_key string, requested_at timestamp, status string"
 
 
-def kept_alerts(alerts: DataFrame) -> DataFrame:
-    """Alerts that arrived within the late-data limit."""
-    lateness = F.unix_micros("received_at") - F.unix_micros("requested_at")
-    return alerts.filter(~F.coalesce(lateness > LATE_LIMIT_US, F.lit(False)))
-
-
 def _throttler(ttl_us: int):
-    def step(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        k = key[0]
-        new = [(int(t), a, bool(o)) for pdf in pdfs for t, a, o in zip(pdf["__us"], pdf["alert_id"], pdf["send_ok"].fillna(False))]
-        if k is None:
-            if new:
-                yield pd.DataFrame([(a, None, t, "SENT" if o else "FAILED") for t, a, o in new], columns=COLS)
-            return
-        if state.exists:
-            last, p_us, p_id, p_ok = state.get
-            pending = list(zip(p_us or [], p_id or [], p_ok or []))
-        else:
-            last, pending = None, []
-        pending += new
-        wm_us = state.getCurrentWatermarkMs() * 1000
-        ready = sorted((x for x in pending if x[0] < wm_us), key=lambda x: (x[0], x[1]))
-        rest = [x for x in pending if x[0] >= wm_us]
-        out = []
+    def step(key, parts: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        last, *held = state.get if state.exists else (None, [], [], [])
+        waiting = [pd.DataFrame({"us": held[0], "alert_id": held[1], "send_ok": held[2]})] if len(held[0]) else []
+        if not state.hasTimedOut:
+            waiting += [p[["us", "alert_id", "send_ok"]] for p in parts]
+        watermark_ms = state.getCurrentWatermarkMs()
+        settled_us = watermark_ms * 1000 - LATE_LIMIT_US
+        rows = pd.concat(waiting).sort_values(["us", "alert_id"]) if waiting else pd.DataFrame({"us": []})
+        us = rows["us"].to_numpy(dtype=np.int64)
+        status = np.full(len(rows), None, dtype=object)
+        ready = int(np.searchsorted(us, settled_us))
         if ready:
-            ts = np.fromiter((x[0] for x in ready), dtype=np.int64, count=len(ready))
-            ok = np.fromiter((x[2] for x in ready), dtype=bool, count=len(ready))
-            labels, last = label_run(ts, ok, last, ttl_us)
-            out = [(a, k, t, lab) for (t, a, _), lab in zip(ready, labels)]
+            status[:ready], last = label_run(us[:ready], rows["send_ok"].to_numpy(dtype=bool)[:ready], last, ttl_us)
         if last is not None:
             # Everything before last + ttl is throttled whatever else arrives, so it need not wait.
-            out += [(a, k, t, "THROTTLED") for t, a, _ in rest if t < last + ttl_us]
-            rest = [x for x in rest if x[0] >= last + ttl_us]
-        if rest:
-            state.update((last, [x[0] for x in rest], [x[1] for x in rest], [x[2] for x in rest]))
-            state.setTimeoutTimestamp(min(x[0] for x in rest) // 1000)
-        elif last is not None and last + ttl_us >= wm_us:
-            state.update((last, [], [], []))
-            state.setTimeoutTimestamp((last + ttl_us) // 1000)
+            status[ready : max(ready, int(np.searchsorted(us, last + ttl_us)))] = "THROTTLED"
+        decided = pd.notna(status)
+        rest = rows[~decided]
+        if len(rest) or last is not None and last + ttl_us >= settled_us:
+            kept = [rest[c].tolist() if len(rest) else [] for c in ("us", "alert_id", "send_ok")]
+            state.update((last, *kept))
+            until = int(rest["us"].min()) if len(rest) else last + ttl_us
+            state.setTimeoutTimestamp(max((until + LATE_LIMIT_US) // 1000 + 1, watermark_ms))
         elif state.exists:
             state.remove()
-        if out:
-            yield pd.DataFrame(out, columns=COLS)
+        if decided.any():
+            yield pd.DataFrame(
+                {"alert_id": rows["alert_id"], "throttle_key": key[0], "requested_us": us, "status": status}
+            )[decided]
 
     return step
 
 
 def start_throttle_stream(spark: SparkSession, landing_dir: str, sink_path: str, checkpoint: str, ttl_seconds: int = 600):
     """Label landing alerts into an append-only Parquet sink."""
-    a = kept_alerts(read_landing(spark, landing_dir, "alert_requests"))
-    a = a.withColumn("__us", F.unix_micros("requested_at")).withWatermark("requested_at", LATE_LIMIT)
-    labelled = a.groupBy("throttle_key").applyInPandasWithState(
-        _throttler(ttl_seconds * 1_000_000), OUT, STATE, "append", GroupStateTimeout.EventTimeTimeout
+    alerts = on_time(read_landing(spark, landing_dir, "alert_requests"), "requested_at").select(
+        "alert_id", "throttle_key", "requested_at", "arrival", F.coalesce("send_ok", F.lit(False)).alias("send_ok")
+    )
+    attempted = F.when(F.col("send_ok"), "SENT").otherwise("FAILED")
+    free = alerts.filter("throttle_key IS NULL").select("alert_id", "throttle_key", "requested_at", attempted.alias("status"))
+    labelled = (
+        alerts.filter("throttle_key IS NOT NULL")
+        .withColumn("us", F.unix_micros("requested_at"))
+        .withWatermark("arrival", ARRIVAL_SLACK)
+        .groupBy("throttle_key")
+        .applyInPandasWithState(
+            _throttler(ttl_seconds * 1_000_000), OUT, STATE, "append", GroupStateTimeout.EventTimeTimeout
+        )
+        .select("alert_id", "throttle_key", F.timestamp_micros("requested_us").alias("requested_at"), "status")
     )
-    out = labelled.select("alert_id", "throttle_key", F.timestamp_micros("requested_us").alias("requested_at"), "status")
     return (
-        out.writeStream.format("parquet")
+        labelled.unionByName(free).writeStream.format("parquet")
         .option("path", sink_path)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
@@ -94,22 +89,11 @@ def start_throttle_stream(spark: SparkSession, landing_dir: str, sink_path: str,
     )
 
 
-def drain_throttle(spark: SparkSession, landing_dir: str, sink_path: str, ttl_seconds: int = 600) -> DataFrame:
-    """Labels so far plus, once the input is complete, the alerts still waiting.
-
-    Waiting alerts all follow the decided ones of their key in event-time order,
-    so the batch throttle seeded with each key's last send decides them exactly.
-    """
-    done = spark.read.schema(LABELLED_SCHEMA).parquet(sink_path)
-    alerts = kept_alerts(spark.read.schema(SCHEMAS["alert_requests"]).parquet(landing_dir))
-    waiting = alerts.join(done.select("alert_id"), "alert_id", "left_anti")
-    seeds = done.filter((F.col("status") == "SENT") & F.col("throttle_key").isNotNull()).groupBy("throttle_key").agg(
-        F.max("requested_at").alias("requested_at")
-    )
-    rest = throttle_alerts(waiting, ttl_seconds=ttl_seconds, last_sent=seeds)
-    return done.unionByName(rest)
+def labelled_alerts(spark: SparkSession, sink_path: str) -> DataFrame:
+    """The alerts decided so far."""
+    return spark.read.schema(LABELLED_SCHEMA).parquet(sink_path)
 
 
 def throttle_alerts_stream(spark: SparkSession, landing_dir: str, sink_path: str, checkpoint: str, ttl_seconds: int = 600) -> DataFrame:
     run_to_end(start_throttle_stream(spark, landing_dir, sink_path, checkpoint, ttl_seconds))
-    return drain_throttle(spark, landing_dir, sink_path, ttl_seconds)
+    return labelled_alerts(spark, sink_path)

@@ -3,24 +3,40 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from parityflow.session import tune
 from parityflow.sources.tables import SCHEMAS
 
 # Late-data limit: rows arriving more than this after their event time are dropped.
-LATE_LIMIT = "1 hour"
 LATE_LIMIT_US = 3_600_000_000
+# Watermarks follow arrival times; rows may be read out of arrival order by this much.
+ARRIVAL_SLACK = "1 minute"
 
 
-def read_landing(spark: SparkSession, landing_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files landing in ``landing_dir`` with the table's declared schema."""
+def read_landing(spark: SparkSession, landing_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the Parquet files landing in ``landing_dir`` with the table's declared schema.
+
+    A micro-batch takes all new files, or ``files_per_batch`` of them. With a limit, files must
+    land in order of arrival times, or event-time jobs drop rows as too late.
+    """
     tune(spark)
-    return (
-        spark.readStream.schema(SCHEMAS[table])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-    )
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing_dir)
+
+
+def on_time(rows: DataFrame, event_time: str) -> DataFrame:
+    """Rows with an event time that arrived within the late-data limit, with their time of arrival.
+
+    A row without ``received_at`` arrives at its event time. An event time ahead of the arrival is
+    kept, and cannot settle others early: event time t is settled when arrivals have passed t plus the limit.
+    """
+    arrival = F.coalesce("received_at", event_time)
+    lateness = F.unix_micros(arrival) - F.unix_micros(event_time)
+    return rows.withColumn("arrival", arrival).filter(lateness <= LATE_LIMIT_US)
 
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:

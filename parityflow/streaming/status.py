@@ -5,22 +5,18 @@ from __future__ import annotations
 from typing import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from parityflow.session import ensure_checkpoint_dir
-from parityflow.sources.tables import SCHEMAS
-from parityflow.streaming.common import LATE_LIMIT, LATE_LIMIT_US, idempotent_batch_write, read_landing, run_to_end
+from parityflow.streaming.common import (
+    ARRIVAL_SLACK, LATE_LIMIT_US, idempotent_batch_write, on_time, read_landing, run_to_end,
+)
 
 FINALS = ("COMPLETED", "FAILED")
+HOUR_US = 3_600_000_000
 WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, status string, events bigint"
-
-
-def kept_events(events: DataFrame) -> DataFrame:
-    """Events with an event time that arrived within the late-data limit."""
-    lateness = F.unix_micros("received_at") - F.unix_micros("ts")
-    return events.filter(F.col("ts").isNotNull() & ~F.coalesce(lateness > LATE_LIMIT_US, F.lit(False)))
+PARTIAL = "hour_us long, status string, arrival timestamp, events long"
 
 
 def hourly_counts(events: DataFrame) -> DataFrame:
@@ -28,11 +24,47 @@ def hourly_counts(events: DataFrame) -> DataFrame:
     return g.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "status", "events")
 
 
+def _partial_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Counts per hour and status before the shuffle, so that a busy hour sends few rows."""
+    for b in batches:
+        g = b.groupby(["hour_us", "status"], dropna=False, as_index=False)
+        yield g.agg(arrival=("arrival", "max"), events=("arrival", "size"))
+
+
+def _count_window(key, parts: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Add up one window's counts; emit them once no event for it can still arrive."""
+    events = state.get[0] if state.exists else 0
+    if state.hasTimedOut:
+        state.remove()
+        yield pd.DataFrame([(*key, events)], columns=["hour_us", "status", "events"])
+        return
+    state.update((events + sum(int(p["events"].sum()) for p in parts),))
+    settled_ms = (int(key[0]) + HOUR_US + LATE_LIMIT_US) // 1000
+    state.setTimeoutTimestamp(max(settled_ms, state.getCurrentWatermarkMs()))
+
+
 def start_status_windows(spark: SparkSession, landing_dir: str, sink_path: str, checkpoint: str):
-    """Hourly tumbling-window counts per status; each window is emitted once, after the watermark passes it."""
-    e = kept_events(read_landing(spark, landing_dir, "status_events")).withWatermark("ts", LATE_LIMIT)
+    """Hourly tumbling-window counts per status; each window is emitted once, when it is settled."""
+    hour = F.floor(F.unix_micros("ts") / HOUR_US) * HOUR_US
+    events = on_time(read_landing(spark, landing_dir, "status_events"), "ts")
+    counted = (
+        events.select(hour.alias("hour_us"), "status", "arrival")
+        .mapInPandas(_partial_counts, PARTIAL)
+        .withWatermark("arrival", ARRIVAL_SLACK)
+        .groupBy("hour_us", "status")
+        .applyInPandasWithState(
+            _count_window, "hour_us long, status string, events long", "events long", "append",
+            GroupStateTimeout.EventTimeTimeout,
+        )
+    )
+    windows = counted.select(
+        F.timestamp_micros("hour_us").alias("window_start"),
+        F.timestamp_micros(F.col("hour_us") + HOUR_US).alias("window_end"),
+        "status",
+        "events",
+    )
     return (
-        hourly_counts(e).writeStream.format("parquet")
+        windows.writeStream.format("parquet")
         .option("path", sink_path)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
@@ -41,74 +73,48 @@ def start_status_windows(spark: SparkSession, landing_dir: str, sink_path: str,
     )
 
 
-def drain_status_windows(spark: SparkSession, landing_dir: str, sink_path: str) -> DataFrame:
-    """Emitted windows plus, once the input is complete, the windows still open."""
-    emitted = spark.read.schema(WINDOW_SCHEMA).parquet(sink_path)
-    events = kept_events(spark.read.schema(SCHEMAS["status_events"]).parquet(landing_dir))
-    open_windows = hourly_counts(events).join(emitted.select("window_start", "status"), ["window_start", "status"], "left_anti")
-    return emitted.unionByName(open_windows)
+def emitted_windows(spark: SparkSession, sink_path: str) -> DataFrame:
+    """The windows settled so far."""
+    return spark.read.schema(WINDOW_SCHEMA).parquet(sink_path)
 
 
 def status_event_windows(spark: SparkSession, landing_dir: str, sink_path: str, checkpoint: str) -> DataFrame:
     run_to_end(start_status_windows(spark, landing_dir, sink_path, checkpoint))
-    return drain_status_windows(spark, landing_dir, sink_path)
-
-
-TRACK_OUT = (
-    "correlation_id string, status string, start_us long, end_us long, final_within boolean, closed boolean"
-)
-TRACK_STATE = "start_us long, final_us array<long>, final_failed array<boolean>, closed boolean"
+    return emitted_windows(spark, sink_path)
 
 
-def _derive(cid, start, finals, closed, timeout_us):
-    within = start is not None and any(t <= start + timeout_us for t, _ in finals)
-    if closed:
-        return (cid, "TIMED_OUT", start, None, within, True)
-    if finals:
-        t, failed = max(finals)
-        return (cid, "FAILED" if failed else "COMPLETED", start, t, within, False)
-    return (cid, "STARTED", start, None, within, False)
+SEEN = "start_us long, first_final_us long, last_final_us long, last_failed boolean"
+CHANGES = f"correlation_id string, {SEEN}, expired boolean"
 
 
 def _tracker(timeout_us: int):
-    cols = ["correlation_id", "status", "start_us", "end_us", "final_within", "closed"]
+    """Keeps what one correlation has shown, until its timeout is settled."""
 
-    def track(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        cid = key[0]
-        if state.exists:
-            start, f_us, f_fail, closed = state.get
-            finals = list(zip(f_us or [], f_fail or []))
-        else:
-            start, finals, closed = None, [], False
-        wm_ms = state.getCurrentWatermarkMs()
-        changed = False
-        if not state.hasTimedOut:
-            for pdf in pdfs:
-                for st, t in zip(pdf["status"], pdf["ts_us"]):
-                    t = int(t)
-                    if st == "STARTED":
-                        if start is None or t < start:
-                            start, changed = t, True
-                    elif (t, st == "FAILED") not in finals:
-                        finals.append((t, st == "FAILED"))
-                        changed = True
-        last_seen = max([t for t, _ in finals] + ([start] if start is not None else []))
-        cleanup_ms = (last_seen + 2 * timeout_us) // 1000
-        row = _derive(cid, start, finals, False, timeout_us)
-        emit = None
-        if not closed and start is not None and not row[4] and (start + timeout_us) // 1000 < wm_ms:
-            closed = True
-            emit = _derive(cid, start, finals, True, timeout_us)
-        elif not closed and changed:
-            emit = row
-        if cleanup_ms < wm_ms:
+    def least(*times):
+        return min((int(t) for t in times if t is not None and not pd.isna(t)), default=None)
+
+    def track(key, parts: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        start, first, last, failed = state.get if state.exists else (None, None, None, None)
+        expired = False
+        if state.hasTimedOut:
             state.remove()
+            expired = start is not None and (first is None or first > start + timeout_us)
+            if not expired:
+                return
         else:
-            state.update((start, [t for t, _ in finals], [f for _, f in finals], closed))
-            pending = not closed and start is not None and not row[4]
-            state.setTimeoutTimestamp(max((start + timeout_us) // 1000 if pending else cleanup_ms, wm_ms))
-        if emit is not None:
-            yield pd.DataFrame([emit], columns=cols)
+            for p in parts:
+                final = p[p["status"] != "STARTED"]
+                start = least(start, p["ts_us"][p["status"] == "STARTED"].min())
+                if len(final):
+                    first = least(first, final["ts_us"].min())
+                    newest = int(final["ts_us"].max())
+                    fails = bool((final["status"][final["ts_us"] == newest] == "FAILED").any())
+                    last, failed = max((last, failed), (newest, fails)) if last is not None else (newest, fails)
+            state.update((start, first, last, failed))
+            settled_ms = ((last if start is None else start) + timeout_us + LATE_LIMIT_US) // 1000
+            state.setTimeoutTimestamp(max(settled_ms, state.getCurrentWatermarkMs()))
+        row = (key[0], start, first, last, failed, expired)
+        yield pd.DataFrame([row], columns=["correlation_id", *(c.split()[0] for c in SEEN.split(", ")), "expired"])
 
     return track
 
@@ -117,46 +123,60 @@ def start_track_status(spark: SparkSession, landing_dir: str, changes_path: str,
     """Per-correlation status kept in state, with an event-time timeout.
 
     A correlation that started and sees no final event within the timeout is
-    marked TIMED_OUT once the watermark passes start + timeout; a final arriving
-    later does not change it. Each micro-batch appends the changed rows to a
-    change table under its batch id, so a replayed batch overwrites itself.
+    marked expired once no such event can still arrive. Each micro-batch appends the changed
+    rows to a change table under its batch id, so a replayed batch overwrites itself.
     """
-    ensure_checkpoint_dir(spark)
-    timeout_us = timeout_hours * 3_600_000_000
-    e = kept_events(read_landing(spark, landing_dir, "status_events"))
-    e = e.filter(F.col("status").isin("STARTED", *FINALS)).withColumn("ts_us", F.unix_micros("ts"))
-    e = e.withWatermark("ts", LATE_LIMIT)
-    tracked = e.groupBy("correlation_id").applyInPandasWithState(
-        _tracker(timeout_us), TRACK_OUT, TRACK_STATE, "update", GroupStateTimeout.EventTimeTimeout
+    events = on_time(read_landing(spark, landing_dir, "status_events"), "ts")
+    tracked = (
+        events.filter(F.col("status").isin("STARTED", *FINALS))
+        .select("correlation_id", "status", F.unix_micros("ts").alias("ts_us"), "arrival")
+        .withWatermark("arrival", ARRIVAL_SLACK)
+        .groupBy("correlation_id")
+        .applyInPandasWithState(
+            _tracker(timeout_hours * HOUR_US), CHANGES, SEEN, "update", GroupStateTimeout.EventTimeTimeout
+        )
     )
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        idempotent_batch_write(batch.withColumn("batch_id_", F.lit(batch_id).cast("bigint")), changes_path, batch_id)
-
-    return tracked.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint).outputMode("update").trigger(availableNow=True).start()
+    def append(batch: DataFrame, batch_id: int) -> None:
+        idempotent_batch_write(batch, changes_path, batch_id)
 
+    return (
+        tracked.writeStream.foreachBatch(append)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("update")
+        .trigger(availableNow=True)
+        .start()
+    )
 
-def current_status(spark: SparkSession, changes_path: str) -> DataFrame:
-    """The status table: each correlation's row from its newest batch."""
-    ch = spark.read.schema(TRACK_OUT + ", batch_id_ bigint").parquet(changes_path)
-    w = Window.partitionBy("correlation_id").orderBy(F.col("batch_id_").desc())
-    return ch.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
 
+def current_status(spark: SparkSession, changes_path: str, timeout_hours: int = 24) -> DataFrame:
+    """The status table: each correlation's status from all that its batches have shown.
 
-def drain_track_status(spark: SparkSession, changes_path: str) -> DataFrame:
-    """Final statuses once event time has passed every timeout."""
-    cur = current_status(spark, changes_path)
-    expire = ~F.col("closed") & F.col("start_us").isNotNull() & ~F.col("final_within")
-    status = F.when(expire, F.lit("TIMED_OUT")).otherwise(F.col("status"))
-    end = F.when(expire | (F.col("status") == "TIMED_OUT"), F.lit(None)).otherwise(F.col("end_us"))
-    return cur.select(
+    State ends with the timeout, so events that come later start anew; folding all batches
+    keeps the first start, and a final event after the timeout does not change TIMED_OUT.
+    """
+    seen = spark.read.schema(CHANGES).parquet(changes_path).groupBy("correlation_id").agg(
+        F.min("start_us").alias("start_us"),
+        F.min("first_final_us").alias("first_us"),
+        F.max(F.struct("last_final_us", "last_failed")).alias("last"),
+        F.max("expired").alias("expired"),
+    )
+    in_time = F.coalesce(F.col("first_us") <= F.col("start_us") + timeout_hours * HOUR_US, F.lit(False))
+    timed_out = F.col("expired") & ~in_time
+    status = (
+        F.when(timed_out, "TIMED_OUT")
+        .when(F.col("last.last_final_us").isNull(), "STARTED")
+        .when(F.col("last.last_failed"), "FAILED")
+        .otherwise("COMPLETED")
+    )
+    return seen.select(
         "correlation_id",
         status.alias("status"),
         F.timestamp_micros("start_us").alias("start_ts"),
-        F.timestamp_micros(end).alias("end_ts"),
+        F.timestamp_micros(F.when(~timed_out, F.col("last.last_final_us"))).alias("end_ts"),
     )
 
 
 def track_status_stream(spark: SparkSession, landing_dir: str, changes_path: str, checkpoint: str) -> DataFrame:
     run_to_end(start_track_status(spark, landing_dir, changes_path, checkpoint))
-    return drain_track_status(spark, changes_path)
+    return current_status(spark, changes_path)

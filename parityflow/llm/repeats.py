@@ -205,9 +205,9 @@ def without_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     def stretches():
         def rows(keys, texts):
             for doc, data in zip(keys, map(str.encode, texts)):
-                for key, start, end, anchor in zip(*(a.tolist() for a in segments(data, length))):
+                for key, start, end in zip(*(a.tolist() for a in segments(data, length)[:3])):
                     h = xxh64_intdigest(data[start:end])
-                    yield doc, start, end, anchor, key, h - (1 << 64) if h >> 63 else h
+                    yield doc, start, end, key, h - (1 << 64) if h >> 63 else h
 
         return rows
 
@@ -216,7 +216,10 @@ def without_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
             for doc, text, parts in zip(keys, texts, lists):
                 data = text.encode()
                 for p in parts:
-                    yield p["key"], doc, p["start"], p["anchor"], p["n"], data[p["start"] : p["end"]]
+                    part = data[p["start"] : p["end"]]
+                    # The first window tells the anchor of all, so the shuffles need not carry it.
+                    key, _, _, anchor = segments(part[:length], length)
+                    yield int(key[0]), doc, p["start"], int(anchor[0]), p["n"], part
 
         return rows
 
@@ -255,19 +258,19 @@ def without_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     shared = map_rows(docs.select("text"), "key long", hashes).groupBy("key").count().where("count > 1").select("key")
     folder = work_path(df.sparkSession, "repeats")
     map_rows(
-        docs.select("doc", "text"), "doc long, start int, end int, anchor int, key long, print long", stretches
+        docs.select("doc", "text"), "doc long, start int, end int, key long, print long", stretches
     ).join(shared, "key", "left_semi").write.option("compression", "zstd").parquet(folder)
     found = df.sparkSession.read.parquet(folder)
 
     prints = found.groupBy("key", "print").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc", "start", "end", "anchor")).alias("place")
+        F.count("*").alias("n"), F.min(F.struct("doc", "start", "end")).alias("place")
     )
     # Where every stretch has an equal one, all is known already.
     kinds = prints.groupBy("key").agg(F.count("*").alias("kinds"), F.min("n").alias("least"))
     mixed = kinds.where("kinds > 1 and least = 1").select("key")
     copied = found.join(prints.where("n > 1").select("key", "print"), ["key", "print"]).select("doc", "start", "end")
-    wanted = prints.join(mixed, "key").select("place.*", "key", "n")
-    lists = wanted.groupBy("doc").agg(F.collect_list(F.struct("start", "end", "anchor", "key", "n")).alias("parts"))
+    wanted = prints.join(mixed, "key").select("place.*", "n")
+    lists = wanted.groupBy("doc").agg(F.collect_list(F.struct("start", "end", "n")).alias("parts"))
     strings = map_rows(
         docs.where(F.octet_length("text") >= length).select("doc", "text").join(lists, "doc"),
         "key long, doc long, start int, anchor int, n long, part binary",

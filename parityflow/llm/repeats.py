@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from parityflow.llm.batches import map_rows
 from parityflow.session import work_path
@@ -194,6 +195,7 @@ def without_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     Only hashes of stretches are shuffled at first. Stretches that are equal as a whole are
     merged and need no comparison; the others with a shared hash meet in a suffix array.
+    Whole texts are shuffled twice, so they travel compressed.
     """
     docs = df.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).withColumn(
         "doc", F.xxhash64("id", "text")
@@ -211,10 +213,16 @@ def without_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
         return rows
 
+    def pack():
+        squeeze = ZstdCompressor().compress
+        return lambda ids, texts, keys: ((i, doc, squeeze(t.encode())) for i, t, doc in zip(ids, texts, keys))
+
     def cut():
+        unpack = ZstdDecompressor().decompress
+
         def rows(keys, texts, lists):
             for doc, text, parts in zip(keys, texts, lists):
-                data = text.encode()
+                data = unpack(text)
                 for p in parts:
                     part = data[p["start"] : p["end"]]
                     # The first window tells the anchor of all, so the shuffles need not carry it.
@@ -244,9 +252,11 @@ def without_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
         return rows
 
     def remove():
+        unpack = ZstdDecompressor().decompress
+
         def rows(ids, texts, lists):
             for id_, text, ranges in zip(ids, texts, lists):
-                data, at, kept = text.encode(), 0, []
+                data, at, kept = unpack(text), 0, []
                 removed = merged([(r["start"], r["end"]) for r in ranges or ()])
                 for start, end in removed:
                     kept.append(data[at:start])
@@ -271,8 +281,10 @@ def without_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     copied = found.join(prints.where("n > 1").select("key", "print"), ["key", "print"]).select("doc", "start", "end")
     wanted = prints.join(mixed, "key").select("place.*", "n")
     lists = wanted.groupBy("doc").agg(F.collect_list(F.struct("start", "end", "n")).alias("parts"))
+    id_type = docs.schema["id"].dataType.simpleString()
+    packed = f"id {id_type}, doc long, text binary"
     strings = map_rows(
-        docs.where(F.octet_length("text") >= length).select("doc", "text").join(lists, "doc"),
+        map_rows(docs.where(F.octet_length("text") >= length), packed, pack).select("doc", "text").join(lists, "doc"),
         "key long, doc long, start int, anchor int, n long, part binary",
         cut,
     )
@@ -280,9 +292,8 @@ def without_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
         strings.repartition("key").sortWithinPartitions("key"), "doc long, start int, end int", compare, last=True
     )
     ranges = copied.unionByName(compared).groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
-    id_type = docs.schema["id"].dataType.simpleString()
     return map_rows(
-        docs.join(ranges, "doc", "left").select("id", "text", "ranges"),
+        map_rows(docs, packed, pack).join(ranges, "doc", "left").select("id", "text", "ranges"),
         f"id {id_type}, n_bytes long, kept binary, removed array<struct<start int, end int>>",
         remove,
     )

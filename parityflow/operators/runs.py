@@ -218,44 +218,75 @@ def daily_outcomes(latest: DataFrame) -> DataFrame:
     )
 
 
-def overlapping_runs(latest: DataFrame, configs: DataFrame, bucket_seconds: int = 3_600) -> DataFrame:
+def _blocks_of(df: DataFrame, moment: str, levels: int) -> DataFrame:
+    """The block of each size that holds a moment; blocks are 1, 2, 4, ... microseconds long."""
+    return df.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(levels)))).withColumn(
+        "block", F.expr(f"shiftright({moment}, level)")
+    )
+
+
+def _blocks_within(df: DataFrame, start: str, end: str, levels: int) -> DataFrame:
+    """The blocks that make up [start, end): disjoint, and at most one of each size at either side."""
+    first, last = f"-shiftright(-({start}), level)", f"shiftright({end}, level)"
+    return (
+        df.withColumn("__side", F.explode(F.sequence(F.lit(0), F.lit(2 * levels + 1))))
+        .withColumn("level", F.expr("shiftright(__side, 1)"))
+        .withColumn("__first", F.expr(first))
+        .withColumn("__last", F.expr(last))
+        .where("__first < __last AND if(__side % 2 = 0, __first, __last) % 2 != 0")
+        .withColumn("block", F.expr("if(__side % 2 = 0, __first, __last - 1)"))
+        .drop("__side", "__first", "__last")
+    )
+
+
+def overlapping_runs(latest: DataFrame, configs: DataFrame) -> DataFrame:
     """Runs of non-concurrent jobs whose [start, end) overlaps another run of the same job.
 
-    A band join: in any overlapping pair the later-starting run begins inside
-    the earlier run's interval. So each run is listed in every time bucket its
-    interval covers, each run is also keyed by the bucket of its start alone,
-    and the two meet on (job, bucket). Only runs that start during another run
-    (give or take one bucket) are compared, never all pairs of a job.
+    Of two runs that overlap, one starts during the other, or both start at once. Pairs are not
+    listed: an interval is made up of a few blocks of time, so starts are counted
+    for each block and added up for each interval, and the other way round. A run gives
+    about two rows for each doubling of the longest run, however many others it overlaps.
+
+    Only a run that ends before it starts, or at once, is paired with the runs that hold both of its times.
     """
     keys = ["job_id", "job_type"]
     jobs = configs.filter(F.col("concurrent_runs_enabled") == F.lit(False)).select(*keys).dropDuplicates()
-    r = latest.join(jobs, keys, "left_semi").filter(F.col("start_time") != "")
     start = iso_instant("start_time")
     end = F.when(F.col("end_time") == "", start + F.expr("INTERVAL 24 HOURS")).otherwise(iso_instant("end_time"))
-    r = r.select("run_id", *keys, start.alias("s"), end.alias("e")).filter(F.col("s").isNotNull() & F.col("e").isNotNull())
-    width_us = bucket_seconds * 1_000_000
-    first = F.floor(F.unix_micros("s") / width_us).cast("bigint")
-    last = F.floor((F.unix_micros("e") - 1) / width_us).cast("bigint")
-    covering = r.filter(F.col("e") > F.col("s")).withColumn("bucket", F.explode(F.sequence(first, last)))
-    starting = r.withColumn("bucket", first)
-    a, b = covering.alias("a"), starting.alias("b")
-    cond = (
-        (F.col("a.job_id") == F.col("b.job_id"))
-        & (F.col("a.job_type") == F.col("b.job_type"))
-        & (F.col("a.bucket") == F.col("b.bucket"))
-        & (F.col("a.run_id") != F.col("b.run_id"))
-        & (F.col("a.s") <= F.col("b.s"))
-        & (F.col("a.s") < F.col("b.e"))
-        & (F.col("b.s") < F.col("a.e"))
-    )
-    pairs = a.join(b, cond, "inner").select(
-        F.col("a.run_id").alias("x"), F.col("b.run_id").alias("y"), "a.job_id", "a.job_type"
+    ensure_checkpoint_dir(latest.sparkSession)
+    runs = (
+        latest.join(jobs, keys, "left_semi")
+        .filter(F.col("start_time") != "")
+        .select("run_id", *keys, F.unix_micros(start).alias("s"), F.unix_micros(end).alias("e"))
+        .dropna(subset=["s", "e"])
+        .checkpoint()
     )
-    both = pairs.unionByName(pairs.select(F.col("y").alias("x"), F.col("x").alias("y"), "job_id", "job_type")).distinct()
-    return both.groupBy(F.col("x").alias("run_id"), "job_id", "job_type").agg(
-        F.count(F.lit(1)).alias("overlaps"), F.min("y").alias("first_overlap_run_id")
+    levels = (runs.agg(F.max(F.col("e") - F.col("s"))).first()[0] or 0).bit_length()
+    proper, at = runs.filter("s < e"), [*keys, "level", "block"]
+    tally = [F.count(F.lit(1)).alias("n"), F.min("run_id").alias("other")]
+    result = ["run_id", *keys, "n", "other"]
+
+    starts = _blocks_of(proper, "s", levels)
+    inside = _blocks_within(proper, "s + 1", "e", levels)
+    during = inside.join(starts.groupBy(*at).agg(*tally), at).select(*result)
+    around = starts.join(inside.groupBy(*at).agg(*tally), at).select(*result)
+
+    same = proper.groupBy(*keys, "s").agg(F.count(F.lit(1)).alias("all"), F.min("run_id").alias("least")).filter("all > 1")
+    tied = proper.join(same, [*keys, "s"])
+    second = tied.filter("run_id != least").groupBy(*keys, "s").agg(F.min("run_id").alias("second"))
+    at_once = tied.join(second, [*keys, "s"]).select(
+        "run_id", *keys, (F.col("all") - 1).alias("n"), F.expr("if(run_id = least, second, least)").alias("other")
     )
 
+    backward = _blocks_of(runs.filter("s >= e"), "e", levels)
+    held = inside.select(*at, "run_id", "e").join(
+        backward.select(*at, F.col("run_id").alias("other"), F.col("s").alias("late")), at
+    ).filter("late < e").withColumn("n", F.lit(1).cast("bigint"))
+    holding = held.select(F.col("other").alias("run_id"), *keys, "n", F.col("run_id").alias("other"))
+
+    found = during.unionByName(around).unionByName(at_once).unionByName(held.select(*result)).unionByName(holding)
+    return found.groupBy("run_id", *keys).agg(F.sum("n").alias("overlaps"), F.min("other").alias("first_overlap_run_id"))
+
 
 def _version_order() -> list:
     return [iso_instant("last_updated_time").asc_nulls_first(), F.col("last_updated_time").asc()]

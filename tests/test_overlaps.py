@@ -55,3 +55,15 @@ def test_band_join_matches_pairwise_check(spark):
     configs = spark.createDataFrame([("j", "sourcing", False), ("k", "sourcing", False)], "job_id string, job_type string, concurrent_runs_enabled boolean")
     got = {r["run_id"]: (r["overlaps"], r["first_overlap_run_id"]) for r in overlapping_runs(latest, configs).collect()}
     assert got == brute(rows)
+
+
+def test_runs_that_all_overlap(spark):
+    """Copies of one interval, runs around one another, and one that ends before it starts."""
+    hour = dt.timedelta(hours=1)
+    rows = [run(f"same{i:02d}", "j", T0, T0 + hour) for i in range(20)]
+    rows += [run(f"nested{i:02d}", "j", T0 - i * hour, T0 + (i + 2) * hour) for i in range(1, 20)]
+    rows += [run("a_backward", "j", T0 + 3 * hour, T0 - 2 * hour), run("moment", "j", T0 + hour / 2, T0 + hour / 2)]
+    latest = spark.createDataFrame(rows, SCHEMAS["job_runs"])
+    configs = spark.createDataFrame([("j", "sourcing", False)], "job_id string, job_type string, concurrent_runs_enabled boolean")
+    got = {r["run_id"]: (r["overlaps"], r["first_overlap_run_id"]) for r in overlapping_runs(latest, configs).collect()}
+    assert got == brute(rows)

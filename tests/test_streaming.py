@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from parityflow.operators.alerts import throttle_alerts
+from parityflow.operators.versions import latest_state
 from parityflow.streaming import alerts as SA
 from parityflow.streaming import logs as SL
+from parityflow.streaming import run_state as SR
 from parityflow.streaming import status as ST
 from parityflow.streaming.common import on_time, run_to_end
 
@@ -130,3 +132,18 @@ def test_log_ingest_drops_redelivered_lines(spark):
     table = SL.log_ingest_stream(spark, landing, out, ckpt)
     assert table.count() == 11
     assert table.filter(F.col("type") == "OTHER").count() == 1
+
+
+def test_run_state_reads_snapshot_and_later_batches(spark, sf0001):
+    versions = spark.read.parquet(f"{sf0001}/job_runs.parquet")
+    landing, out, ckpt = folders()
+    for part in range(3):
+        share = versions.where(F.pmod(F.hash("run_id", "last_updated_time"), F.lit(3)) == part)
+        share.write.mode("append").parquet(landing)
+        run_to_end(SR.start_run_state_stream(spark, landing, out, ckpt, fold_every=2))
+        assert SR.last_fold(spark, out) == (-1, 1, 1)[part]
+    got = SR.current_run_state(spark, out)
+    # What the snapshot holds isn't read from the log again.
+    assert "(batch_id" in (plan := got._jdf.queryExecution().toString()) and "> 1)" in plan.split("PartitionFilters")[1]
+    columns = ["run_id", "last_updated_time", "status", "start_time", "end_time"]
+    assert sorted(got.select(*columns).collect()) == sorted(latest_state(versions).select(*columns).collect())

@@ -97,11 +97,9 @@ def full_refresh(
     The write observes the row count and the order-free hash sum of the rows
     flowing into it, so the source is scanned once. With ``verify`` the written
     snapshot is read back and must give the same count and sum before it
-    becomes current. Attempts that an earlier run left open are closed as
-    FAILED. Returns the statistics row.
+    becomes current. Other open attempts are left alone, as they may still run;
+    see ``close_stopped``. Returns the statistics row.
     """
-    for row in target.open_attempts().select("load_id", "variant").collect():
-        target.record(row["load_id"], table_name, row["variant"], "FAILED", detail="stopped before commit")
     load_id = target.new_load_id()
     target.record(load_id, table_name, variant, "STARTED")
     started = time.monotonic()
@@ -136,6 +134,12 @@ def full_refresh(
     return dict(load_id=load_id, table_name=table_name, variant=variant, **stats)
 
 
+def close_stopped(target: SnapshotTable, table_name: str) -> None:
+    """Record all open loads as FAILED. Only the caller can know that none of them still runs."""
+    for row in target.open_attempts().select("load_id", "variant").collect():
+        target.record(row["load_id"], table_name, row["variant"], "FAILED", detail="stopped before commit")
+
+
 def load_stats_frame(spark, stats: dict) -> DataFrame:
     """The statistics row of one load as a DataFrame."""
     schema = "table_name string, variant string, rows bigint, batches bigint, elapsed_ms bigint, rows_per_sec bigint"

@@ -20,6 +20,7 @@ from parityflow.operators import recon
 from parityflow.operators.migrate import (
     INSTRUMENT_TARGET,
     decode_typed_items as decode_items,
+    close_stopped,
     full_refresh,
     load_stats_frame,
     map_by_name,
@@ -78,8 +79,10 @@ def resume_migration(spark: SparkSession, source: DataFrame, target: SnapshotTab
     The stopped attempt's files are never read: the rerun writes a fresh
     snapshot, verifies it against the source, marks the stopped attempt FAILED
     and commits its own, so the target holds every source row once per
-    occurrence. Until the commit, readers keep the last complete contents.
+    occurrence. Until the commit, readers keep the last complete contents. Call
+    it only when no other load of this target is running.
     """
+    close_stopped(target, TABLE_NAME)
     load_by_name(spark, source, target)
     return target.read()
 

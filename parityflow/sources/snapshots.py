@@ -6,8 +6,11 @@ the newest committed snapshot, so a load that stops partway never exposes a
 partial table and the previous contents stay readable. A rerun writes a fresh
 snapshot, so it cannot duplicate rows left by a stopped attempt.
 
-Each snapshot is written with at most ``batch_rows`` rows per file, which makes
-one file the unit of insertion, like a JDBC insert batch.
+Each snapshot is written in row groups of at most ``batch_rows`` rows, which makes
+a row group the unit of insertion, like a JDBC insert batch.
+
+Nothing is deleted here. ``unused_snapshots`` lists the folders that no reader needs,
+for the storage's own clean-up.
 """
 
 from __future__ import annotations
@@ -117,6 +120,14 @@ class SnapshotTable:
         files = rows.groupBy(F.col("_metadata.file_path")).agg(F.ceil(F.count(F.lit(1)) / batch_rows).alias("batches"))
         return int(files.agg(F.coalesce(F.sum("batches"), F.lit(0))).first()[0])
 
+    def unused_snapshots(self, keep: int = 2) -> DataFrame:
+        """Folders of failed loads, and of committed ones older than the newest ``keep``."""
+        h = self.history()
+        kept = h.filter(F.col("state") == "COMMITTED").orderBy(F.desc("recorded_at"), F.desc("load_id")).limit(keep)
+        closed = h.filter(F.col("state").isin("COMMITTED", "FAILED")).select("load_id").distinct()
+        unused = closed.join(kept.select("load_id"), "load_id", "left_anti")
+        return unused.select("load_id", F.concat(F.lit(f"{self.path}/data/load_id="), "load_id").alias("path"))
+
     def open_attempts(self) -> DataFrame:
         """Loads that started and neither committed nor failed: stopped attempts."""
         h = self.history()

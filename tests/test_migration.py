@@ -9,6 +9,7 @@ from parityflow.operators.migrate import (
     INSTRUMENT_TARGET,
     SchemaMismatch,
     decode_typed_items,
+    close_stopped,
     full_refresh,
     map_by_name,
     map_by_position,
@@ -73,8 +74,12 @@ def test_stopped_attempt_is_never_visible(spark):
     assert target.read().count() == 30
     full_refresh(mapped, target, "t", "by_name")
     assert sorted(target.read().collect()) == sorted(mapped.collect())
-    states = {(r["load_id"], r["state"]) for r in target.history().collect()}
-    assert (stopped, "FAILED") in states
+    # Another load can't know whether the attempt still runs.
+    assert [r["load_id"] for r in target.open_attempts().collect()] == [stopped]
+    close_stopped(target, "t")
+    assert target.open_attempts().isEmpty()
+    assert [r["load_id"] for r in target.unused_snapshots().collect()] == [stopped]
+    assert target.unused_snapshots(keep=1).count() == 2
 
 
 def test_decode_typed_items(spark):
@@ -129,6 +134,7 @@ def test_history_report_counts_loads(spark):
     full_refresh(mapped, target, "t", "by_name")
     stopped = target.new_load_id()
     target.record(stopped, "t", "by_name", "STARTED")
+    close_stopped(target, "t")
     full_refresh(mapped, target, "t", "by_position")
     got = {(r["variant"], r["state"]): (r["loads"], r["rows"]) for r in history_report(target).collect()}
     assert got == {("by_name", "COMMITTED"): (2, 60), ("by_name", "FAILED"): (1, 0), ("by_position", "COMMITTED"): (1, 30)}

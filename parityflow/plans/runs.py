@@ -41,6 +41,18 @@ def last_successful_start(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.last_successful_start(table(spark, data_dir, "job_configs"), _runs(spark, data_dir))
 
 
+def run_versions_since_last_success(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is new for each job: run versions written since its last successful start.
+
+    A job without a successful run gives all its versions. Repeated rows count once.
+    """
+    runs = _runs(spark, data_dir)
+    marks = V.last_successful_start(runs, runs).withColumn("mark", iso_instant("last_successful_start_time"))
+    source = runs.withColumn("written", iso_instant("last_updated_time"))
+    new = V.changed_since(source, marks, ["job_id", "job_type"], "written")
+    return new.select("run_id", "job_id", "job_type", "status", "last_updated_time").distinct()
+
+
 # Time at which heartbeats are recorded.
 HEARTBEAT_NOW = "2026-03-30T00:00:00Z"
 

@@ -25,6 +25,7 @@ JOBS = {
     "run_state_at_version": runs.run_state_at_version,
     "run_version_history": runs.run_version_history,
     "last_successful_start": runs.last_successful_start,
+    "run_versions_since_last_success": runs.run_versions_since_last_success,
     "heartbeat_gaps": runs.heartbeat_gaps,
     "status_transition_counts": runs.status_transition_counts,
     "custom_attribute_profile": runs.custom_attribute_profile,

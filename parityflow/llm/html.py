@@ -17,9 +17,9 @@ INLINE = frozenset(
 )
 #: Elements that never hold an article's text.
 ASIDE = frozenset(
-    "head title script style noscript template nav footer aside form button select textarea iframe object svg canvas dialog menu".split()
+    "head title script style noscript template nav footer aside button select textarea iframe object svg canvas dialog menu".split()
 )
-#: Parts of class, id and role names that mark page furniture.
+#: Parts of class, id and role names that mark page furniture, unless they stand around the content.
 FURNITURE = frozenset(
     """ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments consent cookie
     cookies disqus footer masthead menu modal nav navbar navigation newsletter notice notices notification popup promo
@@ -32,49 +32,60 @@ CONTENT = 0.5
 
 
 class Lines(HTMLParser):
-    """Splits a page into lines, one for each block of text, as the parser's events stream in.
+    """Splits a page into blocks of text as the parser's events stream in.
 
-    Each line has its text, the number of tags in it and the region it belongs to: the
-    enclosing article or main element, or else the nearest container.
+    Each block has its pieces, the number of tags before its end and the region it belongs to: the
+    enclosing article or main element, or else the nearest container. Each piece has the nearest
+    box around it. Boxes are forms and elements with furniture names; ``boxes`` has the box around
+    each, and ``around`` those with an article or main element inside. Box 0 is the page.
     """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int]] = []
-        self.open: list[tuple[str, bool, int, bool]] = [("", False, 0, False)]
-        self.parts: list[str] = []
+        self.blocks: list[tuple[list[tuple[str, int]], int, int]] = []
+        self.open: list[tuple[str, bool, int, bool, int]] = [("", False, 0, False, 0)]
+        self.boxes = [0]
+        self.around: set[int] = set()
+        self.parts: list[tuple[str, int]] = []
         self.tags = 0
         self.regions = 0
 
     def end_line(self) -> None:
-        if text := " ".join("".join(self.parts).split()):
-            self.lines.append((text, self.tags, self.open[-1][2]))
-            self.tags = 0
-        self.parts = []
+        if self.parts:
+            self.blocks.append((self.parts, self.tags, self.open[-1][2]))
+            self.parts, self.tags = [], 0
 
     def handle_starttag(self, tag, attrs):
         self.tags += 1
         if tag == "br":
-            self.parts.append("\n")
+            self.parts.append(("\n", self.open[-1][4]))
         if tag in VOID:
             return
         if tag not in INLINE:
             self.end_line()
             if self.open[-1][0] == tag and tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option") or self.open[-1][0] == "p":
                 self.open.pop()
-        _, hidden, region, article = self.open[-1]
+        _, hidden, region, article, box = self.open[-1]
         names = {n for k, v in attrs if v and k in ("class", "id", "role") for n in NAME_PARTS.split(v.lower())}
-        if tag in ("body", "html", "article", "main"):
-            names = set()
-        hidden = hidden or tag in ASIDE or tag == "header" and not article or bool(names & FURNITURE)
+        furniture = bool(names & FURNITURE)
+        hidden = hidden or tag in ASIDE or tag == "header" and not article
+        if tag in ("article", "main"):
+            # Comments and teasers are often articles too, with names that say so.
+            outer = box
+            while not (furniture or hidden or outer in self.around):
+                self.around.add(outer)
+                outer = self.boxes[outer]
+        elif tag == "form" or furniture and tag not in ("body", "html"):
+            self.boxes.append(box)
+            box = len(self.boxes) - 1
         if tag in ("article", "main") and not article:
             article, self.regions = True, self.regions + 1
             region = self.regions
         elif not article and tag in ("div", "section", "table", "td", "ul", "ol", "blockquote"):
             self.regions += 1
             region = self.regions
-        if tag not in INLINE or hidden:
-            self.open.append((tag, hidden, region, article))
+        if tag not in INLINE or hidden or box != self.open[-1][4]:
+            self.open.append((tag, hidden, region, article, box))
 
     def handle_endtag(self, tag):
         self.tags += 1
@@ -89,7 +100,33 @@ class Lines(HTMLParser):
 
     def handle_data(self, data):
         if not self.open[-1][1]:
-            self.parts.append(data)
+            self.parts.append((data, self.open[-1][4]))
+
+    def lines(self, shown: list[bool]) -> list[tuple[str, int, int]]:
+        """Text, tags and region of each block with text in shown boxes; tags of others count for the next."""
+        out, more = [], 0
+        for parts, tags, region in self.blocks:
+            more += tags
+            if text := " ".join("".join(data for data, box in parts if shown[box]).split()):
+                out.append((text, more, region))
+                more = 0
+        return out
+
+    def content(self) -> list[tuple[str, int, int]]:
+        """The lines outside furniture.
+
+        A box around an article or main element isn't furniture. On a page without such elements,
+        boxes that hold most of the text have names that say nothing, so all lines stay.
+        """
+        shown = [True]
+        for box, outer in enumerate(self.boxes[1:], 1):
+            shown.append(shown[outer] and box in self.around)
+        kept = self.lines(shown)
+        if self.around and kept or all(shown):
+            return kept
+        every = self.lines([True] * len(shown))
+        size = lambda lines: sum(len(line[0]) for line in lines)
+        return kept if 2 * size(kept) >= size(every) else every
 
 
 def smooth(ratios: np.ndarray) -> np.ndarray:
@@ -111,9 +148,9 @@ def main_text(page: str) -> str:
     parser.feed(page)
     parser.close()
     parser.end_line()
-    if not parser.lines:
+    if not (lines := parser.content()):
         return ""
-    texts, tags, regions = zip(*parser.lines)
+    texts, tags, regions = zip(*lines)
     chars = np.array([len(t) for t in texts], np.float64)
     ratios = smooth(chars / np.maximum(tags, 1))
     threshold = CONTENT * (ratios @ chars) / chars.sum()

@@ -76,6 +76,15 @@ def test_main_text_keeps_short_paragraphs_and_drops_furniture():
     assert html.main_text("") == html.main_text("<nav>only</nav>") == ""
 
 
+def test_main_text_survives_furniture_names_around_it():
+    text, ad = sentence(1, 60), f"<div class=ad>Buy {sentence(3, 30)}</div>"
+    for start, end in (("<div class='layout with-sidebar'>", "</div>"), ("<div class=no-sidebar>", "</div>"), ("<form id=page>", "</form>")):
+        assert html.main_text(f"<body>{start}<article><p>{text}</p></article>{ad}{end}") == text
+        assert html.main_text(f"<body>{start}<main><p>{text}</p></main>{ad}{end}") == text
+        assert html.main_text(f"<body>{start}<div><p>{text}</p></div>{end}<p>Short.</p>").startswith(text)
+    assert html.main_text(f"<div class=a-widget><p>{text}</p></div><div class=a-widget><p>{text}</p></div>") == f"{text} {text}"
+
+
 def test_encoding_equals_the_public_library_and_decodes_exactly(spark):
     ranks = bpe.read_ranks(bpe.default_rank_file())
     public = tiktoken.Encoding("own", pat_str=bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})

@@ -5,17 +5,19 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from parityflow.llm.batches import map_rows
-from parityflow.session import ensure_checkpoint_dir
+from parityflow.session import ensure_checkpoint_dir, work_path
 
 #: Common words are the most frequent ones, seen LEAST_COMMON times or more. Their counts go
-#: to every task; all other words are shuffled.
+#: to every task; those of other words are joined. Scores don't depend on which are common.
 COMMON_WORDS = 200_000
 LEAST_COMMON = 20
+#: Words of a text that travel in one row before they get rows of their own.
+PIECE = 1000
 #: Bits that a context must save for each different word that follows it.
 GAIN = 12.0
 
@@ -48,11 +50,11 @@ def vocabulary(docs: DataFrame) -> DataFrame:
 
 
 def tokens(docs: DataFrame, common: dict[int, int], root: np.ndarray) -> DataFrame:
-    """One row for each text, with the sums over its common words, and one for each uncommon word.
+    """One row for each word and one for the end of each text, with the two words before it.
 
     ``root`` has the log10 probabilities of the common words by number, then that of the end.
-    An uncommon word comes with the word before it and the two that follow: the number of a
-    common word, and a negative one for others. ``word`` spreads the rows over tasks.
+    Common words go by number and others by a negative hash, without ``log``; -1 stands before
+    the first word. Only the end has the text's ``id``.
     """
     end = len(common)
 
@@ -62,56 +64,57 @@ def tokens(docs: DataFrame, common: dict[int, int], root: np.ndarray) -> DataFra
         def number_of(word: bytes) -> int:
             if len(numbers) >= 2 * COMMON_WORDS:
                 numbers.clear()
-            numbers[word] = k = common.get(key := word_key(word), -2 - (key & 0x3FFFFFFF))
+            numbers[word] = k = common.get(key := word_key(word), rare_number(key))
             return k
 
         def rows(ids, flags, keys, texts):
             for id_, flag, key, text in zip(ids, flags, keys, texts):
-                words = words_of(text)
-                codes = [numbers[w] if w in numbers else number_of(w) for w in words]
-                codes += [end, -1]
-                code = np.array(codes[:-1])
-                yield key, key, flag, id_, 1, len(code), float(root[code[code >= 0]].sum()), None, None, None, 0.0, 0.0
-                for i in np.flatnonzero(code < 0).tolist():
-                    x, y = codes[i + 1], codes[i + 2]
-                    px, py = (float(root[k]) if k >= 0 else 0.0 for k in (x, y))
-                    yield key, word_key(words[i]), flag, None, 0, 0, 0.0, codes[i - 1] if i else -1, x, y, px, py
+                codes = [numbers[w] if w in numbers else number_of(w) for w in words_of(text)]
+                code = np.array([-1, -1, *codes, end], np.int64)
+                log = np.where(code >= 0, root[np.maximum(code, 0)], np.nan)
+                for i in range(2, len(code), PIECE):
+                    j = min(i + PIECE, len(code))
+                    yield key, flag, id_, code[i - 2 : j - 2], code[i - 1 : j - 1], code[i:j], log[i:j]
 
         return rows
 
     id_type = docs.schema["id"].dataType.simpleString()
-    return map_rows(
+    pieces = map_rows(
         docs.select("id", "learns", F.xxhash64("id", "text").alias("key"), "text"),
-        f"key long, word long, learns boolean, id {id_type}, copies int, n_tokens int, common double, "
-        "before int, after int, later int, after_log double, later_log double",
+        f"key long, learns boolean, id {id_type}, before array<long>, last array<long>, word array<long>, log array<double>",
         start,
     )
+    each = pieces.select("key", "learns", "id", F.inline(F.arrays_zip("before", "last", "word", "log")))
+    return each.withColumn("id", F.when(F.col("word") == end, F.col("id"))).withColumn("log", F.nanvl("log", F.lit(None)))
+
+
+def rare_number(key: int) -> int:
+    """A number below -1 for the hash of a word that isn't common."""
+    return -2 - (key & (1 << 62) - 1)
 
 
-def with_context(rows: DataFrame, name: str, context: list[str], following: str) -> DataFrame:
+def with_context(rows: DataFrame, name: str, context: list[str]) -> DataFrame:
     """Add what a context adds to the log10 probability of the word after it; null if it isn't retained.
 
     The next word's count is smoothed with the root's probability, which weighs as much as
-    the number of different words seen after the context. Uncommon words are left to the root.
-    A context is retained if its distribution diverges enough from the root's.
+    the number of different words seen after the context. A context is retained if its
+    distribution diverges enough from the root's, however frequent it is.
+
+    Counts are summed within each task first, and by context and next word, so a frequent
+    context is spread over tasks until only its sums are left.
     """
-    whole, part = Window.partitionBy("word", *context), Window.partitionBy("word", *context, following)
-    log = F.col(f"{following}_log")
-    seen = F.when(F.col("learns") & (F.col(following) >= 0), 1.0).otherwise(0.0)
-    counted = (
-        rows.withColumn("seen", seen)
-        .withColumn("pair", F.sum("seen").over(part))
-        .withColumn("all", F.sum("seen").over(whole))
-        .withColumn("kinds", F.sum(F.coalesce(F.try_divide("seen", "pair"), F.lit(0.0))).over(whole))
+    pairs = rows.groupBy(*context, "word").agg(
+        F.sum(F.col("learns").cast("long")).alias("pair"), F.max("log").alias("log")
     )
-    room = F.col("all") + F.col("kinds")
-    listed = F.log10(F.try_divide(F.col("pair") + F.col("kinds") * F.pow(F.lit(10.0), log), room)) - log
-    gain = F.when(F.col(following) >= 0, listed).otherwise(F.log10(F.try_divide("kinds", room)))
-    bits = F.sum(F.when(F.col("seen") > 0, F.col("gain")).otherwise(0.0)).over(whole) * float(np.log2(10))
-    kept = (F.col("all") > 0) & (bits >= GAIN * F.col("kinds"))
-    return counted.withColumn("gain", gain).withColumn(name, F.when(kept, F.col("gain"))).drop(
-        "seen", "pair", "all", "kinds", "gain"
+    n, log = F.col("pair"), F.col("log")
+    bits = n * (F.log2(n) - log * float(np.log2(10)))
+    sums = pairs.where(n > 0).groupBy(*context).agg(
+        F.sum("pair").alias("all"), F.count("pair").alias("kinds"), F.sum(bits).alias("bits")
     )
+    kept = sums.where(F.col("bits") - F.col("all") * F.log2("all") >= GAIN * F.col("kinds")).drop("bits")
+    share = (n + F.col("kinds") * F.pow(F.lit(10.0), log)) / (F.col("all") + F.col("kinds"))
+    gains = pairs.join(kept, context).select(*context, "word", (F.log10(share) - log).alias(name))
+    return rows.join(gains, [*context, "word"], "left")
 
 
 def score_texts(df: DataFrame, learns: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -121,10 +124,7 @@ def score_texts(df: DataFrame, learns: Column, id_col: str = "doc_id", text_col:
     Tokens are the words and one end, so null and empty texts have one token. The tree's root
     gives a token (c + 1) / (N + V + 1) by its training count, and ``base_score`` is the
     text's log10 probability by the root alone. ``score`` takes the longest retained context of
-    up to two words in which an uncommon word stands; contexts of common words alone say
-    too little about what follows. Repeated rows stay repeated.
-
-    Uncommon words are by definition in few places each, so no task gathers a frequent one.
+    up to two words, where the start of the text counts as a word. Repeated rows stay repeated.
     """
     ensure_checkpoint_dir(df.sparkSession)
     docs = df.select(
@@ -141,22 +141,23 @@ def score_texts(df: DataFrame, learns: Column, id_col: str = "doc_id", text_col:
     root = np.log10((np.r_[top.n.to_numpy(np.float64), ends] + 1) / room)
     rows = tokens(docs, {w: i for i, w in enumerate(top.word.tolist())}, root)
 
-    rows = rows.join(counts, "word", "left")
-    rows = with_context(rows, "one", [], "after")
-    rows = with_context(rows, "two", ["before"], "after")
-    rows = with_context(rows, "ahead", ["after"], "later")
-    word = F.col("before").isNotNull()
-    own = F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(room))
-    next_but_one = F.when(F.col("after") >= 0, F.coalesce("ahead", F.lit(0.0))).otherwise(0.0)
-    gain = F.coalesce("two", "one", F.lit(0.0)) + next_but_one
+    number = F.lit(-2) - F.col("word").bitwiseAND(F.lit((1 << 62) - 1))
+    own = counts.select(number.alias("word"), "n", F.log10((F.col("n") + 1) / F.lit(room)).alias("own"))
+    rare = rows.where("log is null").join(own, "word").withColumn("log", F.col("own")).drop("own")
+    folder = work_path(df.sparkSession, "words")
+    rows.where("log is not null").withColumn("n", F.lit(None).cast("long")).unionByName(rare).write.parquet(folder)
+    rows = df.sparkSession.read.parquet(folder)
+
+    rows = with_context(rows, "one", ["last"])
+    rows = with_context(rows, "two", ["before", "last"])
     texts = rows.groupBy("key").agg(
         F.max("id").alias("id"),
         F.max("learns").alias("learns"),
-        F.sum("copies").alias("copies"),
-        F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.when(word & (F.coalesce("n", F.lit(0)) == 0), 1).otherwise(0)).alias("unknown"),
-        F.sum(F.col("common") + F.when(word, own).otherwise(0.0)).alias("base"),
-        F.sum(F.when(word, gain).otherwise(0.0)).alias("gain"),
+        F.count_if(F.col("word") == len(top)).alias("copies"),
+        F.count("word").alias("n_tokens"),
+        F.count_if(F.col("n") == 0).alias("unknown"),
+        F.sum("log").alias("base"),
+        F.sum(F.coalesce("two", "one", F.lit(0.0))).alias("gain"),
     )
     share = lambda c: F.col(c) / F.col("copies")
     known = share("n_tokens") - share("unknown") - int(ends == 0)

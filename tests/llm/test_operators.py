@@ -65,6 +65,41 @@ def test_scores_use_the_counts_of_the_texts_learnt_from(spark):
     assert all(r.score < 0 for r in rows)
 
 
+def test_scores_use_contexts_of_common_and_rare_words_alike(spark):
+    follows = dict(zip(WORDS, WORDS[1:] + WORDS[:1]))
+    r = random.Random(4)
+    values = ["", "river stone unheard"]
+    for i in range(60):
+        words = [r.choice(WORDS)]
+        for _ in range(60):
+            words.append(follows[words[-1]] if r.random() < 0.8 else r.choice([*WORDS, f"rare{r.randrange(300)}"]))
+            follows.setdefault(words[-1], "lamp")
+        values.append(" ".join(words))
+    df = spark.createDataFrame(list(enumerate(values)), "doc_id long, text string")
+    rows = {x.id: x for x in suffix_tree.score_texts(df, F.col("doc_id") % 3 != 0).collect()}
+
+    data = {i: ["<", "<", *t.split(), ">"] for i, t in enumerate(values)}
+    learnt = [w for i, w in data.items() if i % 3]
+    count = Counter(x for w in learnt for x in w[2:])
+    root = lambda x: (count[x] + 1) / (sum(count.values()) + len(count) + 1)
+    after = {}
+    for w in learnt:
+        for k in range(2, len(w)):
+            for context in (w[k - 1 : k], w[k - 2 : k]):
+                after.setdefault(tuple(context), Counter())[w[k]] += 1
+
+    def chance(context, x):
+        seen = after.get(tuple(context), Counter())
+        total, kinds = sum(seen.values()), len(seen)
+        if seen and sum(n * np.log2(n / total / root(y)) for y, n in seen.items()) >= suffix_tree.GAIN * kinds:
+            return (seen[x] + kinds * root(x)) / (total + kinds)
+        return chance(context[1:], x) if len(context) > 1 else root(x)
+
+    for i, w in data.items():
+        assert rows[i].score == pytest.approx(sum(np.log10(chance(w[k - 2 : k], w[k])) for k in range(2, len(w))))
+    assert sum(x.score - x.base_score for i, x in rows.items() if i % 3 == 0) > 100
+
+
 def test_main_text_keeps_short_paragraphs_and_drops_furniture():
     article = "<article><h1>Tin &amp; glass</h1><p>%s</p><p>Of.</p><p>More<b>over</b>\n %s" % (sentence(1, 60), sentence(2, 50))
     page = (

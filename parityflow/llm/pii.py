@@ -91,6 +91,7 @@ class Graph:
     All other words can't be personal data, so they are left out: a fixed label sends the same
     message to each neighbour. ``chain`` links words that follow each other;
     ``skip`` links each word to the last one before it in the text with the same digits or letters.
+    ``match`` links it to the first such word inside a base match, unless ``skip`` does so to any.
     """
 
     text_of: list[int]
@@ -99,14 +100,15 @@ class Graph:
     known: np.ndarray
     chain: np.ndarray
     skip: np.ndarray
+    match: np.ndarray
 
 
 def build(texts: list[str], bases: list[list[Span]]) -> Graph:
-    text_of, spans, inputs, known, chain, skip = [], [], [], [], [], []
+    text_of, spans, inputs, known, chain, skip, match = [], [], [], [], [], [], []
     for k, (text, base) in enumerate(zip(texts, bases)):
         if not HINT.search(text):
             continue
-        before, last, at = {}, -2, 0
+        mentions, last, at = {}, -2, 0
         for place, m in enumerate(WORD.finditer(text)):
             if not HINT.search(word := m[0]):
                 continue
@@ -115,9 +117,10 @@ def build(texts: list[str], bases: list[list[Span]]) -> Graph:
                 chain.append((node - 1, node))
             last = place
             key = word.lower() if "@" in word else re.sub("[^0-9]", "", word)
-            if key in before:
-                skip.append((before[key], node))
-            before[key] = node
+            same = mentions.setdefault(key, [])
+            if same:
+                skip.append((same[-1], node))
+            same.append(node)
             while at < len(base) and base[at][2] <= m.start():
                 at += 1
             label = next((1 + KINDS.index(s[0]) for s in base[at : at + 4] if s[1] < m.end() and s[2] > m.start()), 0)
@@ -127,7 +130,12 @@ def build(texts: list[str], bases: list[list[Span]]) -> Graph:
             spans.append(m.span())
             inputs.append(row)
             known.append(label)
-    pairs = [np.array(e, np.int64).reshape(-1, 2) for e in (chain, skip)]
+        for same in mentions.values():
+            sure = next((node for node in same if known[node]), None)
+            for i, node in enumerate(same if sure is not None else []):
+                if not any(known[near] for near in same[max(i - 1, 0) : i + 2]):
+                    match.append((min(sure, node), max(sure, node)))
+    pairs = [np.array(e, np.int64).reshape(-1, 2) for e in (chain, skip, match)]
     return Graph(text_of, spans, np.array(inputs).reshape(-1, TOKEN_FEATURES), np.array(known, np.int64), *pairs)
 
 
@@ -142,18 +150,18 @@ class Crf:
     def marginals(self, graph: Graph, rounds: int = 8) -> np.ndarray:
         """Label probabilities by loopy sum-product, over the graphs of many texts at once.
 
-        Words inside a base match keep its label, so their evidence reaches every
-        other mention of the same value in the text.
+        Words inside a base match keep its label, and every other mention of the same value
+        in the text is linked to one of them, however far away it is.
         """
         scores = graph.inputs @ self.unary
         fixed = graph.known > 0
-        scores[fixed] = -30
+        scores[fixed] = -np.inf
         scores[fixed, graph.known[fixed]] = 0
-        edges = [(graph.chain, self.chain), (graph.skip, self.skip)]
+        edges = [(graph.chain, self.chain), (graph.skip, self.skip), (graph.match, self.skip)]
         source = np.concatenate([x for pairs, _ in edges for x in (pairs[:, 0], pairs[:, 1])])
         target = np.concatenate([x for pairs, _ in edges for x in (pairs[:, 1], pairs[:, 0])])
         table = np.concatenate([np.broadcast_to(t, (len(p), LABELS, LABELS)) for p, w in edges for t in (w, w.T)])
-        sizes = [len(graph.chain)] * 2 + [len(graph.skip)] * 2
+        sizes = [len(pairs) for pairs, _ in edges for _ in range(2)]
         starts = np.cumsum([0, *sizes])
         back = np.concatenate([np.arange(n) + starts[i ^ 1] for i, n in enumerate(sizes)]).astype(np.int64)
         messages = np.zeros((len(source), LABELS))

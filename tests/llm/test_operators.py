@@ -153,6 +153,17 @@ def test_model_adds_cards_that_a_pattern_loses(spark):
     assert clean == "pay [CARD] [CARD] now"
 
 
+def test_a_match_reaches_all_mentions_of_its_value():
+    # A test card number, made up for the test.
+    text = " and ".join(["4111111111111111"] * 60)
+    unary = np.zeros((pii.TOKEN_FEATURES, pii.LABELS))
+    unary[0, 0] = 1
+    crf = pii.Crf(unary, np.zeros((pii.LABELS, pii.LABELS)), 3 * np.eye(pii.LABELS))
+    for start in (0, 59 * 21):
+        found = crf.marginals(pii.build([text], [[("card", start, start + 16)]])).argmax(1)
+        assert found.tolist() == [1 + pii.KINDS.index("card")] * 60
+
+
 def test_tiles_find_whole_and_reordered_passages_only(spark):
     passage = " ".join(f"w{i}" for i in range(40))
     words = passage.split()

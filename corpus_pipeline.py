@@ -20,9 +20,12 @@ LEAST_SURE = 0.5
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters, and longer ones that fit no language of the corpus.
 
-    Short texts in a real language can be ambiguous, so they stay.
+    Short texts in a real language can be ambiguous, so they stay. If no document has a known
+    language, all with letters stay.
     """
     net = langid.fit(docs)
+    if not net.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("_found", langid.identify(net)("text"))
     unlikely = (F.length("text") >= ENOUGH) & (F.col("_found.score") < LEAST_SURE)
     return found.where((F.col("_found.lang_pred") != "und") & ~unlikely).drop("_found")

@@ -43,7 +43,7 @@ class ByteNet:
 
     def predict(self, text: str) -> tuple[str, float]:
         """The language and its probability, from the mean over all windows of the text."""
-        if not any(map(str.isalpha, text)):
+        if not self.languages or not any(map(str.isalpha, text)):
             return "und", 0.0
         windows = cut(text)
         total = sum(self.logits(windows[i : i + TOGETHER]).sum(0) for i in range(0, len(windows), TOGETHER))
@@ -112,13 +112,14 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per
 
     The texts are a random sample with a fixed seed, and the window starts at a place that
     the text's hash gives, so what comes to the driver is about 300 kB for each language,
-    whatever the size of the table. Rows without a language or without text are left out.
+    whatever the size of the table. Rows without a language or without text are left out; if
+    no others are there, the network knows no language and finds ``und`` everywhere.
     """
     text, lang = F.col(text_col), F.col(lang_col)
     rows = labelled.where(lang.isNotNull() & (F.trim(text) != "")).select(lang.alias("lang"), text.alias("text"))
     shares = {r.lang: min(1.0, per_language / r["count"]) for r in rows.groupBy("lang").count().collect()}
     if not shares:
-        raise ValueError("no labelled text to learn languages from")
+        return ByteNet([], [], *[np.zeros(0, np.float32)] * 3)
     start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - WINDOW + 1, F.lit(1))).cast("int") + 1
     part = F.substring(F.col("text"), start, F.lit(WINDOW)).alias("part")
     sample = rows.sampleBy("lang", shares, seed=7).select("lang", part).toPandas().sort_values(["lang", "part"])

@@ -142,7 +142,8 @@ def fit(
     """Train on a random sample of about ``rows`` labelled texts of up to ``longest`` characters.
 
     Labels are sampled first, so only the chosen texts leave the scan. An id with labels
-    that disagree counts with the larger one; null labels are left out.
+    that disagree counts with the larger one; null labels are left out. Without texts of both
+    kinds there is nothing to tell apart, and every text scores 0.5.
     """
     known = labels.where(F.col(label_col).isNotNull())
     some = known.sample(min(1.0, rows / max(1, known.count())), seed=7)
@@ -152,7 +153,7 @@ def fit(
     )
     sample = texts.join(chosen, "id").select("id", "text", "label").toPandas().sort_values(["id", "text"])
     if sample.label.nunique() < 2:
-        raise ValueError("quality needs labelled texts of both kinds")
+        return Machine(np.zeros(1), np.zeros(SIZE), np.zeros((SIZE, FACTORS)))
     return train(sample.text.tolist(), sample.label.tolist())
 
 

@@ -216,8 +216,20 @@ def test_quality_and_language_learn_from_few_texts(spark):
     labels = df.select("doc_id", (F.col("lang") == "aa").cast("int").alias("quality"))
     scored = df.withColumn("s", quality.score(quality.fit(df, labels))("text")).collect()
     assert all((x.s > 0.5) == (x.lang == "aa") for x in scored if x.lang) and all(0 <= x.s <= 1 for x in scored)
-    with pytest.raises(ValueError):
-        langid.fit(df.limit(0))
+
+
+def test_nothing_to_learn_from_gives_a_defined_result(spark, tmp_path):
+    import corpus_pipeline
+
+    df = spark.createDataFrame([(1, "some words", None), (2, "12", None)], "doc_id long, text string, lang string")
+    for docs in (df, df.limit(0)):
+        found = docs.select(langid.identify(langid.fit(docs))("text").alias("x")).select("x.*").collect()
+        assert [tuple(x) for x in found] == [("und", 0.0)] * docs.count()
+    assert [x.doc_id for x in corpus_pipeline.known_language(spark, df, str(tmp_path)).collect()] == [1]
+    for kinds in ([], [(1, 1)], [(1, 0), (2, 0)]):
+        labels = spark.createDataFrame(kinds, "doc_id long, quality int")
+        scores = {x.s for x in df.select(quality.score(quality.fit(df, labels))("text").alias("s")).collect()}
+        assert len(scores) == 1 and 0 <= scores.pop() <= 1
 
 
 def test_neighbours_recall(spark):

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parityflow.llm import bpe, html, langid, neighbours, pii, quality, repeats, simhash, suffix_tree, tiling
+from parityflow.llm import alignment, bpe, html, langid, neighbours, pii, quality, repeats, simhash, suffix_tree, tiling
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -112,3 +115,16 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in each document, and how common their links are."""
+    folder = os.environ["TOKENIZER_DIR"]
+    aligned = alignment.align(
+        table(spark, data_dir, "documents"),
+        partial(alignment.byte_level_tokens, f"{folder}/byte_bpe_50k.json"),
+        partial(alignment.piece_tokens, f"{folder}/piece_bpe_32k.model"),
+    )
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    counted = alignment.count_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return counted.withColumnRenamed("id", "doc_id")

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parityflow.llm import alignment, bpe, html, langid, neighbours, pii, quality, repeats, simhash, suffix_tree, tiling
+from parityflow.llm import alignment, bpe, forest, html, langid, neighbours, pii, quality, repeats, simhash, suffix_tree, tiling
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -128,3 +128,9 @@ def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
     counted = alignment.count_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
     return counted.withColumnRenamed("id", "doc_id")
+
+
+def shingle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by 80 % shared shingles of four words, and which document of each to keep."""
+    found = forest.near_duplicates(table(spark, data_dir, "documents"), shingle=4, percent=80)
+    return found.withColumnRenamed("id", "doc_id").withColumn("kept", F.col("doc_id") == F.col("component_id"))

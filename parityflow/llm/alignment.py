@@ -20,6 +20,8 @@ from parityflow.session import ensure_checkpoint_dir
 BLOCK_LINKS = 4_000_000
 #: Slices whose links a task remembers, as most recur.
 KNOWN_SLICES = 200_000
+#: Characters that go to the tokenizers at once, as their results take some hundred bytes a token.
+AT_ONCE = 1 << 19
 
 Encode = Callable[[list[str]], list[list[int]]]
 
@@ -56,6 +58,17 @@ def piece_tokens(path: str) -> tuple[Encode, list[bytes]]:
     return lambda texts: model.encode(texts, num_threads=1), tokens
 
 
+def portions(texts: list[str]) -> Iterator[slice]:
+    """Cut a list of texts so that each portion but single long texts has ``AT_ONCE`` characters at most."""
+    start = total = 0
+    for i, text in enumerate(texts):
+        total += len(text)
+        if total > AT_ONCE and i > start:
+            yield slice(start, i)
+            start, total = i, len(text)
+    yield slice(start, len(texts))
+
+
 def slices(a: tuple[int, ...], b: tuple[int, ...], size_a: list[int], size_b: list[int]) -> Iterator[tuple]:
     """Cut two token lists of the same bytes wherever a token of both ends.
 
@@ -137,7 +150,9 @@ def align(
 
         def rows(ids, texts):
             texts = [t or "" for t in texts]
-            for i, text, a, b in zip(ids, texts, encode_a(texts), encode_b(texts)):
+            encoded = ((encode_a(texts[p]), encode_b(texts[p])) for p in portions(texts))
+            tokens = itertools.chain.from_iterable(zip(*pair) for pair in encoded)
+            for i, text, (a, b) in zip(ids, texts, tokens):
                 whole = b" " + text.encode()
                 if not text or any(b"".join(map(t.__getitem__, x)) != whole for t, x in ((tokens_a, a), (tokens_b, b))):
                     yield i, 0, 0, 0, 0, "", block, b"", b"", None

@@ -3,23 +3,29 @@
 from __future__ import annotations
 
 import itertools
-import os
+import json
+import re
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parityflow.llm.batches import map_rows
+from parityflow.llm.bpe import SPLIT
 from parityflow.session import ensure_checkpoint_dir
 
 #: Links after which a task starts a new block of documents; the memory for a block follows from it.
 BLOCK_LINKS = 4_000_000
-#: Slices whose links a task remembers, as most recur.
-KNOWN_SLICES = 200_000
+#: Characters of the words whose tokens a task remembers, as most recur.
+KNOWN_CHARACTERS = 4_000_000
+#: Where texts are cut before encoding: a space between two characters that aren't white space.
+WORD_START = re.compile(r"(?<=\S) (?=\S)")
 #: Characters that go to the tokenizers at once, as their results take some hundred bytes a token.
 AT_ONCE = 1 << 19
 
@@ -27,22 +33,23 @@ Encode = Callable[[list[str]], list[list[int]]]
 
 
 def byte_level_tokens(path: str) -> tuple[Encode, list[bytes]]:
-    """A byte-level BPE of a ``tokenizers`` file, applied to a space and the text, and the bytes of each token."""
-    from tokenizers import Tokenizer
+    """A byte-level BPE, applied to a space and the text, and the bytes of each token.
 
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    ``path`` is a ``tokenizers`` file whose ids rise in the order of the merges, so that they serve as ranks.
+    """
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
     # Printable bytes stand for themselves; the others for the characters from 256 on, in order.
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     byte_of = {chr(b): b for b in plain}
     byte_of |= {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(plain)))}
-    entries = sorted(tokenizer.get_vocab(with_added_tokens=True).items(), key=lambda e: e[1])
-    tokens = [b""] * (entries[-1][1] + 1)
-    for entry, i in entries:
-        tokens[i] = bytes(byte_of[c] for c in entry) if all(c in byte_of for c in entry) else entry.encode()
-    encode = lambda texts: [e.ids for e in tokenizer.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
-    return encode, tokens
+    special = {t["content"] for t in content["added_tokens"]}
+    ranks = {bytes(map(byte_of.__getitem__, t)): i for t, i in content["model"]["vocab"].items() if t not in special}
+    encoding = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, i in ranks.items():
+        tokens[i] = token
+    return lambda texts: [encoding.encode_ordinary(" " + t) for t in texts], tokens
 
 
 def piece_tokens(path: str) -> tuple[Encode, list[bytes]]:
@@ -69,23 +76,26 @@ def portions(texts: list[str]) -> Iterator[slice]:
     yield slice(start, len(texts))
 
 
-def slices(a: tuple[int, ...], b: tuple[int, ...], size_a: list[int], size_b: list[int]) -> Iterator[tuple]:
+def slices(a: list[int], b: list[int], size_a: list[int], size_b: list[int]) -> list[tuple[list[int], list[int]]]:
     """Cut two token lists of the same bytes wherever a token of both ends.
 
     The running ends of each list are the keys of a dictionary to the position after the token;
     the keys that both have, in order, are the cuts.
     """
-    after_a = dict(zip(itertools.accumulate(map(size_a.__getitem__, a)), itertools.count(1)))
-    after_b = dict(zip(itertools.accumulate(map(size_b.__getitem__, b)), itertools.count(1)))
-    i = j = 0
+    after_a = {end: i for i, end in enumerate(itertools.accumulate([size_a[t] for t in a]), 1)}
+    after_b = {end: i for i, end in enumerate(itertools.accumulate([size_b[t] for t in b]), 1)}
+    found, i, j = [], 0, 0
     for end in sorted(after_a.keys() & after_b.keys()):
         k, m = after_a[end], after_b[end]
-        yield a[i:k], b[j:m]
+        found.append((a[i:k], b[j:m]))
         i, j = k, m
+    return found
 
 
-def links(a: tuple[int, ...], b: tuple[int, ...], size_a: list[int], size_b: list[int]) -> list[tuple[int, int]]:
+def links(a: list[int], b: list[int], size_a: list[int], size_b: list[int]) -> list[tuple[int, int]]:
     """The pairs of tokens in one slice whose bytes overlap."""
+    if len(a) == len(b) == 1:
+        return [(a[0], b[0])]
     found, i, j, end_a, end_b = [], 0, 0, size_a[a[0]], size_b[b[0]]
     while True:
         found.append((a[i], b[j]))
@@ -100,7 +110,7 @@ def links(a: tuple[int, ...], b: tuple[int, ...], size_a: list[int], size_b: lis
 
 
 DOCUMENT = "n_a long, n_b long, n_groups long, n_links long, groups string, block long, links binary, times binary"
-BLOCK = "pairs array<struct<a: int, b: int, n: long>>"
+BLOCK = "pairs array<struct<at: int, a: int, b: int, n: long>>"
 
 
 def align(
@@ -118,6 +128,9 @@ def align(
     that either tokenizer doesn't give back exactly, have no tokens. Rows with equal or null ids stay
     apart, other columns are left out, and an empty table gives no rows.
 
+    Words are encoded once and remembered, which gives the same tokens as the whole text as long as
+    no token of either vocabulary reaches from one word into the next; otherwise texts are encoded whole.
+
     The remaining columns are for ``count_links``. Documents form blocks, and each block has one more
     row, with ``pairs``: the token ids linked in it. ``links`` and ``times`` (packed unsigned 32-bit
     integers) tell which of these a document has, and how often.
@@ -128,44 +141,58 @@ def align(
         (encode_a, tokens_a), (encode_b, tokens_b) = first(), second()
         size_a, size_b = list(map(len, tokens_a)), list(map(len, tokens_b))
         blocks = itertools.count(TaskContext.get().partitionId() << 32)
-        block, places, linked, known = next(blocks), {}, [], {}
-
-        def expand(a, b):
-            """Places of a slice's links in the block's list of pairs, and the slice as text."""
-            if len(known) >= KNOWN_SLICES:
-                known.clear()
-            at = tuple(places.setdefault(pair, len(places)) for pair in links(a, b, size_a, size_b))
-            known[a, b] = at, ",".join(map(str, a)) + "|" + ",".join(map(str, b))
-            return known[a, b]
+        # If no token has a space after a character that isn't white space, none reaches into the next word.
+        separable = not any(re.search(r"\S ", t.decode(errors="replace")) for t in (*tokens_a, *tokens_b))
+        block, linked, places, known, remembered = next(blocks), [], {}, {}, 0
+
+        def learn(words: list[str]) -> None:
+            """Align new words: tokens in each list, groups, groups as text, places of the links in ``places``."""
+            for word, a, b in zip(words, encode_a(words), encode_b(words)):
+                whole = b" " + word.encode()
+                if b"".join([tokens_a[t] for t in a]) != whole or b"".join([tokens_b[t] for t in b]) != whole:
+                    known[word] = None
+                    continue
+                cut = slices(a, b, size_a, size_b)
+                at = array("I", [places.setdefault(pair, len(places)) for s in cut for pair in links(*s, size_a, size_b)])
+                text = ";".join([f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in cut])
+                known[word] = len(a), len(b), len(cut), text, at.tobytes()
 
         def end_block():
             nonlocal block
-            times = np.bincount(np.concatenate(linked)).tolist()
-            pairs = [{"a": a, "b": b, "n": n} for (a, b), n in zip(places, times)]
+            times = np.bincount(np.concatenate(linked), minlength=len(places)).tolist()
+            pairs = [{"at": at, "a": a, "b": b, "n": n} for at, ((a, b), n) in enumerate(zip(places, times)) if n]
             row = (None,) * 6 + (block, None, None, pairs)
             block = next(blocks)
-            for held in (places, linked, known):
-                held.clear()
+            linked.clear()
             return row
 
         def rows(ids, texts):
-            texts = [t or "" for t in texts]
-            encoded = ((encode_a(texts[p]), encode_b(texts[p])) for p in portions(texts))
-            tokens = itertools.chain.from_iterable(zip(*pair) for pair in encoded)
-            for i, text, (a, b) in zip(ids, texts, tokens):
-                whole = b" " + text.encode()
-                if not text or any(b"".join(map(t.__getitem__, x)) != whole for t, x in ((tokens_a, a), (tokens_b, b))):
-                    yield i, 0, 0, 0, 0, "", block, b"", b"", None
-                    continue
-                found = [known.get(s) or expand(*s) for s in slices(tuple(a), tuple(b), size_a, size_b)]
-                linked.append(np.fromiter(itertools.chain.from_iterable(at for at, _ in found), np.uint32))
-                own, times = np.unique(linked[-1], return_counts=True)
-                yield (
-                    i, len(a), len(b), len(found), len(linked[-1]), ";".join([text for _, text in found]),
-                    block, own.tobytes(), times.astype(np.uint32).tobytes(), None,
-                )
-                if sum(map(len, linked)) >= BLOCK_LINKS:
-                    yield end_block()
+            nonlocal remembered
+            for part in portions(texts := [t or "" for t in texts]):
+                cut = [(WORD_START.split(t) if separable else [t]) if t else [] for t in texts[part]]
+                new = [w for w in dict.fromkeys(itertools.chain.from_iterable(cut)) if w not in known]
+                learn(new)
+                remembered += sum(map(len, new))
+                for i, words in zip(ids[part], cut):
+                    found = [known[w] for w in words]
+                    if not found or None in found:
+                        yield i, 0, 0, 0, 0, "", block, b"", b"", None
+                        continue
+                    n_a, n_b, n_groups, groups, at = zip(*found)
+                    linked.append(np.frombuffer(b"".join(at), np.uint32))
+                    own, times = np.unique(linked[-1], return_counts=True)
+                    yield (
+                        i, sum(n_a), sum(n_b), sum(n_groups), len(linked[-1]), ";".join(groups),
+                        block, own.tobytes(), times.astype(np.uint32).tobytes(), None,
+                    )
+                    if sum(map(len, linked)) >= BLOCK_LINKS:
+                        yield end_block()
+                if remembered > KNOWN_CHARACTERS:
+                    if linked:
+                        yield end_block()
+                    known.clear()
+                    places.clear()
+                    remembered = 0
             if not ids and linked:
                 yield end_block()
 
@@ -186,7 +213,7 @@ def count_links(aligned: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(aligned.sparkSession)
     aligned = aligned.checkpoint()
     docs = aligned.where("pairs IS NULL").drop("pairs")
-    pairs = aligned.select("block", F.posexplode("pairs").alias("at", "pair")).select("block", "at", "pair.*")
+    pairs = aligned.select("block", F.explode("pairs").alias("pair")).select("block", "pair.*")
     counts = pairs.groupBy("a", "b").agg(F.sum("n").alias("count"))
     most = counts.groupBy("b").agg(F.max("count").alias("most"))
     found = pairs.join(counts.join(most, "b"), ["a", "b"]).select(
@@ -197,7 +224,7 @@ def count_links(aligned: DataFrame) -> DataFrame:
 
     def add_counts(texts: pa.Table, found: pa.Table) -> pa.Table:
         place = found["at"].to_numpy()
-        count, best = np.zeros((2, len(place)), np.int64)
+        count, best = np.zeros((2, place.max(initial=-1) + 1), np.int64)
         count[place], best[place] = found["count"].to_numpy(), found["best"].to_numpy()
         sums = []
         for links, times in zip(texts["links"].to_pylist(), texts["times"].to_pylist()):

@@ -64,6 +64,7 @@ SCHEMAS: dict[str, str] = {
         "alert_id string, throttle_key string, requested_at timestamp, subject string, "
         "send_ok boolean, received_at timestamp"
     ),
+    "source_records": "record_id string, source_name string, record_key string, changed_at timestamp, body string",
 }
 
 RUN_COLUMNS = [

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from parityflow.plans import alerts, dispatch, logs, migration, oracle, recon, runs
+from parityflow.plans import alerts, dispatch, feeds, logs, migration, oracle, recon, runs
 from tests.compare import diff, json_norm, rows_of_duck, rows_of_spark
 
 JOBS = {
@@ -81,6 +81,8 @@ JOBS = {
     "slow_invocations": logs.slow_invocations,
     "search_error_logs": logs.search_error_logs,
     "recent_logs": logs.recent_logs,
+    "incremental_feed_read": feeds.incremental_feed_read,
+    "silver_load_records": feeds.silver_load_records,
 }
 
 SQL = oracle.reference_sql()

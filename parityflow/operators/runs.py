@@ -32,12 +32,12 @@ def normalized_job_status(df: DataFrame) -> F.Column:
     return F.when(F.col("runner_type") == "Databricks", databricks).otherwise(F.col("job_status"))
 
 
-def classify_outcomes(observations: DataFrame) -> DataFrame:
+def classify_outcomes(observations: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Outcome of every distinct observation by the workflow's rules, first match wins.
 
     Unknown runner -> ERROR; trigger failure -> FINAL; poll cap reached -> ERROR
     (tested before the status, so a late success is an error); running -> LIVE;
-    anything else -> FINAL.
+    anything else -> FINAL. ``carry`` names more columns to keep.
     """
     obs = observations.distinct().withColumn("job_status_norm", normalized_job_status(observations))
     outcome = (
@@ -47,7 +47,7 @@ def classify_outcomes(observations: DataFrame) -> DataFrame:
         .when(F.col("job_status_norm") == "RUNNING", F.lit("LIVE"))
         .otherwise(F.lit("FINAL"))
     )
-    return obs.select("run_id", "observed_at", "poll_count", "runner_type", "job_status_norm", outcome.alias("outcome"))
+    return obs.select("run_id", "observed_at", "poll_count", "runner_type", "job_status_norm", outcome.alias("outcome"), *carry)
 
 
 def last_outcomes(classified: DataFrame) -> DataFrame:

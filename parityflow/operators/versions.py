@@ -8,6 +8,8 @@ text. Current state, exact versions and histories are derived views.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -96,11 +98,18 @@ def last_successful_start(jobs: DataFrame, runs: DataFrame, success: tuple[str,
     )
     best = cand.groupBy("job_id", "job_type").agg(F.max("__k").alias("__k"))
     keys = jobs.select("job_id", "job_type").dropDuplicates()
-    return keys.join(best, ["job_id", "job_type"], "left").select(
+    return null_safe_left_join(keys, best, ["job_id", "job_type"]).select(
         "job_id", "job_type", F.col("__k.s").alias("last_successful_start_time")
     )
 
 
+def null_safe_left_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join on ``keys`` where NULL keys match each other; the keys stay as they are on the left."""
+    named = right.withColumnsRenamed({k: f"__{k}" for k in keys})
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys])
+    return left.join(named, same, "left").drop(*[f"__{k}" for k in keys])
+
+
 def heartbeat_rows(latest: DataFrame, now_text: str) -> DataFrame:
     """A new version for each live run: copied state, version and heartbeat set to ``now``."""
     stamp = iso_seconds_z(F.to_timestamp(F.lit(now_text)))
@@ -138,10 +147,10 @@ def changed_since(source: DataFrame, marks: DataFrame, keys: list[str], change_c
     """Rows of ``source`` changed at or after their job's mark; all rows of a job whose mark is NULL.
 
     ``marks`` has one row per key with its high-water mark. For a single mark,
-    filter with a literal instead so the predicate reaches the scan.
+    filter with a literal instead so the predicate reaches the scan. NULL keys match each
+    other, so a job without a type has a mark too.
     """
-    m = marks.select(*keys, F.col(mark_col).alias("__mark"))
-    j = source.join(m, keys, "left")
+    j = null_safe_left_join(source, marks.select(*keys, F.col(mark_col).alias("__mark")), keys)
     return j.filter(F.col("__mark").isNull() | (F.col(change_col) >= F.col("__mark"))).drop("__mark")
 
 

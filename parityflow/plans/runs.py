@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parityflow.functions.time import iso_instant
+from parityflow.operators import closing as C
 from parityflow.operators import runs as R
 from parityflow.operators import versions as V
+from parityflow.operators.audit import append_audit
 from parityflow.plans.common import table
 from parityflow.session import ensure_checkpoint_dir, work_path
+from parityflow.sources.appended import AppendedTable
 from parityflow.sources.tables import RUN_COLUMNS, SCHEMAS
 
 
@@ -70,6 +73,46 @@ def append_heartbeats(spark: SparkSession, data_dir: str, store_path: str | None
     return rows
 
 
+AUDIT_RETENTION_SECONDS = 30 * 86_400
+
+
+def close_polled_runs(store: AppendedTable, observations: DataFrame, configs: DataFrame, out_root: str) -> DataFrame:
+    """Write the final status of polled runs to the run store and queue the jobs that follow a success.
+
+    Adds one entry to ``store``, with both, so that no reader sees a success without its followers; old rows stay as
+    they are. What the store has already isn't added again, so a repeated call adds nothing. Also writes
+    one audit row for each closed run, and the runs whose polls ended in an error. Returns the added
+    versions: each closed run, and each queued run with the position in its cause's list of next jobs.
+    """
+    ensure_checkpoint_dir(store.spark)
+    runs = store.read()
+    polls = C.final_polls(observations).checkpoint()
+    errors = polls.filter(F.col("outcome") == "ERROR").join(runs.select("run_id").distinct(), "run_id", "left_semi")
+    errors.select("run_id", "observed_at").write.mode("overwrite").parquet(f"{out_root}/poll_errors")
+    closed = C.closing_versions(runs, polls).checkpoint()
+    versions = closed.unionByName(C.queued_runs(closed, configs))
+    known = runs.select("run_id", iso_instant("last_updated_time").alias("at"))
+    new = versions.withColumn("at", iso_instant("last_updated_time")).join(known, ["run_id", "at"], "left_anti").drop("at").checkpoint()
+    if not new.isEmpty():
+        ended = new.filter(F.col("status") != "WAITING")
+        append_audit(
+            ended.select(
+                "run_id", F.col("last_updated_time").alias("time"), F.coalesce("job_id", F.lit("<unknown>")).alias("job_id"),
+                F.lit("UpdateJobStatus").alias("stage"),
+                F.when(F.col("status") == "COMPLETED", "SUCCESS").otherwise("FAILED").alias("status"),
+                (F.unix_seconds(iso_instant("last_updated_time")) + AUDIT_RETENTION_SECONDS).alias("delete_at"),
+            ),
+            f"{out_root}/audit",
+        )
+        store.append(new)
+    queued = F.col("status") == "WAITING"
+    attribute = lambda name: F.when(queued, F.col("custom_attributes")[name])
+    return new.select(
+        F.coalesce(attribute(C.CAUSE), "run_id").alias("source_run_id"), attribute(C.PLACE).cast("int").alias("position"),
+        "job_id", "job_type", "status",
+    )
+
+
 # Versions before this instant form the snapshot; the rest is the merged batch.
 MERGE_CUTOFF = "2026-03-01T00:00:00Z"
 

@@ -2,7 +2,7 @@
 
 The target is a snapshot table under the shared work folder: each load empties
 it by writing a complete new snapshot (the declared nine-column schema is the
-table definition and survives an empty load), inserts in files of at most 5,000
+table definition and survives an empty load), inserts in row groups of at most 5,000
 rows, checks the rows against the source and records one statistics row in the
 table's load history.
 """
@@ -27,8 +27,9 @@ from parityflow.operators.migrate import (
     map_by_position,
     upsert_by_key,
 )
+from parityflow.operators.repair import apply_changes, repair_changes
 from parityflow.plans.common import INSTRUMENT_KEY, INSTRUMENT_VALUES, instrument_source, instrument_target, table
-from parityflow.session import work_path
+from parityflow.session import ensure_checkpoint_dir, work_path
 from parityflow.sources.snapshots import SnapshotTable
 
 TABLE_NAME = "instrument_alt_ids"
@@ -156,6 +157,24 @@ def migrate_and_reconcile(spark: SparkSession, data_dir: str, target_path: str |
     return spark.read.parquet(path)
 
 
+def repair_instruments(source: DataFrame, target: SnapshotTable) -> DataFrame:
+    """Make the target equal its source, and return the changes that this took.
+
+    The target's old contents stay current until the repaired ones reconcile as all MATCH.
+    """
+    ensure_checkpoint_dir(target.spark)
+    changes = repair_changes(source, target.read(), INSTRUMENT_KEY, INSTRUMENT_VALUES).checkpoint()
+    apply_changes(target, TABLE_NAME, source, changes, INSTRUMENT_KEY, INSTRUMENT_VALUES)
+    return changes
+
+
+def instrument_target_repair(spark: SparkSession, data_dir: str, target_path: str | None = None) -> DataFrame:
+    """Take over the migrated instrument table and repair what differs from its source."""
+    target = instrument_table(spark, target_path)
+    full_refresh(instrument_target(spark, data_dir), target, TABLE_NAME, "taken_over")
+    return repair_instruments(instrument_source(spark, data_dir), target)
+
+
 def decode_typed_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exported typed-attribute payload items as typed rows."""
     return decode_items(table(spark, data_dir, "param_items"))

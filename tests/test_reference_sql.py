@@ -81,6 +81,7 @@ JOBS = {
     "slow_invocations": logs.slow_invocations,
     "search_error_logs": logs.search_error_logs,
     "recent_logs": logs.recent_logs,
+    "instrument_target_repair": migration.instrument_target_repair,
     "incremental_feed_read": feeds.incremental_feed_read,
     "silver_load_records": feeds.silver_load_records,
 }

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parityflow.functions.text import normalized_id
+from parityflow.operators.components import connected_components
 
 NATURAL_KEY = ["id_imnt", "id_typ_alt_imnt", "id_exch"]
 
@@ -26,12 +27,16 @@ def current_alt_ids(df: DataFrame) -> DataFrame:
     )
 
 
+def held_ids(current: DataFrame) -> DataFrame:
+    """Each normalised alternate id once for every instrument that holds it."""
+    x = current.select("id_typ_alt_imnt", "id_exch", normalized_id(F.col("id_imnt_alt")).alias("alt_id"), "id_imnt")
+    return x.filter(F.col("alt_id").isNotNull() & (F.col("alt_id") != "")).distinct()
+
+
 def alt_id_conflicts(current: DataFrame) -> DataFrame:
     """Normalised alternate ids held by two or more instruments for the same kind and exchange."""
-    x = current.select("id_typ_alt_imnt", "id_exch", normalized_id(F.col("id_imnt_alt")).alias("alt_id"), "id_imnt")
-    x = x.filter(F.col("alt_id").isNotNull() & (F.col("alt_id") != ""))
-    # Collapse repeats per instrument first so the distinct count is a plain count.
-    per_imnt = x.distinct()
+    # Repeats per instrument are gone, so the distinct count is a plain count.
+    per_imnt = held_ids(current)
     g = per_imnt.groupBy("id_typ_alt_imnt", "id_exch", "alt_id").agg(
         F.count(F.lit(1)).alias("instruments"),
         F.min("id_imnt").alias("min_id_imnt"),
@@ -40,6 +45,21 @@ def alt_id_conflicts(current: DataFrame) -> DataFrame:
     return g.filter(F.col("instruments") >= 2)
 
 
+def duplicate_groups(current: DataFrame) -> DataFrame:
+    """Instruments that are probably one and the same, as they share alternate ids directly or through others.
+
+    Returns ``id_imnt``, ``group_id`` (the smallest instrument of the group) and ``group_size``. The holders of an id are
+    each linked with the smallest of them, never pair by pair, so an id that very many share adds one link a holder.
+    """
+    ids = ["id_typ_alt_imnt", "id_exch", "alt_id"]
+    holders = held_ids(current)
+    shared = alt_id_conflicts(current).select(*[F.col(c).alias(f"s_{c}") for c in ids], F.col("min_id_imnt").alias("b"))
+    same = F.expr(" AND ".join(f"{c} <=> s_{c}" for c in ids))
+    groups = connected_components(holders.join(shared, same).select(F.col("id_imnt").alias("a"), "b"))
+    sizes = groups.groupBy("root").agg(F.count("*").alias("group_size"))
+    return groups.join(sizes, "root").select(F.col("node").alias("id_imnt"), F.col("root").alias("group_id"), "group_size")
+
+
 def lookup_alt_ids(lookups: DataFrame, current: DataFrame) -> DataFrame:
     """Resolve (id_typ_alt_imnt, alt_id) lookups as typed to instrument ids.
 

@@ -102,6 +102,11 @@ def alt_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return inst.alt_id_conflicts(current_alt_ids(spark, data_dir))
 
 
+def instrument_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of instruments linked, directly or through others, by shared alternate ids."""
+    return inst.duplicate_groups(current_alt_ids(spark, data_dir))
+
+
 def alt_id_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve the alternate ids typed into the target table to instrument ids."""
     lookups = instrument_target(spark, data_dir).filter(F.col("id_imnt_alt").isNotNull())

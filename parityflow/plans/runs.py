@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from parityflow.functions.time import iso_instant
 from parityflow.operators import closing as C
+from parityflow.operators import load
 from parityflow.operators import runs as R
 from parityflow.operators import versions as V
 from parityflow.operators.audit import append_audit
@@ -258,3 +259,8 @@ def late_status_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return late.select(
         "correlation_id", "ts", "status", "received_at", (lateness / F.lit(1_000_000)).cast("bigint").alias("lateness_seconds")
     )
+
+
+def cluster_load_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per compute cluster and day: the most runs at one time, and the hours that runs took together."""
+    return load.daily_load(load.run_intervals(_latest(spark, data_dir), table(spark, data_dir, "job_configs")))

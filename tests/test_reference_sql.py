@@ -82,6 +82,8 @@ JOBS = {
     "search_error_logs": logs.search_error_logs,
     "recent_logs": logs.recent_logs,
     "instrument_target_repair": migration.instrument_target_repair,
+    "instrument_duplicate_groups": recon.instrument_duplicate_groups,
+    "cluster_load_daily": runs.cluster_load_daily,
     "incremental_feed_read": feeds.incremental_feed_read,
     "silver_load_records": feeds.silver_load_records,
 }

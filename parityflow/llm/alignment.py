@@ -76,12 +76,14 @@ def portions(texts: list[str]) -> Iterator[slice]:
     yield slice(start, len(texts))
 
 
-def slices(a: list[int], b: list[int], size_a: list[int], size_b: list[int]) -> list[tuple[list[int], list[int]]]:
+def slices(a: tuple[int, ...], b: tuple[int, ...], size_a: list[int], size_b: list[int]) -> list[tuple]:
     """Cut two token lists of the same bytes wherever a token of both ends.
 
     The running ends of each list are the keys of a dictionary to the position after the token;
     the keys that both have, in order, are the cuts.
     """
+    if len(a) == 1 or len(b) == 1:
+        return [(a, b)]
     after_a = {end: i for i, end in enumerate(itertools.accumulate([size_a[t] for t in a]), 1)}
     after_b = {end: i for i, end in enumerate(itertools.accumulate([size_b[t] for t in b]), 1)}
     found, i, j = [], 0, 0
@@ -92,7 +94,7 @@ def slices(a: list[int], b: list[int], size_a: list[int], size_b: list[int]) ->
     return found
 
 
-def links(a: list[int], b: list[int], size_a: list[int], size_b: list[int]) -> list[tuple[int, int]]:
+def links(a: tuple[int, ...], b: tuple[int, ...], size_a: list[int], size_b: list[int]) -> list[tuple[int, int]]:
     """The pairs of tokens in one slice whose bytes overlap."""
     if len(a) == len(b) == 1:
         return [(a[0], b[0])]
@@ -143,31 +145,36 @@ def align(
         blocks = itertools.count(TaskContext.get().partitionId() << 32)
         # If no token has a space after a character that isn't white space, none reaches into the next word.
         separable = not any(re.search(r"\S ", t.decode(errors="replace")) for t in (*tokens_a, *tokens_b))
-        block, linked, places, known, remembered = next(blocks), [], {}, {}, 0
+        block, linked, size, places, parts, known, remembered = next(blocks), [], 0, {}, {}, {}, 0
+
+        def describe(part: tuple) -> tuple[str, bytes]:
+            """A group as text, and the places of its links in ``places``."""
+            at = array("I", [places.setdefault(pair, len(places)) for pair in links(*part, size_a, size_b)])
+            parts[part] = "|".join([",".join(map(str, ids)) for ids in part]), at.tobytes()
+            return parts[part]
 
         def learn(words: list[str]) -> None:
-            """Align new words: tokens in each list, groups, groups as text, places of the links in ``places``."""
+            """Align new words: tokens in each list, groups, groups as text, places of their links."""
             for word, a, b in zip(words, encode_a(words), encode_b(words)):
                 whole = b" " + word.encode()
                 if b"".join([tokens_a[t] for t in a]) != whole or b"".join([tokens_b[t] for t in b]) != whole:
                     known[word] = None
                     continue
-                cut = slices(a, b, size_a, size_b)
-                at = array("I", [places.setdefault(pair, len(places)) for s in cut for pair in links(*s, size_a, size_b)])
-                text = ";".join([f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in cut])
-                known[word] = len(a), len(b), len(cut), text, at.tobytes()
+                found = [parts.get(part) or describe(part) for part in slices(tuple(a), tuple(b), size_a, size_b)]
+                text, at = zip(*found)
+                known[word] = len(a), len(b), len(found), ";".join(text), b"".join(at)
 
         def end_block():
-            nonlocal block
+            nonlocal block, size
             times = np.bincount(np.concatenate(linked), minlength=len(places)).tolist()
             pairs = [{"at": at, "a": a, "b": b, "n": n} for at, ((a, b), n) in enumerate(zip(places, times)) if n]
             row = (None,) * 6 + (block, None, None, pairs)
-            block = next(blocks)
+            block, size = next(blocks), 0
             linked.clear()
             return row
 
         def rows(ids, texts):
-            nonlocal remembered
+            nonlocal remembered, size
             for part in portions(texts := [t or "" for t in texts]):
                 cut = [(WORD_START.split(t) if separable else [t]) if t else [] for t in texts[part]]
                 new = [w for w in dict.fromkeys(itertools.chain.from_iterable(cut)) if w not in known]
@@ -180,18 +187,19 @@ def align(
                         continue
                     n_a, n_b, n_groups, groups, at = zip(*found)
                     linked.append(np.frombuffer(b"".join(at), np.uint32))
+                    size += len(linked[-1])
                     own, times = np.unique(linked[-1], return_counts=True)
                     yield (
                         i, sum(n_a), sum(n_b), sum(n_groups), len(linked[-1]), ";".join(groups),
                         block, own.tobytes(), times.astype(np.uint32).tobytes(), None,
                     )
-                    if sum(map(len, linked)) >= BLOCK_LINKS:
+                    if size >= BLOCK_LINKS:
                         yield end_block()
                 if remembered > KNOWN_CHARACTERS:
                     if linked:
                         yield end_block()
-                    known.clear()
-                    places.clear()
+                    for held in (known, parts, places):
+                        held.clear()
                     remembered = 0
             if not ids and linked:
                 yield end_block()

@@ -9,6 +9,7 @@ run's payload and audits every stage.
 from __future__ import annotations
 
 import logging
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from parityflow.operators.migrate import decode_typed_items as decode_items
 from parityflow.operators.resolve import audit_rows, resolve_requests
 from parityflow.plans.common import table
 from parityflow.session import ensure_checkpoint_dir, work_path
+from parityflow.sources.appended import AppendedTable
 from parityflow.sources.tables import read_table, table_exists
 
 log = logging.getLogger(__name__)
@@ -139,7 +141,8 @@ def _route(runner: F.Column) -> F.Column:
 
 
 def _dispatch(spark, data_dir) -> tuple[DataFrame, DataFrame]:
-    resolved = _resolved(spark, data_dir)
+    ensure_checkpoint_dir(spark)
+    resolved = _resolved(spark, data_dir).checkpoint()
     ok = resolved.filter(F.col("error").isNull()).select(
         "request_id", "run_id", "job_id", "job_type", "requested_at", F.col("job_config.job_runner.type").alias("runner_type")
     )
@@ -157,40 +160,48 @@ DISPATCH_COLUMNS = [
 ]
 
 
-def dispatch_run_requests(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
-    """Resolve, run pre-steps, route, store payloads and audit; returns the dispatched requests."""
-    ensure_checkpoint_dir(spark)
+def dispatch_run_requests(spark: SparkSession, data_dir: str, out_root: str | None = None, now: int = RUN_NOW_EPOCH) -> DataFrame:
+    """Resolve, run pre-steps, route, store payloads and audit; returns the dispatched requests.
+
+    Rejects, launches and dispatched requests go to folders of this run, named by its time: another run
+    leaves them alone, and repeating a run replaces just its own.
+    """
     root = out_root or work_path(spark, "dispatch")
+    own = lambda name: f"{root}/{name}/run_at={now}"
     resolved, out = _dispatch(spark, data_dir)
     out = out.checkpoint()
-    resolved = resolved.checkpoint()
-    resolved.filter(F.col("error").isNotNull()).select(*RESOLVE_COLUMNS).write.mode("append").parquet(root + "/rejected")
-    A.append_audit(audit_rows(resolved, RUN_NOW, "GetConfig"), root + "/audit")
-    A.append_audit(audit_rows(out.withColumn("error", F.lit(None).cast("string")), RUN_NOW, "PreStepsProcessor"), root + "/audit")
-    store = _store(spark, data_dir, out)
-    store.write.mode("overwrite").parquet(root + "/payload_store")
+    resolved.filter(F.col("error").isNotNull()).select(*RESOLVE_COLUMNS).write.mode("overwrite").parquet(own("rejected"))
+    stamp = datetime.fromtimestamp(now, timezone.utc).isoformat()
+    A.append_audit(audit_rows(resolved, stamp, "GetConfig"), root + "/audit")
+    A.append_audit(audit_rows(out.withColumn("error", F.lit(None).cast("string")), stamp, "PreStepsProcessor"), root + "/audit")
+    put_payloads(spark, data_dir, out, root + "/payload_store", now)
     # Launch records follow the payload store, so every recorded launch finds its payload.
     launches = out.filter(F.col("route") != "UNKNOWN_RUNNER").select(
-        "request_id", "run_id", "route", F.to_timestamp(F.lit(RUN_NOW)).alias("launched_at")
+        "request_id", "run_id", "route", F.timestamp_seconds(F.lit(now)).alias("launched_at")
     )
-    launches.write.mode("overwrite").parquet(root + "/launches")
-    out.select(*DISPATCH_COLUMNS).write.mode("overwrite").parquet(root + "/dispatched")
-    return spark.read.parquet(root + "/dispatched")
+    launches.write.mode("overwrite").parquet(own("launches"))
+    out.select(*DISPATCH_COLUMNS).write.mode("overwrite").parquet(own("dispatched"))
+    return spark.read.parquet(own("dispatched"))
+
 
+def put_payloads(spark: SparkSession, data_dir: str, dispatched: DataFrame, path: str, now: int) -> DataFrame:
+    """Put the payloads of dispatched runs into the store at ``path`` and return its current contents.
 
-def _store(spark, data_dir, dispatched: DataFrame) -> DataFrame:
-    existing = decode_items(table(spark, data_dir, "param_items"))
+    A new store first takes over the exported items. After that a run only adds its own payloads, once; nothing
+    stored before is written again until the store's upkeep folds it by ``newest_payloads``.
+    """
+    store = AppendedTable(spark, path, P.STORED)
+    if not store.entries():
+        store.append(P.stored_items(_items(spark, data_dir)), "export")
     puts = dispatched.select("run_id", F.col("job_param").alias("payload"), "requested_at", "request_id")
-    return P.upsert_payloads(existing, puts, RUN_NOW_EPOCH)
+    store.append(P.payload_puts(puts, now), f"run_at={now}")
+    return P.newest_payloads(store.read()).drop("put_at")
 
 
 def store_payloads(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Upsert each dispatched run's payload into the payload store with a 7-day expiry."""
     _, out = _dispatch(spark, data_dir)
-    store = _store(spark, data_dir, out)
-    path = store_path or work_path(spark, "payload_store")
-    store.write.mode("overwrite").parquet(path)
-    result = spark.read.parquet(path)
+    result = put_payloads(spark, data_dir, out, store_path or work_path(spark, "payload_store"), RUN_NOW_EPOCH)
     near = result.filter(F.col("payload_bytes") > int(P.ITEM_LIMIT_BYTES * 0.9)).count()
     if near:
         log.warning("%d payloads are near the %d-byte item limit", near, P.ITEM_LIMIT_BYTES)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -53,3 +54,32 @@ def idempotent_batch_write(df: DataFrame, path: str, batch_id: int, partition_by
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(f"{path}/batch_id={batch_id}")
+
+
+def last_fold(spark: SparkSession, path: str) -> int:
+    """The last batch that a finished snapshot of the log at ``path`` holds; -1 if there is none."""
+    try:
+        folds = spark.read.schema("batch long").parquet(f"{path}/folds")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return -1
+    return folds.agg(F.coalesce(F.max("batch"), F.lit(-1))).first()[0]
+
+
+def logged_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of the last snapshot and of the batches after it."""
+    folded, reader = last_fold(spark, path), spark.read.schema(schema)
+    later = reader.parquet(f"{path}/log").where(F.col("batch_id") > folded).drop("batch_id")
+    return later.unionByName(reader.parquet(f"{path}/snapshots/{folded}")) if folded >= 0 else later
+
+
+def fold_log(contents: DataFrame, path: str, batch_id: int) -> None:
+    """Write what all batches up to ``batch_id`` come to as a snapshot, then record that it is finished.
+
+    Log folders up to that batch are no longer read, and can be removed by the storage's own clean-up.
+    """
+    spark = contents.sparkSession
+    if last_fold(spark, path) < batch_id:
+        contents.write.mode("overwrite").parquet(f"{path}/snapshots/{batch_id}")
+        spark.range(batch_id, batch_id + 1).toDF("batch").write.mode("append").parquet(f"{path}/folds")

@@ -10,13 +10,11 @@ as the log grows.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from parityflow.operators.versions import latest_state
 from parityflow.sources.tables import RUN_COLUMNS, SCHEMAS
-from parityflow.streaming.common import idempotent_batch_write, read_landing, run_to_end
+from parityflow.streaming.common import fold_log, idempotent_batch_write, logged_rows, read_landing, run_to_end
 
 
 def start_run_state_stream(
@@ -27,7 +25,7 @@ def start_run_state_stream(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         idempotent_batch_write(latest_state(batch.select(*RUN_COLUMNS)), f"{state_path}/log", batch_id)
         if (batch_id + 1) % fold_every == 0:
-            fold_log(batch.sparkSession, state_path, batch_id)
+            fold_log(current_run_state(batch.sparkSession, state_path), state_path, batch_id)
 
     stream = read_landing(spark, landing_dir, "job_runs")
     return (
@@ -38,34 +36,9 @@ def start_run_state_stream(
     )
 
 
-def last_fold(spark: SparkSession, state_path: str) -> int:
-    """The last batch that a finished snapshot holds; -1 if there is none."""
-    try:
-        folds = spark.read.schema("batch long").parquet(f"{state_path}/folds")
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return -1
-    return folds.agg(F.coalesce(F.max("batch"), F.lit(-1))).first()[0]
-
-
-def fold_log(spark: SparkSession, state_path: str, batch_id: int) -> None:
-    """Write the state after ``batch_id`` as a snapshot, then record that it is finished.
-
-    Log folders up to that batch are no longer read, and can be removed by the storage's own clean-up.
-    """
-    if last_fold(spark, state_path) < batch_id:
-        current_run_state(spark, state_path).write.mode("overwrite").parquet(f"{state_path}/snapshots/{batch_id}")
-        spark.range(batch_id, batch_id + 1).toDF("batch").write.mode("append").parquet(f"{state_path}/folds")
-
-
 def current_run_state(spark: SparkSession, state_path: str) -> DataFrame:
     """One row per run: the newest version held anywhere in the state table."""
-    folded, reader = last_fold(spark, state_path), spark.read.schema(SCHEMAS["job_runs"])
-    versions = reader.parquet(f"{state_path}/log").where(F.col("batch_id") > folded).select(*RUN_COLUMNS)
-    if folded >= 0:
-        versions = versions.unionByName(reader.parquet(f"{state_path}/snapshots/{folded}").select(*RUN_COLUMNS))
-    return latest_state(versions)
+    return latest_state(logged_rows(spark, state_path, SCHEMAS["job_runs"]).select(*RUN_COLUMNS))
 
 
 def run_state_stream(spark: SparkSession, landing_dir: str, state_path: str, checkpoint: str) -> DataFrame:

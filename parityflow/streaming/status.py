@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from parityflow.streaming.common import (
-    ARRIVAL_SLACK, LATE_LIMIT_US, idempotent_batch_write, on_time, read_landing, run_to_end,
+    ARRIVAL_SLACK, LATE_LIMIT_US, fold_log, idempotent_batch_write, logged_rows, on_time, read_landing, run_to_end,
 )
 
 FINALS = ("COMPLETED", "FAILED")
@@ -119,12 +119,15 @@ def _tracker(timeout_us: int):
     return track
 
 
-def start_track_status(spark: SparkSession, landing_dir: str, changes_path: str, checkpoint: str, timeout_hours: int = 24):
+def start_track_status(
+    spark: SparkSession, landing_dir: str, changes_path: str, checkpoint: str, timeout_hours: int = 24, fold_every: int = 100
+):
     """Per-correlation status kept in state, with an event-time timeout.
 
     A correlation that started and sees no final event within the timeout is
     marked expired once no such event can still arrive. Each micro-batch appends the changed
-    rows to a change table under its batch id, so a replayed batch overwrites itself.
+    rows to a change table under its batch id, so a replayed batch overwrites itself. Every
+    ``fold_every`` batches the table is folded into one row for each correlation.
     """
     events = on_time(read_landing(spark, landing_dir, "status_events"), "ts")
     tracked = (
@@ -138,7 +141,9 @@ def start_track_status(spark: SparkSession, landing_dir: str, changes_path: str,
     )
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        idempotent_batch_write(batch, changes_path, batch_id)
+        idempotent_batch_write(batch, f"{changes_path}/log", batch_id)
+        if (batch_id + 1) % fold_every == 0:
+            fold_log(all_shown(batch.sparkSession, changes_path), changes_path, batch_id)
 
     return (
         tracked.writeStream.foreachBatch(append)
@@ -149,31 +154,35 @@ def start_track_status(spark: SparkSession, landing_dir: str, changes_path: str,
     )
 
 
+def all_shown(spark: SparkSession, changes_path: str) -> DataFrame:
+    """One change row for each correlation, with all that its batches have shown."""
+    last = F.max(F.struct("last_final_us", "last_failed")).alias("last")
+    shown = logged_rows(spark, changes_path, CHANGES).groupBy("correlation_id").agg(
+        F.min("start_us").alias("start_us"), F.min("first_final_us").alias("first_final_us"), last, F.max("expired").alias("expired")
+    )
+    return shown.select("correlation_id", "start_us", "first_final_us", "last.last_final_us", "last.last_failed", "expired")
+
+
 def current_status(spark: SparkSession, changes_path: str, timeout_hours: int = 24) -> DataFrame:
     """The status table: each correlation's status from all that its batches have shown.
 
     State ends with the timeout, so events that come later start anew; folding all batches
     keeps the first start, and a final event after the timeout does not change TIMED_OUT.
     """
-    seen = spark.read.schema(CHANGES).parquet(changes_path).groupBy("correlation_id").agg(
-        F.min("start_us").alias("start_us"),
-        F.min("first_final_us").alias("first_us"),
-        F.max(F.struct("last_final_us", "last_failed")).alias("last"),
-        F.max("expired").alias("expired"),
-    )
-    in_time = F.coalesce(F.col("first_us") <= F.col("start_us") + timeout_hours * HOUR_US, F.lit(False))
+    seen = all_shown(spark, changes_path)
+    in_time = F.coalesce(F.col("first_final_us") <= F.col("start_us") + timeout_hours * HOUR_US, F.lit(False))
     timed_out = F.col("expired") & ~in_time
     status = (
         F.when(timed_out, "TIMED_OUT")
-        .when(F.col("last.last_final_us").isNull(), "STARTED")
-        .when(F.col("last.last_failed"), "FAILED")
+        .when(F.col("last_final_us").isNull(), "STARTED")
+        .when(F.col("last_failed"), "FAILED")
         .otherwise("COMPLETED")
     )
     return seen.select(
         "correlation_id",
         status.alias("status"),
         F.timestamp_micros("start_us").alias("start_ts"),
-        F.timestamp_micros(F.when(~timed_out, F.col("last.last_final_us"))).alias("end_ts"),
+        F.timestamp_micros(F.when(~timed_out, F.col("last_final_us"))).alias("end_ts"),
     )
 
 

@@ -1,9 +1,11 @@
 """Second runs into the same folders, and checks that must catch a bad load."""
 
 from parityflow.operators.migrate import multiset_checksum
+from parityflow.operators.payloads import STORED, newest_payloads
 from parityflow.operators.runs import reachability
 from parityflow.plans import dispatch, migration, recon
 from parityflow.session import work_path
+from parityflow.sources.appended import AppendedTable
 
 
 def rows(df):
@@ -20,6 +22,26 @@ def test_second_runs_return_only_their_own_rows(spark, sf0001):
         assert first and rows(job(spark, sf0001, root)) == first
 
 
+def test_dispatch_keeps_the_outputs_of_each_run_apart(spark, sf0001):
+    root = work_path(spark, "reruns", "dispatch")
+    read = lambda name: spark.read.parquet(f"{root}/{name}").groupBy("run_at").count().orderBy("run_at").collect()
+    store = AppendedTable(spark, f"{root}/payload_store", STORED)
+    dispatch.dispatch_run_requests(spark, sf0001, root)
+    first, entries = {n: read(n) for n in ("rejected", "launches", "dispatched")}, store.entries()
+    dispatch.dispatch_run_requests(spark, sf0001, root)
+    assert {n: read(n) for n in first} == first and store.entries() == entries
+    later = dispatch.RUN_NOW_EPOCH + 60
+    dispatch.dispatch_run_requests(spark, sf0001, root, later)
+    assert all([r["count"] for r in read(n)] == 2 * [first[n][0]["count"]] for n in first)
+    added = set(store.entries()) - set(entries)
+    assert len(added) == 1 and set(entries) < set(store.entries())
+    before = rows(newest_payloads(store.read()))
+    put = store.read([*added]).select("run_id").distinct().collect()
+    assert {r.put_at for r in newest_payloads(store.read()).collect() if (r.run_id,) in put} == {later}
+    store.fold(newest_payloads)
+    assert rows(store.read()) == before
+
+
 def test_checksum_sees_in_which_column_a_null_stands(spark):
     schema = "a int, b int"
     one, other = (multiset_checksum(spark.createDataFrame([r], schema)).first() for r in ((None, 1), (1, None)))

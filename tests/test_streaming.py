@@ -13,7 +13,7 @@ from parityflow.streaming import alerts as SA
 from parityflow.streaming import logs as SL
 from parityflow.streaming import run_state as SR
 from parityflow.streaming import status as ST
-from parityflow.streaming.common import on_time, run_to_end
+from parityflow.streaming.common import last_fold, on_time, run_to_end
 
 T0 = dt.datetime(2026, 2, 1, 0, 0, 0)
 ALERTS = "alert_id string, throttle_key string, requested_at timestamp, subject string, send_ok boolean, received_at timestamp"
@@ -62,7 +62,8 @@ def test_throttle_stream_restart_equals_batch(spark, ttl):
     assert not {a for a, _ in labels} & {r[0] for r in rows if r[5] and (r[5] - r[2]).total_seconds() > 3600}
 
 
-def test_track_status_timeouts(spark):
+@pytest.mark.parametrize("fold_every", [100, 2])
+def test_track_status_timeouts(spark, fold_every):
     landing, out, ckpt = folders()
     h = dt.timedelta(hours=1)
     rows = [
@@ -87,9 +88,10 @@ def test_track_status_timeouts(spark):
     rows.sort(key=lambda r: r[3] or r[1])
     for part in (rows[:5], rows[5:-4], rows[-4:-2], rows[-2:-1], rows[-1:]):
         land(spark, part, EVENTS, landing)
-        run_to_end(ST.start_track_status(spark, landing, out, ckpt))
+        run_to_end(ST.start_track_status(spark, landing, out, ckpt, fold_every=fold_every))
     got = {r["correlation_id"]: (r["status"], r["start_ts"], r["end_ts"]) for r in ST.current_status(spark, out).collect()}
     got.pop("mark")
+    assert (last_fold(spark, out) > 0) == (fold_every == 2)
     assert got == {
         "done": ("COMPLETED", at(0), at(0) + 2 * h),
         "late_final": ("TIMED_OUT", at(0), None),
@@ -141,7 +143,7 @@ def test_run_state_reads_snapshot_and_later_batches(spark, sf0001):
         share = versions.where(F.pmod(F.hash("run_id", "last_updated_time"), F.lit(3)) == part)
         share.write.mode("append").parquet(landing)
         run_to_end(SR.start_run_state_stream(spark, landing, out, ckpt, fold_every=2))
-        assert SR.last_fold(spark, out) == (-1, 1, 1)[part]
+        assert last_fold(spark, out) == (-1, 1, 1)[part]
     got = SR.current_run_state(spark, out)
     # What the snapshot holds isn't read from the log again.
     assert "(batch_id" in (plan := got._jdf.queryExecution().toString()) and "> 1)" in plan.split("PartitionFilters")[1]

@@ -113,16 +113,26 @@ def near_duplicates(
     return prints.join(members, "fingerprint").select("id", "fingerprint", "component_id")
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it as long as the table has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 def keep_first(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, radius: int = 3) -> DataFrame:
     """One row of each group of near copies, with all columns: the one with the smallest id.
 
     Rows are told apart by a hash of all their columns, so repeated ids do no harm. Only rows
-    that equal another one in every column need a second step to leave one of them.
+    that equal another one in every column need a second step to leave one of them. Columns can have any name.
     """
-    keyed = df.withColumn("_row", F.xxhash64(*(F.col(f"`{c}`") for c in df.columns)))
-    ids = keyed.select(F.struct(F.col(id_col).isNull(), id_col, "_row").alias("id"), text_col)
-    groups = near_duplicates(ids, "id", text_col, shingle, radius)
-    first = groups.where("id = component_id").groupBy("id._row").agg(F.count("*").alias("_copies"))
-    kept = keyed.join(first.checkpoint(), "_row")
-    once = kept.where("_copies = 1").select(df.columns)
-    return once.unionByName(kept.where("_copies > 1").dropDuplicates(["_row"]).select(df.columns))
+    row, copies = free_name(df, "row"), free_name(df, "copies")
+    keyed = df.withColumn(row, F.xxhash64(*(F.col(f"`{c}`") for c in df.columns)))
+    named = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("own"), F.col(row).alias("row"))
+    groups = near_duplicates(keyed.select(named.alias("id"), F.col(text_col).alias("text")), "id", "text", shingle, radius)
+    first = groups.where("id = component_id").groupBy(F.col("id.row").alias(row)).agg(F.count("*").alias(copies))
+    kept = keyed.join(first.checkpoint(), row)
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    once = kept.where(F.col(copies) == 1).select(columns)
+    return once.unionByName(kept.where(F.col(copies) > 1).dropDuplicates([row]).select(columns))

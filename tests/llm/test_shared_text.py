@@ -12,7 +12,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from parityflow.llm import alignment, conversations, forest, queries
+import corpus_pipeline
+from parityflow.llm import alignment, conversations, forest, queries, simhash
 
 WORDS = "river stone lamp winter seven garden paper motion quiet copper bridge signal".split()
 
@@ -209,3 +210,19 @@ def test_digests_and_counts_of_the_odd_documents(spark, odd):
     assert {r.doc_id: r.n_shingles for r in groups} == {i: len(shingles(t, 4)) for i, t in texts.items()}
     assert all(r.kept == (r.doc_id == r.component_id) for r in groups)
     assert any(not r.kept for r in groups)
+
+
+# Columns that operators might name alike
+
+
+def test_near_copies_leave_columns_of_any_name_alone(spark):
+    rows = [(i, sentence(i // 2, 60), f"r{i}", i, "x") for i in range(8)] + [(9, None, None, 1, "x")] * 2
+    df = spark.createDataFrame(rows, "doc_id long, text string, row string, copies int, `a.b` string")
+    assert sorted(map(tuple, simhash.keep_first(df).collect())) == sorted([*rows[:8:2], rows[8]])
+
+
+def test_language_stage_leaves_columns_of_any_name_alone(spark, odd):
+    docs = spark.read.parquet(f"{odd}/documents.parquet").withColumn("found", F.col("doc_id") * 2)
+    kept = corpus_pipeline.known_language(spark, docs, odd)
+    assert kept.columns == docs.columns
+    assert kept.where("found != doc_id * 2").isEmpty() and not kept.isEmpty()

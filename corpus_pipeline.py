@@ -26,9 +26,10 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     net = langid.fit(docs)
     if not net.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = docs.withColumn("_found", langid.identify(net)("text"))
-    unlikely = (F.length("text") >= ENOUGH) & (F.col("_found.score") < LEAST_SURE)
-    return found.where((F.col("_found.lang_pred") != "und") & ~unlikely).drop("_found")
+    found = simhash.free_name(docs, "found")
+    unlikely = (F.length("text") >= ENOUGH) & (F.col(f"{found}.score") < LEAST_SURE)
+    known = (F.col(f"{found}.lang_pred") != "und") & ~unlikely
+    return docs.withColumn(found, langid.identify(net)("text")).where(known).drop(found)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,23 +3,33 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from parityflow.llm.batches import map_rows
 from parityflow.session import ensure_checkpoint_dir, work_path
 
 #: Common words are the most frequent ones, seen LEAST_COMMON times or more. Their counts go
-#: to every task; those of other words are joined. Scores don't depend on which are common.
+#: to every task; those of other words are joined.
 COMMON_WORDS = 200_000
 LEAST_COMMON = 20
-#: Words of a text that travel in one row before they get rows of their own.
-PIECE = 1000
+#: Words in the longest context.
+DEPTH = 3
 #: Bits that a context must save for each different word that follows it.
-GAIN = 12.0
+GAIN = 5.0
+#: A word with this share of all tokens is frequent: its occurrences are spread by the word before
+#: it. The followers known after it alone are the common words with this share of its occurrences.
+FREQUENT = 0.001
+#: Tokens that a task gathers before it sends them on, and tokens that are counted in one task.
+BLOCK = 500_000
+PART = 2_000_000
+BASE = np.int64(0x1E3779B97F4A7C15)
 
 
 def words_of(text: str) -> list[bytes]:
@@ -33,88 +43,231 @@ def word_key(word: bytes) -> int:
 
 
 def vocabulary(docs: DataFrame) -> DataFrame:
-    """``word, n``: how often each word stands in the texts to learn from; 0 for words of the others."""
+    """``word, n, seen``: how often each word stands in the texts to learn from, and in all."""
 
     def start():
         def rows(flags, texts):
-            count: Counter = Counter()
+            learnt, others = Counter(), Counter()
             for flag, text in zip(flags, texts):
-                words = words_of(text)
-                count.update(words if flag else dict.fromkeys(words, 0))
-            return ((word_key(w), n) for w, n in count.items())
+                (learnt if flag else others).update(words_of(text))
+            for word in learnt.keys() | others.keys():
+                yield word_key(word), learnt[word], learnt[word] + others[word]
 
         return rows
 
-    counted = map_rows(docs.select("learns", "text"), "word long, n long", start)
-    return counted.groupBy("word").agg(F.sum("n").alias("n"))
+    counted = map_rows(docs.select("learns", "text"), "word long, n long, seen long", start)
+    return counted.groupBy("word").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen"))
 
 
-def tokens(docs: DataFrame, common: dict[int, int], root: np.ndarray) -> DataFrame:
-    """One row for each word and one for the end of each text, with the two words before it.
+def in_blocks(
+    docs: DataFrame, schema: str, common: dict[int, int], rows_of: Callable[..., Iterator[tuple]]
+) -> DataFrame:
+    """Call ``rows_of(keys, learns, lengths, words)`` for blocks of whole texts as numbers.
 
-    ``root`` has the log10 probabilities of the common words by number, then that of the end.
-    Common words go by number and others by a negative hash, without ``log``; -1 stands before
-    the first word. Only the end has the text's ``id``.
+    Common words go by number and others by a hash below -1. Each text ends with the number
+    after those of the common words.
     """
     end = len(common)
 
     def start():
         numbers: dict[bytes, int] = {}
+        held: list[tuple[int, bool, np.ndarray]] = []
 
         def number_of(word: bytes) -> int:
             if len(numbers) >= 2 * COMMON_WORDS:
                 numbers.clear()
-            numbers[word] = k = common.get(key := word_key(word), rare_number(key))
+            numbers[word] = k = common.get(key := word_key(word), -2 - (key & (1 << 62) - 1))
             return k
 
-        def rows(ids, flags, keys, texts):
-            for id_, flag, key, text in zip(ids, flags, keys, texts):
+        def block():
+            keys, flags, texts = zip(*held)
+            held.clear()
+            return rows_of(np.array(keys), np.array(flags), np.array([len(t) for t in texts]), np.concatenate(texts))
+
+        def rows(keys, flags, texts):
+            size = sum(len(t) for _, _, t in held)
+            for key, flag, text in zip(keys, flags, texts):
                 codes = [numbers[w] if w in numbers else number_of(w) for w in words_of(text)]
-                code = np.array([-1, -1, *codes, end], np.int64)
-                log = np.where(code >= 0, root[np.maximum(code, 0)], np.nan)
-                for i in range(2, len(code), PIECE):
-                    j = min(i + PIECE, len(code))
-                    yield key, flag, id_, code[i - 2 : j - 2], code[i - 1 : j - 1], code[i:j], log[i:j]
+                held.append((key, flag, np.array([*codes, end], np.int64)))
+                size += len(codes) + 1
+                if size >= BLOCK:
+                    yield from block()
+                    size = 0
+            if held and not keys:
+                yield from block()
 
         return rows
 
-    id_type = docs.schema["id"].dataType.simpleString()
-    pieces = map_rows(
-        docs.select("id", "learns", F.xxhash64("id", "text").alias("key"), "text"),
-        f"key long, learns boolean, id {id_type}, before array<long>, last array<long>, word array<long>, log array<double>",
-        start,
-    )
-    each = pieces.select("key", "learns", "id", F.inline(F.arrays_zip("before", "last", "word", "log")))
-    return each.withColumn("id", F.when(F.col("word") == end, F.col("id"))).withColumn("log", F.nanvl("log", F.lit(None)))
+    return map_rows(docs.select("key", "learns", "text"), schema, start, last=True)
+
+
+def words_before(words: np.ndarray, lengths: np.ndarray, depth: int) -> list[np.ndarray]:
+    """The word before each one, the word before that and so on; -1 before a text's start."""
+    place = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    return [np.where(place >= d, np.roll(words, d), -1) for d in range(1, depth + 1)]
+
+
+def known_followers(docs: DataFrame, common: dict[int, int], counts: np.ndarray) -> np.ndarray:
+    """Rows ``last, word, n`` for the frequent words, the first ones by number, with these ``counts``.
+
+    There are at most 1 / FREQUENT frequent words with as many followers each.
+    """
+    width = len(common) + 1
+
+    def rows(keys, learns, lengths, words):
+        (last,) = words_before(words, lengths, 1)
+        chosen = np.repeat(learns, lengths) & (last >= 0) & (last < len(counts)) & (words >= 0)
+        pairs, n = np.unique(last[chosen] * width + words[chosen], return_counts=True)
+        return zip((pairs // width).tolist(), (pairs % width).tolist(), n.tolist())
+
+    if not len(counts):
+        return np.zeros((0, 3), np.int64)
+    pairs = in_blocks(docs.where("learns"), "last int, word int, n long", common, rows)
+    least = F.get(F.lit((counts * FREQUENT).tolist()), F.col("last"))
+    kept = pairs.groupBy("last", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    return kept.toPandas().to_numpy(np.int64).reshape(-1, 3)
 
 
-def rare_number(key: int) -> int:
-    """A number below -1 for the hash of a word that isn't common."""
-    return -2 - (key & (1 << 62) - 1)
+def pack(columns: list[np.ndarray]) -> bytes:
+    """Compress columns of whole numbers; bytes of equal weight stand together, as most are alike."""
+    planes = np.stack(columns).astype(np.int64).view(np.uint8).reshape(len(columns), -1, 8)
+    return ZstdCompressor(level=1).compress(planes.transpose(0, 2, 1).tobytes())
 
 
-def with_context(rows: DataFrame, name: str, context: list[str]) -> DataFrame:
-    """Add what a context adds to the log10 probability of the word after it; null if it isn't retained.
+def unpack(data: bytes, n_columns: int) -> np.ndarray:
+    planes = np.frombuffer(ZstdDecompressor().decompress(data), np.uint8).reshape(n_columns, 8, -1)
+    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.int64)[..., 0]
 
-    The next word's count is smoothed with the root's probability, which weighs as much as
-    the number of different words seen after the context. A context is retained if its
-    distribution diverges enough from the root's, however frequent it is.
 
-    Counts are summed within each task first, and by context and next word, so a frequent
-    context is spread over tasks until only its sums are left.
+class Tree:
+    """The suffix tree's root and what is known after frequent words; other contexts are counted where they meet.
+
+    ``root`` has the probabilities of the common words and of the end. Other words have at most
+    the probability ``rare``.
+    """
+
+    def __init__(self, root: np.ndarray, rare: float, counts: np.ndarray, followers: np.ndarray):
+        self.root, self.rare, self.counts = root, rare, counts
+        pairs = followers[:, 0] * len(root) + followers[:, 1]
+        order = np.argsort(pairs)
+        self.pairs, self.n = np.r_[pairs[order], -1], np.r_[followers[order, 2], 0]
+        self.kinds = np.bincount(followers[:, 0], minlength=len(counts))
+        self.listed = np.bincount(followers[:, 0], followers[:, 2], minlength=len(counts))
+
+    def after_frequent(self, last: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Parts ``a, b`` of the probability a + b * root after a frequent word alone."""
+        pairs = np.where(words >= 0, last * len(self.root) + words, -2)
+        at = np.searchsorted(self.pairs[:-1], pairs)
+        n = np.where(self.pairs[at] == pairs, self.n[at], 0)
+        total = self.counts[last] + self.kinds[last]
+        return n / total, 1 - self.listed[last] / total
+
+    def chances(self, words: np.ndarray, before: list[np.ndarray], learns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Parts ``a, b`` of each word's probability a + b * root after its longest retained context.
+
+        A context is retained if the words after it diverge enough from what its own suffix
+        predicts. Its counts are smoothed with that prediction, which weighs as much as the number of
+        different words seen after it.
+        """
+        a, b = np.zeros(len(words)), np.ones(len(words))
+        root = np.where(words >= 0, self.root[np.maximum(words, 0)], self.rare)
+        frequent = (before[0] >= 0) & (before[0] < len(self.counts))
+        a[frequent], b[frequent] = self.after_frequent(before[0][frequent], words[frequent])
+        context = np.zeros(len(words), np.int64)
+        for depth, word in enumerate(before):
+            context = (context ^ context >> 29) * BASE + word
+            _, first, pair = np.unique((context ^ context >> 31) * BASE + words, return_index=True, return_inverse=True)
+            _, of = np.unique(context[first], return_inverse=True)
+            n = np.bincount(pair, learns)
+            total, kinds = np.bincount(of, n), np.bincount(of, n > 0)
+            expected = total[of] * (a + b * root)[first]
+            bits = np.bincount(of, n * np.log2(np.maximum(n, 1) / np.where(n > 0, expected, 1)))
+            kept = (kinds > 0) & (bits >= GAIN * kinds)
+            chosen = kept[of][pair] & ~(frequent & (depth == 0))
+            k, all_ = kinds[of][pair][chosen], (total + kinds)[of][pair][chosen]
+            a[chosen] = (n[pair][chosen] + k * a[chosen]) / all_
+            b[chosen] *= k / all_
+        return a, b
+
+
+def occurrences(docs: DataFrame, common: dict[int, int], root: np.ndarray, frequent: int, parts: int) -> DataFrame:
+    """All words with those before them, packed by block of texts and by the part that counts their contexts.
+
+    All contexts with one last word meet in one part; those of a frequent word meet by the
+    last two. Each block has one more row with the key, tokens and common words of its texts.
     """
-    pairs = rows.groupBy(*context, "word").agg(
-        F.sum(F.col("learns").cast("long")).alias("pair"), F.max("log").alias("log")
+    logs = np.log10(root)
+
+    def rows(keys, learns, lengths, words):
+        block = word_key(keys.tobytes())
+        text = np.repeat(np.arange(len(keys)), lengths)
+        is_common = words >= 0
+        base = np.bincount(text, np.where(is_common, logs[np.maximum(words, 0)], 0), len(keys))
+        known = np.bincount(text[is_common], minlength=len(keys))
+        yield block % parts, block, True, pack([keys, lengths, known, base.view(np.int64)])
+        before = words_before(words, lengths, DEPTH)
+        spread = np.where((before[0] >= 0) & (before[0] < frequent), before[1], 0)
+        mixed = (before[0] * BASE ^ spread) * BASE
+        part = (mixed >> 33) % parts
+        order = np.lexsort((before[0], part))
+        columns = np.stack([words, *before, 2 * text + np.repeat(learns, lengths)])[:, order]
+        starts = np.flatnonzero(np.diff(part[order], prepend=-1))
+        for i, j in zip(starts, [*starts[1:], len(words)]):
+            yield int(part[order[i]]), block, False, pack(columns[:, i:j])
+
+    return in_blocks(docs, "part int, block long, texts boolean, data binary", common, rows)
+
+
+def scored_parts(packed: DataFrame, tree: Tree, parts: int) -> DataFrame:
+    """Log probabilities of the common words, summed by text and packed by block, and a row for each other word."""
+
+    def score(table: pa.Table) -> pa.Table:
+        texts = table.filter(table["texts"]).select(["block", "texts", "data"])
+        rest = table.filter(pa.compute.invert(table["texts"]))
+        if not len(rest):
+            return pa.Table.from_pylist(texts.to_pylist(), schema)
+        data = [unpack(d.as_py(), DEPTH + 2) for d in rest["data"]]
+        blocks = np.repeat(rest["block"].to_numpy(), [d.shape[1] for d in data])
+        ends = np.cumsum([d.shape[1] for d in data])
+        words, *before, text = np.concatenate(data, axis=1)
+        del data
+        a, b = tree.chances(words, before, text & 1)
+        text = text >> 1
+        logs = np.where(words >= 0, np.log10(a + b * tree.root[np.maximum(words, 0)]), 0)
+        out = texts.to_pylist()
+        for block, i, j in zip(rest["block"].to_pylist(), [0, *ends[:-1]], ends):
+            of, at = np.unique(text[i:j], return_inverse=True)
+            sums = np.bincount(at, logs[i:j]).astype(np.float32)
+            out.append({"block": block, "texts": False, "data": pack([of, sums.view(np.int32)])})
+        rare = words < 0
+        others = {"block": blocks[rare], "text": text[rare], "word": words[rare], "a": a[rare], "b": b[rare]}
+        columns = [pa.array(others[f.name], f.type) if f.name in others else pa.nulls(rare.sum(), f.type) for f in schema]
+        return pa.concat_tables([pa.Table.from_pylist(out, schema), pa.Table.from_arrays(columns, schema=schema)])
+
+    schema = pa.schema(
+        {"block": pa.int64(), "texts": pa.bool_(), "data": pa.binary(), "text": pa.int32(), "word": pa.int64(),
+         "a": pa.float32(), "b": pa.float32()}
     )
-    n, log = F.col("pair"), F.col("log")
-    bits = n * (F.log2(n) - log * float(np.log2(10)))
-    sums = pairs.where(n > 0).groupBy(*context).agg(
-        F.sum("pair").alias("all"), F.count("pair").alias("kinds"), F.sum(bits).alias("bits")
+    return packed.repartition(parts, "part").groupBy("part").applyInArrow(
+        score, "block long, texts boolean, data binary, text int, word long, a float, b float"
     )
-    kept = sums.where(F.col("bits") - F.col("all") * F.log2("all") >= GAIN * F.col("kinds")).drop("bits")
-    share = (n + F.col("kinds") * F.pow(F.lit(10.0), log)) / (F.col("all") + F.col("kinds"))
-    gains = pairs.join(kept, context).select(*context, "word", (F.log10(share) - log).alias(name))
-    return rows.join(gains, [*context, "word"], "left")
+
+
+def sums_of_blocks(table: pa.Table) -> pa.Table:
+    """One row for each text of a block, with its sums over all parts."""
+    texts = [unpack(r["data"], 4) for r in table.to_pylist() if r["texts"]]
+    keys, lengths, known, base = texts[0]
+    score = np.zeros(len(keys))
+    for row in table.to_pylist():
+        if not row["texts"]:
+            of, sums = unpack(row["data"], 2)
+            score[of] += sums.astype(np.int32).view(np.float32)
+    times = len(texts)
+    return pa.table({
+        "block": pa.array(np.full(len(keys), table["block"][0].as_py())), "text": pa.array(np.arange(len(keys)), pa.int32()),
+        "key": keys, "copies": np.full(len(keys), times), "n_tokens": times * lengths, "n_known": times * known,
+        "base": times * base.view(np.float64), "score": score,
+    })
 
 
 def score_texts(df: DataFrame, learns: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -124,49 +277,59 @@ def score_texts(df: DataFrame, learns: Column, id_col: str = "doc_id", text_col:
     Tokens are the words and one end, so null and empty texts have one token. The tree's root
     gives a token (c + 1) / (N + V + 1) by its training count, and ``base_score`` is the
     text's log10 probability by the root alone. ``score`` takes the longest retained context of
-    up to two words, where the start of the text counts as a word. Repeated rows stay repeated.
+    up to DEPTH words, where the start of the text counts as a word. Repeated rows stay repeated,
+    and an empty table gives no rows.
     """
     ensure_checkpoint_dir(df.sparkSession)
     docs = df.select(
         F.col(id_col).alias("id"),
         F.coalesce(learns, F.lit(False)).alias("learns"),
         F.coalesce(text_col, F.lit("")).alias("text"),
-    )
+    ).withColumn("key", F.xxhash64("id", "learns", "text"))
     counts = vocabulary(docs).checkpoint()
     ends = docs.where("learns").count()
-    n_words, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    n_words, distinct, seen = counts.agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.coalesce(F.sum("seen"), F.lit(0))
+    ).first()
     total = n_words + ends
     room = float(total + distinct + (ends > 0) + 1)
     top = counts.where(F.col("n") >= LEAST_COMMON).orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
-    root = np.log10((np.r_[top.n.to_numpy(np.float64), ends] + 1) / room)
-    rows = tokens(docs, {w: i for i, w in enumerate(top.word.tolist())}, root)
+    common = {w: i for i, w in enumerate(top.word.tolist())}
+    n = top.n.to_numpy(np.float64)
+    root = (np.r_[n, ends] + 1) / room
+    rare = (n[-1] if len(n) == COMMON_WORDS else LEAST_COMMON - 1) + 1
+
+    frequent = n[n >= FREQUENT * total]
+    tree = Tree(root, rare / room, frequent, known_followers(docs, common, frequent))
+    parts = 1 + seen // PART
+    folder = work_path(df.sparkSession, "words")
+    packed = occurrences(docs, common, root, len(frequent), parts)
+    scored_parts(packed, tree, parts).write.option("compression", "zstd").parquet(folder)
+    scored = df.sparkSession.read.parquet(folder)
 
+    sums = scored.where("word is null").groupBy("block").applyInArrow(
+        sums_of_blocks,
+        "block long, text int, key long, copies long, n_tokens long, n_known long, base double, score double",
+    )
     number = F.lit(-2) - F.col("word").bitwiseAND(F.lit((1 << 62) - 1))
-    own = counts.select(number.alias("word"), "n", F.log10((F.col("n") + 1) / F.lit(room)).alias("own"))
-    rare = rows.where("log is null").join(own, "word").withColumn("log", F.col("own")).drop("own")
-    folder = work_path(df.sparkSession, "words")
-    rows.where("log is not null").withColumn("n", F.lit(None).cast("long")).unionByName(rare).write.parquet(folder)
-    rows = df.sparkSession.read.parquet(folder)
-
-    rows = with_context(rows, "one", ["last"])
-    rows = with_context(rows, "two", ["before", "last"])
-    texts = rows.groupBy("key").agg(
-        F.max("id").alias("id"),
-        F.max("learns").alias("learns"),
-        F.count_if(F.col("word") == len(top)).alias("copies"),
-        F.count("word").alias("n_tokens"),
-        F.count_if(F.col("n") == 0).alias("unknown"),
-        F.sum("log").alias("base"),
-        F.sum(F.coalesce("two", "one", F.lit(0.0))).alias("gain"),
+    own = counts.select(number.alias("word"), "n", ((F.col("n") + 1) / F.lit(room)).alias("own"))
+    others = scored.where("word is not null").join(own, "word").groupBy("block", "text").agg(
+        F.count_if(F.col("n") > 0).alias("n_known"),
+        F.sum(F.log10("own")).alias("base"),
+        F.sum(F.log10(F.col("a") + F.col("b") * F.col("own"))).alias("score"),
+    )
+    columns = ["copies", "n_tokens", "n_known", "base", "score"]
+    each = sums.unionByName(others, allowMissingColumns=True).groupBy("block", "text").agg(
+        F.max("key").alias("key"), *[F.sum(c).alias(c) for c in columns]
     )
+    texts = each.groupBy("key").agg(*[F.sum(c).alias(c) for c in columns])
     share = lambda c: F.col(c) / F.col("copies")
-    known = share("n_tokens") - share("unknown") - int(ends == 0)
-    return texts.withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))).select(
+    return docs.select("id", "learns", "key").join(texts, "key").select(
         "id",
         "learns",
         share("n_tokens").cast("long").alias("n_tokens"),
-        known.cast("long").alias("n_known"),
+        (share("n_known") - int(ends == 0)).cast("long").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         share("base").alias("base_score"),
-        (share("base") + share("gain")).alias("score"),
+        share("score").alias("score"),
     )

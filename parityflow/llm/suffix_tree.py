@@ -128,15 +128,24 @@ def known_followers(docs: DataFrame, common: dict[int, int], counts: np.ndarray)
     return kept.toPandas().to_numpy(np.int64).reshape(-1, 3)
 
 
-def pack(columns: list[np.ndarray]) -> bytes:
-    """Compress columns of whole numbers; bytes of equal weight stand together, as most are alike."""
-    planes = np.stack(columns).astype(np.int64).view(np.uint8).reshape(len(columns), -1, 8)
+def pack(columns: np.ndarray) -> bytes:
+    """Compress rows of 32-bit numbers; bytes of equal weight stand together, as most are alike."""
+    planes = np.ascontiguousarray(columns, np.int32).view(np.uint8).reshape(len(columns), -1, 4)
     return ZstdCompressor(level=1).compress(planes.transpose(0, 2, 1).tobytes())
 
 
 def unpack(data: bytes, n_columns: int) -> np.ndarray:
-    planes = np.frombuffer(ZstdDecompressor().decompress(data), np.uint8).reshape(n_columns, 8, -1)
-    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.int64)[..., 0]
+    planes = np.frombuffer(ZstdDecompressor().decompress(data), np.uint8).reshape(n_columns, 4, -1)
+    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.int32)[..., 0]
+
+
+def halves(numbers: np.ndarray) -> np.ndarray:
+    """Numbers of 64 bits as two rows of 32 bits."""
+    return np.ascontiguousarray(numbers).view(np.int32).reshape(-1, 2).T
+
+
+def whole(rows: np.ndarray, kind: type = np.int64) -> np.ndarray:
+    return np.ascontiguousarray(rows.T).view(kind)[:, 0]
 
 
 class Tree:
@@ -174,19 +183,33 @@ class Tree:
         frequent = (before[0] >= 0) & (before[0] < len(self.counts))
         a[frequent], b[frequent] = self.after_frequent(before[0][frequent], words[frequent])
         context = np.zeros(len(words), np.int64)
+        mixed = (words * BASE >> 40) & 0xFFFFFF
         for depth, word in enumerate(before):
             context = (context ^ context >> 29) * BASE + word
-            _, first, pair = np.unique((context ^ context >> 31) * BASE + words, return_index=True, return_inverse=True)
-            _, of = np.unique(context[first], return_inverse=True)
-            n = np.bincount(pair, learns)
-            total, kinds = np.bincount(of, n), np.bincount(of, n > 0)
-            expected = total[of] * (a + b * root)[first]
-            bits = np.bincount(of, n * np.log2(np.maximum(n, 1) / np.where(n > 0, expected, 1)))
+            # Sorted by 40 bits of the context and 24 of the word, each pair and each context stands together.
+            pairs = (context * BASE & ~np.int64(0xFFFFFF)) | mixed
+            order = np.argsort(pairs)
+            pairs = pairs[order]
+            first = np.flatnonzero(np.r_[True, pairs[1:] != pairs[:-1]])
+            contexts = pairs[first] >> 24
+            start = np.flatnonzero(np.r_[True, contexts[1:] != contexts[:-1]])
+            size = np.diff(start, append=len(first))
+            n = np.add.reduceat(learns[order], first, dtype=np.float64)
+            total, kinds = np.add.reduceat(n, start), np.add.reduceat((n > 0).astype(np.float64), start)
+            at = order[first]
+            expected = np.repeat(total, size) * (a[at] + b[at] * root[at])
+            bits = np.add.reduceat(n * np.log2(np.maximum(n, 1) / np.where(n > 0, expected, 1)), start)
             kept = (kinds > 0) & (bits >= GAIN * kinds)
-            chosen = kept[of][pair] & ~(frequent & (depth == 0))
-            k, all_ = kinds[of][pair][chosen], (total + kinds)[of][pair][chosen]
-            a[chosen] = (n[pair][chosen] + k * a[chosen]) / all_
-            b[chosen] *= k / all_
+            room = np.maximum(total + kinds, 1)
+            times = np.diff(first, append=len(order))
+            add = np.repeat(n / np.repeat(room, size), times)
+            share = np.repeat(np.repeat(np.where(kept, kinds / room, -1), size), times)
+            chosen = share >= 0
+            if depth == 0:
+                chosen &= ~frequent[order]
+            at, share = order[chosen], share[chosen]
+            a[at] = add[chosen] + share * a[at]
+            b[at] *= share
         return a, b
 
 
@@ -194,7 +217,7 @@ def occurrences(docs: DataFrame, common: dict[int, int], root: np.ndarray, frequ
     """All words with those before them, packed by block of texts and by the part that counts their contexts.
 
     All contexts with one last word meet in one part; those of a frequent word meet by the
-    last two. Each block has one more row with the key, tokens and common words of its texts.
+    last two. Within a part, 32 bits tell the words of a context apart. Each block has one more row with the key, tokens and common words of its texts.
     """
     logs = np.log10(root)
 
@@ -204,13 +227,14 @@ def occurrences(docs: DataFrame, common: dict[int, int], root: np.ndarray, frequ
         is_common = words >= 0
         base = np.bincount(text, np.where(is_common, logs[np.maximum(words, 0)], 0), len(keys))
         known = np.bincount(text[is_common], minlength=len(keys))
-        yield block % parts, block, True, pack([keys, lengths, known, base.view(np.int64)])
+        yield block % parts, block, True, pack(np.concatenate([halves(x) for x in (keys, lengths, known, base)]))
         before = words_before(words, lengths, DEPTH)
         spread = np.where((before[0] >= 0) & (before[0] < frequent), before[1], 0)
         mixed = (before[0] * BASE ^ spread) * BASE
         part = (mixed >> 33) % parts
         order = np.lexsort((before[0], part))
-        columns = np.stack([words, *before, 2 * text + np.repeat(learns, lengths)])[:, order]
+        short = [np.where(w < -1, w | -1 << 31, w).astype(np.int32) for w in before]
+        columns = np.stack([*halves(words), *short, (2 * text + np.repeat(learns, lengths)).astype(np.int32)])[:, order]
         starts = np.flatnonzero(np.diff(part[order], prepend=-1))
         for i, j in zip(starts, [*starts[1:], len(words)]):
             yield int(part[order[i]]), block, False, pack(columns[:, i:j])
@@ -226,11 +250,12 @@ def scored_parts(packed: DataFrame, tree: Tree, parts: int) -> DataFrame:
         rest = table.filter(pa.compute.invert(table["texts"]))
         if not len(rest):
             return pa.Table.from_pylist(texts.to_pylist(), schema)
-        data = [unpack(d.as_py(), DEPTH + 2) for d in rest["data"]]
+        data = [unpack(d.as_py(), DEPTH + 3) for d in rest["data"]]
         blocks = np.repeat(rest["block"].to_numpy(), [d.shape[1] for d in data])
         ends = np.cumsum([d.shape[1] for d in data])
-        words, *before, text = np.concatenate(data, axis=1)
-        del data
+        low, high, *before, text = np.concatenate(data, axis=1)
+        words = whole(np.stack([low, high]))
+        del data, low, high
         a, b = tree.chances(words, before, text & 1)
         text = text >> 1
         logs = np.where(words >= 0, np.log10(a + b * tree.root[np.maximum(words, 0)]), 0)
@@ -238,7 +263,7 @@ def scored_parts(packed: DataFrame, tree: Tree, parts: int) -> DataFrame:
         for block, i, j in zip(rest["block"].to_pylist(), [0, *ends[:-1]], ends):
             of, at = np.unique(text[i:j], return_inverse=True)
             sums = np.bincount(at, logs[i:j]).astype(np.float32)
-            out.append({"block": block, "texts": False, "data": pack([of, sums.view(np.int32)])})
+            out.append({"block": block, "texts": False, "data": pack(np.stack([of, sums.view(np.int32)]))})
         rare = words < 0
         others = {"block": blocks[rare], "text": text[rare], "word": words[rare], "a": a[rare], "b": b[rare]}
         columns = [pa.array(others[f.name], f.type) if f.name in others else pa.nulls(rare.sum(), f.type) for f in schema]
@@ -255,18 +280,19 @@ def scored_parts(packed: DataFrame, tree: Tree, parts: int) -> DataFrame:
 
 def sums_of_blocks(table: pa.Table) -> pa.Table:
     """One row for each text of a block, with its sums over all parts."""
-    texts = [unpack(r["data"], 4) for r in table.to_pylist() if r["texts"]]
-    keys, lengths, known, base = texts[0]
+    texts = [unpack(r["data"], 8) for r in table.to_pylist() if r["texts"]]
+    keys, lengths, known = (whole(texts[0][i : i + 2]) for i in (0, 2, 4))
+    base = whole(texts[0][6:], np.float64)
     score = np.zeros(len(keys))
     for row in table.to_pylist():
         if not row["texts"]:
             of, sums = unpack(row["data"], 2)
-            score[of] += sums.astype(np.int32).view(np.float32)
+            score[of] += sums.view(np.float32)
     times = len(texts)
     return pa.table({
         "block": pa.array(np.full(len(keys), table["block"][0].as_py())), "text": pa.array(np.arange(len(keys)), pa.int32()),
         "key": keys, "copies": np.full(len(keys), times), "n_tokens": times * lengths, "n_known": times * known,
-        "base": times * base.view(np.float64), "score": score,
+        "base": times * base, "score": score,
     })
 
 

@@ -1,5 +1,6 @@
 """Training-text operators against brute-force versions, on small rows made up for the tests."""
 
+import functools
 import itertools
 import os
 import random
@@ -65,6 +66,14 @@ def test_scores_use_the_counts_of_the_texts_learnt_from(spark):
     assert all(r.score < 0 for r in rows)
 
 
+def test_scores_of_no_texts_and_of_a_very_long_one(spark):
+    df = texts(spark, ["a b " * 400_000, "a b"])
+    assert suffix_tree.score_texts(df.limit(0), F.lit(True)).count() == 0
+    rows = suffix_tree.score_texts(df, F.col("doc_id") == 1).collect()
+    long = (800_001, 800_001, 3)
+    assert sorted((r.n_tokens, r.n_known, r.train_tokens) for r in rows) == [(3, 3, 3), (6, 1, 3), long, long]
+
+
 def test_scores_use_contexts_of_common_and_rare_words_alike(spark):
     follows = dict(zip(WORDS, WORDS[1:] + WORDS[:1]))
     r = random.Random(4)
@@ -78,25 +87,42 @@ def test_scores_use_contexts_of_common_and_rare_words_alike(spark):
     df = spark.createDataFrame(list(enumerate(values)), "doc_id long, text string")
     rows = {x.id: x for x in suffix_tree.score_texts(df, F.col("doc_id") % 3 != 0).collect()}
 
-    data = {i: ["<", "<", *t.split(), ">"] for i, t in enumerate(values)}
+    start = ["<"] * suffix_tree.DEPTH
+    data = {i: [*start, *t.split(), ">"] for i, t in enumerate(values)}
     learnt = [w for i, w in data.items() if i % 3]
-    count = Counter(x for w in learnt for x in w[2:])
-    root = lambda x: (count[x] + 1) / (sum(count.values()) + len(count) + 1)
+    count = Counter(x for w in learnt for x in w[len(start) :])
+    total = sum(count.values())
+    root = lambda x: (count[x] + 1) / (total + len(count) + 1)
+    common = {x for x, n in count.items() if n >= suffix_tree.LEAST_COMMON} | {">"}
+    bound = suffix_tree.LEAST_COMMON / (total + len(count) + 1)
     after = {}
     for w in learnt:
-        for k in range(2, len(w)):
-            for context in (w[k - 1 : k], w[k - 2 : k]):
-                after.setdefault(tuple(context), Counter())[w[k]] += 1
-
-    def chance(context, x):
-        seen = after.get(tuple(context), Counter())
-        total, kinds = sum(seen.values()), len(seen)
-        if seen and sum(n * np.log2(n / total / root(y)) for y, n in seen.items()) >= suffix_tree.GAIN * kinds:
-            return (seen[x] + kinds * root(x)) / (total + kinds)
-        return chance(context[1:], x) if len(context) > 1 else root(x)
+        for k in range(len(start), len(w)):
+            for size in range(1, len(start) + 1):
+                after.setdefault(tuple(w[k - size : k]), Counter())[w[k]] += 1
+
+    @functools.cache
+    def chance(context, x, own):
+        """The probability after a context, if the word alone has the probability ``own``."""
+        if not context:
+            return own
+        seen, shorter = after.get(context, Counter()), chance(context[1:], x, own)
+        last = count[context[0]]
+        if len(context) == 1 and context[0] in common and last >= suffix_tree.FREQUENT * total:
+            known = {y: n for y, n in seen.items() if y in common and n >= suffix_tree.FREQUENT * last}
+            return (known.get(x, 0) + (last - sum(known.values()) + len(known)) * own) / (last + len(known))
+        return (seen[x] + len(seen) * shorter) / (sum(seen.values()) + len(seen)) if retained(context) else shorter
+
+    @functools.cache
+    def retained(context):
+        seen = after.get(context, Counter())
+        expected = lambda y: chance(context[1:], y, root(y) if y in common else bound)
+        bits = sum(n * np.log2(n / sum(seen.values()) / expected(y)) for y, n in seen.items())
+        return bool(seen) and bits >= suffix_tree.GAIN * len(seen)
 
     for i, w in data.items():
-        assert rows[i].score == pytest.approx(sum(np.log10(chance(w[k - 2 : k], w[k])) for k in range(2, len(w))))
+        want = sum(np.log10(chance(tuple(w[k - len(start) : k]), w[k], root(w[k]))) for k in range(len(start), len(w)))
+        assert rows[i].score == pytest.approx(want, rel=1e-5)
     assert sum(x.score - x.base_score for i, x in rows.items() if i % 3 == 0) > 100
 
 

@@ -23,6 +23,14 @@ BASE = 0x9E3779B97F4A7C15
 WRAP = (1 << 64) - 1
 
 NOT_WORD = re.compile(r"[\W_]+")
+#: Thai to Khmer, kana and Chinese characters: scripts that put no spaces between words.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\U00020000-\U0003ffff]")
+
+
+def raw_words(text: str) -> list[str]:
+    """Runs between white space in lower case; in scripts without spaces each character is a word."""
+    text = text.lower()
+    return (text if text.isascii() else UNSPACED.sub(r" \g<0> ", text)).split()
 
 
 class Passages:
@@ -35,7 +43,7 @@ class Passages:
         self.number: dict[str, int] = {}
         self.items: list[tuple[int, list[int]]] = []
         for item_id, text in items:
-            words = [w for w in (NOT_WORD.sub("", w) for w in text.lower().split()) if w]
+            words = [w for w in (NOT_WORD.sub("", w) for w in raw_words(text)) if w]
             if len(words) >= LEAST:
                 self.items.append((item_id, [self.number.setdefault(w, len(self.number) + 1) for w in words]))
         self.seeds: dict[int, list[int]] = {}
@@ -56,7 +64,7 @@ class Passages:
             return n
 
         def found(text: str) -> list[tuple[int, float]]:
-            raw = text.lower().split()
+            raw = raw_words(text)
             try:
                 numbers = np.fromiter(map(known.__getitem__, raw), np.int64, len(raw))
             except KeyError:

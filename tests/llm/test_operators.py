@@ -200,6 +200,14 @@ def test_tiles_find_whole_and_reordered_passages_only(spark):
     assert tiling.leaks(df, items.limit(0)).count() == 0
 
 
+def test_passages_in_scripts_without_spaces_are_found():
+    passage = "河水在冬天流得很慢，花园里的灯还亮着。"
+    found = tiling.Passages([(1, passage), (2, "ฤดูหนาวแม่น้ำไหลช้า")]).matcher()
+    assert found(f"Before. 昨天{passage}我们回家了 after") == [(1, 1.0)]
+    assert found("冬天的花园很安静，河水很慢，灯亮着") == []
+    assert found("ในฤดูหนาวแม่น้ำไหลช้ามาก") == [(2, 1.0)]
+
+
 def test_masks_cover_every_close_pair():
     masks = [m & (1 << 64) - 1 for m in simhash.covering_masks(3)]
     for bits in itertools.combinations(range(64), 3):

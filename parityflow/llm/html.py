@@ -69,10 +69,10 @@ class Lines(HTMLParser):
         names = {n for k, v in attrs if v and k in ("class", "id", "role") for n in NAME_PARTS.split(v.lower())}
         furniture = bool(names & FURNITURE)
         hidden = hidden or tag in ASIDE or tag == "header" and not article
-        if tag in ("article", "main"):
-            # Comments and teasers are often articles too, with names that say so.
+        # Comments and teasers are often articles too, with names that say so.
+        if tag in ("article", "main") and not furniture:
             outer = box
-            while not (furniture or hidden or outer in self.around):
+            while not (hidden or outer in self.around):
                 self.around.add(outer)
                 outer = self.boxes[outer]
         elif tag == "form" or furniture and tag not in ("body", "html"):

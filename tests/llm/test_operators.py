@@ -200,6 +200,13 @@ def test_tiles_find_whole_and_reordered_passages_only(spark):
     assert tiling.leaks(df, items.limit(0)).count() == 0
 
 
+def test_comments_in_article_elements_are_left_out():
+    text, comment = sentence(1, 80) + ".", f"<article class=comment><p>{sentence(2, 40)}</p></article>"
+    assert html.main_text(f"<body><article><p>{text}</p></article>{comment}{comment}") == text
+    assert html.main_text(f"<body><article><p>{text}</p>{comment}</article>") == text
+    assert html.main_text(f"<body><article class=social><p>{text}</p></article>") == text
+
+
 def test_passages_in_scripts_without_spaces_are_found():
     passage = "河水在冬天流得很慢，花园里的灯还亮着。"
     found = tiling.Passages([(1, passage), (2, "ฤดูหนาวแม่น้ำไหลช้า")]).matcher()

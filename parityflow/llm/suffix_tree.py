@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections import Counter
 from collections.abc import Callable, Iterator
 
@@ -10,10 +11,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
-from zstandard import ZstdCompressor, ZstdDecompressor
+from zstandard import ZstdCompressor, ZstdDecompressor, frame_content_size
 
 from parityflow.llm.batches import map_rows
-from parityflow.session import ensure_checkpoint_dir, work_path
+from parityflow.session import shuffles_freed, work_path
 
 #: Common words are the most frequent ones, seen LEAST_COMMON times or more. Their counts go
 #: to every task; those of other words are joined.
@@ -26,9 +27,11 @@ GAIN = 5.0
 #: A word with this share of all tokens is frequent: its occurrences are spread by the word before
 #: it. The followers known after it alone are the common words with this share of its occurrences.
 FREQUENT = 0.001
-#: Tokens that a task gathers before it sends them on, and tokens that are counted in one task.
+#: Tokens that a task gathers before it sends them on, tokens that are counted in one task, and
+#: those of them that it counts at a time.
 BLOCK = 500_000
 PART = 2_000_000
+PIECE = 250_000
 BASE = np.int64(0x1E3779B97F4A7C15)
 
 
@@ -45,17 +48,17 @@ def word_key(word: bytes) -> int:
 def vocabulary(docs: DataFrame) -> DataFrame:
     """``word, n, seen``: how often each word stands in the texts to learn from, and in all."""
 
-    def start():
-        def rows(flags, texts):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
             learnt, others = Counter(), Counter()
-            for flag, text in zip(flags, texts):
-                (learnt if flag else others).update(words_of(text))
-            for word in learnt.keys() | others.keys():
-                yield word_key(word), learnt[word], learnt[word] + others[word]
-
-        return rows
-
-    counted = map_rows(docs.select("learns", "text"), "word long, n long, seen long", start)
+            for flag, text in zip(*batch.columns):
+                (learnt if flag.as_py() else others).update(words_of(text.as_py()))
+            for words in itertools.batched(itertools.chain(learnt, (w for w in others if w not in learnt)), 10_000):
+                keys = np.array([*map(xxh64_intdigest, words)], np.uint64).view(np.int64)
+                n, rest = (np.array([c.get(w, 0) for w in words], np.int64) for c in (learnt, others))
+                yield pa.RecordBatch.from_pydict({"word": keys, "n": n, "seen": n + rest})
+
+    counted = docs.select("learns", "text").mapInArrow(count, "word long, n long, seen long")
     return counted.groupBy("word").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen"))
 
 
@@ -69,16 +72,17 @@ def in_blocks(
     """
     end = len(common)
 
+    class Numbers(dict):
+        def __missing__(self, word: bytes) -> int:
+            if len(self) >= 2 * COMMON_WORDS:
+                self.clear()
+            self[word] = k = common.get(key := word_key(word), -2 - (key & (1 << 62) - 1))
+            return k
+
     def start():
-        numbers: dict[bytes, int] = {}
+        number_of = Numbers().__getitem__
         held: list[tuple[int, bool, np.ndarray]] = []
 
-        def number_of(word: bytes) -> int:
-            if len(numbers) >= 2 * COMMON_WORDS:
-                numbers.clear()
-            numbers[word] = k = common.get(key := word_key(word), -2 - (key & (1 << 62) - 1))
-            return k
-
         def block():
             keys, flags, texts = zip(*held)
             held.clear()
@@ -87,9 +91,9 @@ def in_blocks(
         def rows(keys, flags, texts):
             size = sum(len(t) for _, _, t in held)
             for key, flag, text in zip(keys, flags, texts):
-                codes = [numbers[w] if w in numbers else number_of(w) for w in words_of(text)]
-                held.append((key, flag, np.array([*codes, end], np.int64)))
-                size += len(codes) + 1
+                codes = np.array([*map(number_of, words_of(text)), end], np.int64)
+                held.append((key, flag, codes))
+                size += len(codes)
                 if size >= BLOCK:
                     yield from block()
                     size = 0
@@ -107,18 +111,26 @@ def words_before(words: np.ndarray, lengths: np.ndarray, depth: int) -> list[np.
     return [np.where(place >= d, np.roll(words, d), -1) for d in range(1, depth + 1)]
 
 
-def known_followers(docs: DataFrame, common: dict[int, int], counts: np.ndarray) -> np.ndarray:
+def together(before: list[np.ndarray], frequent: int) -> np.ndarray:
+    """A hash of the last word, or of the last two after a frequent one: equal where contexts are counted together."""
+    spread = np.where((before[0] >= 0) & (before[0] < frequent), before[1], 0)
+    return (before[0] * BASE ^ spread) * BASE
+
+
+def known_followers(docs: DataFrame, common: dict[int, int], counts: np.ndarray, n: np.ndarray) -> np.ndarray:
     """Rows ``last, word, n`` for the frequent words, the first ones by number, with these ``counts``.
 
-    There are at most 1 / FREQUENT frequent words with as many followers each.
+    There are at most 1 / FREQUENT frequent words with as many followers each. ``n`` counts all
+    common words and the end: one that is too rare to be a known follower is left out at once.
     """
     width = len(common) + 1
 
     def rows(keys, learns, lengths, words):
         (last,) = words_before(words, lengths, 1)
-        chosen = np.repeat(learns, lengths) & (last >= 0) & (last < len(counts)) & (words >= 0)
-        pairs, n = np.unique(last[chosen] * width + words[chosen], return_counts=True)
-        return zip((pairs // width).tolist(), (pairs % width).tolist(), n.tolist())
+        chosen = np.flatnonzero(np.repeat(learns, lengths) & (last >= 0) & (last < len(counts)) & (words >= 0))
+        chosen = chosen[n[words[chosen]] >= counts[last[chosen]] * FREQUENT]
+        pairs, times = np.unique(last[chosen] * width + words[chosen], return_counts=True)
+        return zip((pairs // width).tolist(), (pairs % width).tolist(), times.tolist())
 
     if not len(counts):
         return np.zeros((0, 3), np.int64)
@@ -171,6 +183,23 @@ class Tree:
         total = self.counts[last] + self.kinds[last]
         return n / total, 1 - self.listed[last] / total
 
+    def in_pieces(self, words: np.ndarray, before: np.ndarray, learns: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The ``chances`` of all words and the logarithms of the common ones' probabilities.
+
+        They are computed for about PIECE words at a time, which bounds the memory.
+        """
+        a, b, logs = np.empty(len(words), np.float32), np.empty(len(words), np.float32), np.zeros(len(words))
+        pieces = min(1 + len(words) // PIECE, 1 << 15)
+        piece = ((together(before, len(self.counts)) >> 13 & 0xFFFFF) % pieces).astype(np.int16)
+        order = np.argsort(piece, kind="stable")
+        for at in np.split(order, np.cumsum(np.bincount(piece, minlength=pieces))[:-1]):
+            if len(at):
+                own = words[at]
+                a[at], b[at] = parts = self.chances(own, [w[at] for w in before], learns[at])
+                common = own >= 0
+                logs[at[common]] = np.log10(parts[0] + parts[1] * self.root[np.maximum(own, 0)])[common]
+        return a, b, logs
+
     def chances(self, words: np.ndarray, before: list[np.ndarray], learns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Parts ``a, b`` of each word's probability a + b * root after its longest retained context.
 
@@ -229,10 +258,12 @@ def occurrences(docs: DataFrame, common: dict[int, int], root: np.ndarray, frequ
         known = np.bincount(text[is_common], minlength=len(keys))
         yield block % parts, block, True, pack(np.concatenate([halves(x) for x in (keys, lengths, known, base)]))
         before = words_before(words, lengths, DEPTH)
-        spread = np.where((before[0] >= 0) & (before[0] < frequent), before[1], 0)
-        mixed = (before[0] * BASE ^ spread) * BASE
-        part = (mixed >> 33) % parts
-        order = np.lexsort((before[0], part))
+        part = (together(before, frequent) >> 33) % parts
+        # Sorted by part, last word and place, all in one number; equal words side by side pack well.
+        low = len(words).bit_length()
+        middle = 63 - low - int(parts).bit_length()
+        last = before[0] & (1 << middle) - 1
+        order = np.sort((part << middle | last) << low | np.arange(len(words))) & (1 << low) - 1
         short = [np.where(w < -1, w | -1 << 31, w).astype(np.int32) for w in before]
         columns = np.stack([*halves(words), *short, (2 * text + np.repeat(learns, lengths)).astype(np.int32)])[:, order]
         starts = np.flatnonzero(np.diff(part[order], prepend=-1))
@@ -250,23 +281,22 @@ def scored_parts(packed: DataFrame, tree: Tree, parts: int) -> DataFrame:
         rest = table.filter(pa.compute.invert(table["texts"]))
         if not len(rest):
             return pa.Table.from_pylist(texts.to_pylist(), schema)
-        data = [unpack(d.as_py(), DEPTH + 3) for d in rest["data"]]
-        blocks = np.repeat(rest["block"].to_numpy(), [d.shape[1] for d in data])
-        ends = np.cumsum([d.shape[1] for d in data])
-        low, high, *before, text = np.concatenate(data, axis=1)
-        words = whole(np.stack([low, high]))
-        del data, low, high
-        a, b = tree.chances(words, before, text & 1)
-        text = text >> 1
-        logs = np.where(words >= 0, np.log10(a + b * tree.root[np.maximum(words, 0)]), 0)
+        ends = np.cumsum([frame_content_size(d.as_py()) // (4 * (DEPTH + 3)) for d in rest["data"]])
+        words, others = np.empty(ends[-1], np.int64), np.empty((DEPTH + 1, ends[-1]), np.int32)
+        for data, i, j in zip(rest["data"], [0, *ends[:-1]], ends):
+            columns = unpack(data.as_py(), DEPTH + 3)
+            words[i:j], others[:, i:j] = whole(columns[:2]), columns[2:]
+        a, b, logs = tree.in_pieces(words, others[:-1], others[-1] & 1)
+        text = others[-1] >> 1
         out = texts.to_pylist()
         for block, i, j in zip(rest["block"].to_pylist(), [0, *ends[:-1]], ends):
-            of, at = np.unique(text[i:j], return_inverse=True)
-            sums = np.bincount(at, logs[i:j]).astype(np.float32)
-            out.append({"block": block, "texts": False, "data": pack(np.stack([of, sums.view(np.int32)]))})
-        rare = words < 0
-        others = {"block": blocks[rare], "text": text[rare], "word": words[rare], "a": a[rare], "b": b[rare]}
-        columns = [pa.array(others[f.name], f.type) if f.name in others else pa.nulls(rare.sum(), f.type) for f in schema]
+            of = np.flatnonzero(np.bincount(text[i:j]))
+            sums = np.bincount(text[i:j], logs[i:j])[of].astype(np.float32)
+            out.append({"block": block, "texts": False, "data": pack(np.stack([of.astype(np.int32), sums.view(np.int32)]))})
+        rare = np.flatnonzero(words < 0)
+        blocks = rest["block"].to_numpy()[np.searchsorted(ends, rare, "right")]
+        each = {"block": blocks, "text": text[rare], "word": words[rare], "a": a[rare], "b": b[rare]}
+        columns = [pa.array(each[f.name], f.type) if f.name in each else pa.nulls(len(rare), f.type) for f in schema]
         return pa.concat_tables([pa.Table.from_pylist(out, schema), pa.Table.from_arrays(columns, schema=schema)])
 
     schema = pa.schema(
@@ -296,6 +326,14 @@ def sums_of_blocks(table: pa.Table) -> pa.Table:
     })
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write rows that are read more than once, and free what was shuffled for them."""
+    folder = work_path(df.sparkSession, name)
+    with shuffles_freed(df.sparkSession):
+        df.write.option("compression", "zstd").parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def score_texts(df: DataFrame, learns: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every text by a suffix tree learnt from the rows where ``learns`` holds.
 
@@ -306,13 +344,12 @@ def score_texts(df: DataFrame, learns: Column, id_col: str = "doc_id", text_col:
     up to DEPTH words, where the start of the text counts as a word. Repeated rows stay repeated,
     and an empty table gives no rows.
     """
-    ensure_checkpoint_dir(df.sparkSession)
     docs = df.select(
         F.col(id_col).alias("id"),
         F.coalesce(learns, F.lit(False)).alias("learns"),
         F.coalesce(text_col, F.lit("")).alias("text"),
     ).withColumn("key", F.xxhash64("id", "learns", "text"))
-    counts = vocabulary(docs).checkpoint()
+    counts = stored(vocabulary(docs), "vocabulary")
     ends = docs.where("learns").count()
     n_words, distinct, seen = counts.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.coalesce(F.sum("seen"), F.lit(0))
@@ -326,12 +363,10 @@ def score_texts(df: DataFrame, learns: Column, id_col: str = "doc_id", text_col:
     rare = (n[-1] if len(n) == COMMON_WORDS else LEAST_COMMON - 1) + 1
 
     frequent = n[n >= FREQUENT * total]
-    tree = Tree(root, rare / room, frequent, known_followers(docs, common, frequent))
+    tree = Tree(root, rare / room, frequent, known_followers(docs, common, frequent, np.r_[n, ends]))
     parts = 1 + seen // PART
-    folder = work_path(df.sparkSession, "words")
     packed = occurrences(docs, common, root, len(frequent), parts)
-    scored_parts(packed, tree, parts).write.option("compression", "zstd").parquet(folder)
-    scored = df.sparkSession.read.parquet(folder)
+    scored = stored(scored_parts(packed, tree, parts), "words")
 
     sums = scored.where("word is null").groupBy("block").applyInArrow(
         sums_of_blocks,

@@ -5,6 +5,7 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -126,6 +127,27 @@ def test_scores_use_contexts_of_common_and_rare_words_alike(spark):
     assert sum(x.score - x.base_score for i, x in rows.items() if i % 3 == 0) > 100
 
 
+def test_contexts_are_counted_in_pieces_of_bounded_memory():
+    r = np.random.default_rng(5)
+    words = np.minimum(r.zipf(1.3, 1_000_000), 999) - 1
+    before = suffix_tree.words_before(words, np.full(1000, 1000), suffix_tree.DEPTH)
+    learns = (np.arange(len(words)) % 7 > 0).astype(np.int32)
+    counts = np.bincount(words).astype(float)
+    tree = suffix_tree.Tree((counts + 1) / counts.sum(), 1e-6, counts[:2], np.array([[0, 0, 9], [1, 0, 9]]))
+
+    def peak_of(method):
+        tracemalloc.start()
+        found = method(words, before, learns)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return found, peak
+
+    (a, b), at_once = peak_of(tree.chances)
+    (c, d, _), in_pieces = peak_of(tree.in_pieces)
+    assert np.allclose(a, c, rtol=1e-5) and np.allclose(b, d, rtol=1e-5)
+    assert in_pieces < 0.75 * at_once
+
+
 def test_main_text_keeps_short_paragraphs_and_drops_furniture():
     article = "<article><h1>Tin &amp; glass</h1><p>%s</p><p>Of.</p><p>More<b>over</b>\n %s" % (sentence(1, 60), sentence(2, 50))
     page = (

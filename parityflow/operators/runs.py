@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parityflow.functions.time import iso_instant, seconds_between, whole_seconds_between
+from parityflow.operators.intervals import count_overlaps
 from parityflow.operators.sequence import consecutive_pairs, rank_within
 from parityflow.session import ensure_checkpoint_dir
 
@@ -239,15 +240,25 @@ def _blocks_within(df: DataFrame, start: str, end: str, levels: int) -> DataFram
     )
 
 
+def _held_backward(proper: DataFrame, backward: DataFrame, keys: list[str]) -> DataFrame:
+    """Pairs of a run that ends before it starts and one that holds both of its times, listed for either run."""
+    proper = proper.join(backward.select(*keys).distinct(), keys, "left_semi")
+    levels = (proper.agg(F.max(F.col("e") - F.col("s"))).first()[0] or 0).bit_length()
+    held = _blocks_within(proper, "s + 1", "e", levels).select(*keys, "level", "block", "run_id", "e").join(
+        _blocks_of(backward, "e", levels).select(*keys, "level", "block", F.col("run_id").alias("other"), F.col("s").alias("late")),
+        [*keys, "level", "block"],
+    ).filter("late < e").withColumn("n", F.lit(1).cast("bigint"))
+    holding = held.select(F.col("other").alias("run_id"), *keys, "n", F.col("run_id").alias("other"))
+    return held.select("run_id", *keys, "n", "other").unionByName(holding)
+
+
 def overlapping_runs(latest: DataFrame, configs: DataFrame) -> DataFrame:
     """Runs of non-concurrent jobs whose [start, end) overlaps another run of the same job.
 
-    Of two runs that overlap, one starts during the other, or both start at once. Pairs are not
-    listed: an interval is made up of a few blocks of time, so starts are counted
-    for each block and added up for each interval, and the other way round. A run gives
-    about two rows for each doubling of the longest run, however many others it overlaps.
+    Pairs are not listed: starts and ends are gone through in order of time, two rows a run, however many others it overlaps.
 
-    Only a run that ends before it starts, or at once, is paired with the runs that hold both of its times.
+    Only a run that ends before it starts is paired with the runs that hold both of its times. They
+    are found by blocks of time, among the runs of jobs that have such a run.
     """
     keys = ["job_id", "job_type"]
     jobs = configs.filter(F.col("concurrent_runs_enabled") == F.lit(False)).select(*keys).dropDuplicates()
@@ -258,34 +269,15 @@ def overlapping_runs(latest: DataFrame, configs: DataFrame) -> DataFrame:
         latest.join(jobs, keys, "left_semi")
         .filter(F.col("start_time") != "")
         .select("run_id", *keys, F.unix_micros(start).alias("s"), F.unix_micros(end).alias("e"))
-        .dropna(subset=["s", "e"])
+        .dropna(subset=["run_id", "s", "e"])
         .checkpoint()
     )
-    levels = (runs.agg(F.max(F.col("e") - F.col("s"))).first()[0] or 0).bit_length()
-    proper, at = runs.filter("s < e"), [*keys, "level", "block"]
-    tally = [F.count(F.lit(1)).alias("n"), F.min("run_id").alias("other")]
-    result = ["run_id", *keys, "n", "other"]
-
-    starts = _blocks_of(proper, "s", levels)
-    inside = _blocks_within(proper, "s + 1", "e", levels)
-    during = inside.join(starts.groupBy(*at).agg(*tally), at).select(*result)
-    around = starts.join(inside.groupBy(*at).agg(*tally), at).select(*result)
-
-    same = proper.groupBy(*keys, "s").agg(F.count(F.lit(1)).alias("all"), F.min("run_id").alias("least")).filter("all > 1")
-    tied = proper.join(same, [*keys, "s"])
-    second = tied.filter("run_id != least").groupBy(*keys, "s").agg(F.min("run_id").alias("second"))
-    at_once = tied.join(second, [*keys, "s"]).select(
-        "run_id", *keys, (F.col("all") - 1).alias("n"), F.expr("if(run_id = least, second, least)").alias("other")
-    )
-
-    backward = _blocks_of(runs.filter("s >= e"), "e", levels)
-    held = inside.select(*at, "run_id", "e").join(
-        backward.select(*at, F.col("run_id").alias("other"), F.col("s").alias("late")), at
-    ).filter("late < e").withColumn("n", F.lit(1).cast("bigint"))
-    holding = held.select(F.col("other").alias("run_id"), *keys, "n", F.col("run_id").alias("other"))
-
-    found = during.unionByName(around).unionByName(at_once).unionByName(held.select(*result)).unionByName(holding)
-    return found.groupBy("run_id", *keys).agg(F.sum("n").alias("overlaps"), F.min("other").alias("first_overlap_run_id"))
+    found = count_overlaps(runs.filter("s <= e"), "run_id", keys)
+    backward = runs.filter("s > e")
+    if not backward.isEmpty():
+        found = found.unionByName(_held_backward(runs.filter("s < e"), backward, keys))
+    found = found.groupBy("run_id", *keys).agg(F.sum("n").alias("overlaps"), F.min("other").alias("first_overlap_run_id"))
+    return found.filter("overlaps > 0")
 
 
 def _version_order() -> list:

@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+from parityflow.operators import intervals
 from parityflow.operators.runs import overlapping_runs
 from parityflow.sources.tables import SCHEMAS
 
@@ -67,3 +68,19 @@ def test_runs_that_all_overlap(spark):
     configs = spark.createDataFrame([("j", "sourcing", False)], "job_id string, job_type string, concurrent_runs_enabled boolean")
     got = {r["run_id"]: (r["overlaps"], r["first_overlap_run_id"]) for r in overlapping_runs(latest, configs).collect()}
     assert got == brute(rows)
+
+
+def test_runs_that_last_through_many_parts(spark, monkeypatch):
+    """Starts and ends are cut into many small parts, and few runs would be spread over blocks of time."""
+    monkeypatch.setattr(intervals, "PART", 10)
+    monkeypatch.setattr("parityflow.operators.runs._blocks_within", None)
+    rnd = random.Random(8)
+    rows = []
+    for i in range(200):
+        s = T0 + dt.timedelta(minutes=rnd.randint(0, 400))
+        length = rnd.choice([0, 1, 5, 30, 300])
+        rows.append(run(f"r{rnd.random()}", rnd.choice("jjk"), s, s + dt.timedelta(minutes=length)))
+    latest = spark.createDataFrame(rows, SCHEMAS["job_runs"])
+    configs = spark.createDataFrame([("j", "sourcing", False), ("k", "sourcing", False)], "job_id string, job_type string, concurrent_runs_enabled boolean")
+    got = {r["run_id"]: (r["overlaps"], r["first_overlap_run_id"]) for r in overlapping_runs(latest, configs).collect()}
+    assert got == brute(rows)

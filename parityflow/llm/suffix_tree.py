@@ -211,7 +211,8 @@ class Tree:
         root = np.where(words >= 0, self.root[np.maximum(words, 0)], self.rare)
         frequent = (before[0] >= 0) & (before[0] < len(self.counts))
         a[frequent], b[frequent] = self.after_frequent(before[0][frequent], words[frequent])
-        context = np.zeros(len(words), np.int64)
+        # From 0, the start of a text (-1) and the most common word (0) would give equal contexts.
+        context = np.ones(len(words), np.int64)
         mixed = (words * BASE >> 40) & 0xFFFFFF
         for depth, word in enumerate(before):
             context = (context ^ context >> 29) * BASE + word

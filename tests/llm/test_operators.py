@@ -148,6 +148,17 @@ def test_contexts_are_counted_in_pieces_of_bounded_memory():
     assert in_pieces < 0.75 * at_once
 
 
+def test_the_start_of_a_text_is_not_taken_for_the_most_common_word():
+    """Word 5 begins each text, 7 comes second after word 0, and elsewhere any word follows 0."""
+    words = np.r_[np.repeat([5, 7], 100), np.arange(1800) % 9]
+    last = np.r_[np.repeat([-1, 0], 100), np.zeros(1800, int)]
+    before = [last, np.r_[np.full(200, -1), np.full(1800, 3)], np.r_[np.full(200, -1), np.full(1800, 4)]]
+    root = np.full(10, 0.1)
+    tree = suffix_tree.Tree(root, 0.01, np.zeros(0), np.zeros((0, 3), np.int64))
+    a, b = tree.chances(words, before, np.ones(len(words), np.int32))
+    assert (a + b * root[words])[:200].min() > 0.9
+
+
 def test_main_text_keeps_short_paragraphs_and_drops_furniture():
     article = "<article><h1>Tin &amp; glass</h1><p>%s</p><p>Of.</p><p>More<b>over</b>\n %s" % (sentence(1, 60), sentence(2, 50))
     page = (

@@ -15,21 +15,23 @@ Columns = list[list]
 
 
 def map_rows(
-    df: DataFrame, schema: str, start: Callable[[], Callable[..., Iterator[tuple]]], last: bool = False
+    df: DataFrame, schema: str, start: Callable[[], Callable[..., Iterator[tuple]]], last: bool = False,
+    size: int | None = None,
 ) -> DataFrame:
     """Turn each batch of ``df`` into rows of ``schema``.
 
     ``start`` runs once in each task and returns a function that takes the batch's
     columns as lists and yields result rows. Rows go out in small batches, so a task
     holds a bounded number of results whatever the size of its partition. With ``last``, the
-    function is called once more with empty columns when the partition ends.
+    function is called once more with empty columns when the partition ends. ``size`` bounds the rows of a call.
     """
     result, width = T._parse_datatype_string(schema), len(df.columns)
 
     def run(batches):
         rows_of = start()
         arrow = to_arrow_schema(result)
-        columns = ([c.to_pylist() for c in batch.columns] for batch in batches)
+        pieces = (b.slice(i, size) for b in batches for i in range(0, len(b), size)) if size else batches
+        columns = ([c.to_pylist() for c in piece.columns] for piece in pieces)
         for lists in itertools.chain(columns, [[[]] * width] if last else []):
             out: list[tuple] = []
             for row in rows_of(*lists):

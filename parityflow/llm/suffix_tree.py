@@ -102,7 +102,7 @@ def in_blocks(
 
         return rows
 
-    return map_rows(docs.select("key", "learns", "text"), schema, start, last=True)
+    return map_rows(docs.select("key", "learns", "text"), schema, start, last=True, size=500)
 
 
 def words_before(words: np.ndarray, lengths: np.ndarray, depth: int) -> list[np.ndarray]:
